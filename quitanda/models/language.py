@@ -1,0 +1,109 @@
+"""Learning from the wording of reviews: who is dissatisfied, and what complaints are about."""
+
+from __future__ import annotations
+
+import unicodedata
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, NGram, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quitanda.functions.business import has_message, is_complaint
+from quitanda.functions.text import without_accents, words
+from quitanda.functions.times import day_of, parse_time
+from quitanda.marketplace import Marketplace, Source
+from quitanda.models import DEFAULT_SPLIT
+from quitanda.sources.parquet import materialized
+
+# A model knows at most this many terms, the most common ones, which bounds its size.
+_CLASSIFIER_TERMS = 2**18
+_TOPIC_TERMS = 2**14
+
+_TOPIC_STEPS = 30
+_COMPLAINTS_PER_STEP = 20_000
+_WORDS_PER_LABEL = 6
+
+
+def _with_terms(reviews: DataFrame) -> DataFrame:
+    """Add ``terms``: the message's words and word pairs. Pairs tell 'no defect' from 'defect'."""
+    worded = reviews.withColumn("words", words(without_accents("review_comment_message")))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
+    return paired.withColumn("terms", F.array_union("words", "pairs"))
+
+
+def predict_bad_review(spark: SparkSession, source: Source, split: date = DEFAULT_SPLIT) -> DataFrame:
+    """For each message from ``split`` on, how likely its wording makes a score of 1 or 2.
+
+    The vocabulary and the logistic regression are fitted on the earlier reviews only.
+    """
+    market = Marketplace.of(spark, source)
+    reviews = market.reviews.where(F.col("review_score").between(1, 5) & has_message(market.rules))
+    reviews = _with_terms(reviews.withColumn("is_bad", F.col("review_score") <= 2))
+    created = day_of(parse_time("review_creation_date", market.rules.time_format))
+    training = reviews.where(created < split).select("terms", F.col("is_bad").cast("double"))
+    training = materialized(training, "review-terms")
+    scored = reviews.where(created >= split)
+
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_CLASSIFIER_TERMS, minDF=2
+    ).fit(training)
+    usual = training.agg(F.avg("is_bad")).first()[0] or 0.0
+    probability = F.lit(usual)
+    if vocabulary.vocabulary and 0 < usual < 1:
+        learner = LogisticRegression(
+            labelCol="is_bad", regParam=0.001, standardization=False, maxIter=40, tol=1e-3
+        )
+        scored = learner.fit(vocabulary.transform(training)).transform(vocabulary.transform(scored))
+        probability = vector_to_array("probability")[1]
+    return scored.select("review_id", "order_id", "is_bad", probability.alias("bad_probability"))
+
+
+def _stop_words() -> list[str]:
+    """Spark's Portuguese stop words, without accents like the words that they are matched to."""
+    listed = StopWordsRemover.loadDefaultStopWords("portuguese")
+    return [unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode() for word in listed]
+
+
+def complaint_topics(spark: SparkSession, source: Source, topics: int = 6) -> DataFrame:
+    """Each complaint with its main theme, found by latent Dirichlet allocation without any rules.
+
+    ``topic_words`` are the theme's most typical words, and ``topic_weight`` is how much of the
+    complaint it explains. All three columns are null if a message has no word that others use.
+    """
+    market = Marketplace.of(spark, source)
+    said = F.array_distinct(words(without_accents("review_comment_message"), min_length=3))
+    complaints = market.reviews.where(is_complaint(market.rules)).withColumn("said", said)
+    remover = StopWordsRemover(
+        inputCol="said", outputCol="terms", stopWords=_stop_words(), caseSensitive=True
+    )
+    complaints = remover.transform(complaints).select("review_id", "order_id", "terms")
+    complaints = materialized(complaints, "complaint-terms")
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_TOPIC_TERMS, minDF=2
+    ).fit(complaints)
+    terms = vocabulary.vocabulary
+
+    labels, weights = [""], F.array(F.lit(0.0))
+    if terms:
+        # With many complaints, each step reads a part of them, and all steps together two passes.
+        share = min(max(_COMPLAINTS_PER_STEP / complaints.count(), 2 / _TOPIC_STEPS), 1.0)
+        learner = LDA(k=topics, seed=0, maxIter=_TOPIC_STEPS, subsamplingRate=share, learningOffset=1)
+        complaints = vocabulary.transform(complaints)
+        model = learner.fit(complaints)
+        described = sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
+        labels = [" ".join(terms[index] for index in topic.termIndices) for topic in described]
+        complaints, weights = model.transform(complaints), vector_to_array("topicDistribution")
+
+    weight = F.nullif(F.array_max("weights"), F.lit(0.0))
+    topic = (F.array_position("weights", weight) - 1).cast("int")
+    return complaints.withColumn("weights", weights).select(
+        "review_id",
+        "order_id",
+        topic.alias("topic"),
+        F.get(F.lit(labels), topic).alias("topic_words"),
+        weight.alias("topic_weight"),
+    )
