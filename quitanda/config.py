@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -85,6 +86,18 @@ class Rules:
         if self.first_month > self.last_month:
             raise ValueError(f"The period {self.first_month} to {self.last_month} is empty")
 
+    @classmethod
+    def from_mapping(cls, changes: Mapping) -> Rules:
+        """The default rules with some changed, as read from JSON.
+
+        ``complaint_rules`` maps each reason to its keywords, the strongest reason first.
+        """
+        values = {name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()}
+        if "complaint_rules" in values:
+            reasons = dict(values["complaint_rules"]).items()
+            values["complaint_rules"] = tuple(ComplaintRule(r, tuple(k)) for r, k in reasons)
+        return cls(**values)
+
     @property
     def first_day(self) -> date:
         """The first day of the reporting period."""

@@ -11,18 +11,29 @@ SECONDS_PER_HOUR = 3600
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 24 * SECONDS_PER_HOUR * _MICROS_PER_SECOND
 
-# The shape yyyy-MM-dd HH:mm:ss. A cast alone would also take bare dates, zones and padding.
-_STANDARD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def parse_time(text: ColumnOrName, time_format: str | None = None) -> Column:
-    """Read text as a timestamp; null unless it is a real time in exactly the expected format."""
-    text = as_column(text)
-    if time_format is not None:
-        pattern = F.lit(time_format)
-        is_readable = F.try_to_timestamp(text, pattern).isNotNull()
-        return F.when(is_readable, F.to_timestamp_ntz(text, pattern))
-    return F.when(text.rlike(_STANDARD_TIME), text.try_cast("timestamp_ntz"))
+# A cast checks the digits and the calendar, but it also takes short fields, fractions, zones and
+# padding. Pinning the length and a few bytes leaves only yyyy-MM-dd HH:mm:ss, at a fraction of the
+# cost of a regular expression.
+_STANDARD_TIME = """
+    CASE WHEN octet_length({text}) = 19
+        AND substring(binary({text}), 5, 1) = binary('-')
+        AND substring(binary({text}), 11, 1) = binary(' ')
+        AND substring(binary({text}), 14, 1) = binary(':')
+        AND substring(binary({text}), 17, 1) = binary(':')
+        AND substring(binary({text}), 19, 1) >= binary('0')
+        AND substring(binary({text}), 19, 1) <= binary('9')
+        AND {text} >= '0001'
+    THEN try_cast({text} AS TIMESTAMP_NTZ) END
+"""
+
+
+def parse_time(column: str, time_format: str | None = None) -> Column:
+    """Read a text column as timestamps; null unless a value is a real time in the exact format."""
+    if time_format is None:
+        return F.expr(_STANDARD_TIME.format(text=column))
+    pattern = F.lit(time_format)
+    is_readable = F.try_to_timestamp(column, pattern).isNotNull()
+    return F.when(is_readable, F.to_timestamp_ntz(column, pattern))
 
 
 def _elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -54,7 +54,10 @@ class DeliveryReport:
         exported = orders.select(*ORDER_COLUMNS)
         replaced = exported.join(changes, "order_id", "left_semi")
         month = month_of(parse_time(PURCHASED_AT, self._rules.time_format))
-        months = distinct_months(replaced.unionByName(changes), month)
+        touched = replaced.unionByName(changes).select(month.alias("ano_mes"))
+        # A month redone before may hold an order that a newer change has moved on.
+        redone_before = self.stored.read().where("refreshed").select("ano_mes")
+        months = distinct_months(touched.union(redone_before), F.col("ano_mes"))
         if not months:
             return months
         if self._rules.time_format is None:

@@ -118,6 +118,12 @@ class Marketplace:
         """One row per order id among the reviews, with the count and sum of its scores."""
         return enrichment.reviews_per_order(self.reviews)
 
+    def stream(self, table: str) -> DataFrame:
+        """A raw table as a stream of arriving files."""
+        if not isinstance(self.raw, ParquetTables):
+            raise TypeError("Only the tables of a Parquet folder can be read as streams")
+        return self.raw.stream(table)
+
     def translated(self, products: DataFrame) -> DataFrame:
         """The given products with ``category_en``."""
         translation = self.raw[schemas.TRANSLATION]

@@ -1,9 +1,13 @@
 """Which products to offer each buyer next.
 
-A product's chance with a buyer is the best of its chance with anybody and its chance with the
-buyers of each product that they own. Every such source keeps a list of offers, best first. A buyer
-who owns n products finds their exact top k among the first k + n places of their lists, so nobody
-is ever compared with the whole catalogue.
+Products that people buy close together in their histories are related. As with words in a text,
+each purchase is compared with its few neighbours, so a reseller's long history counts in full and
+still costs the same per purchase as anybody's.
+
+A product's score for a buyer is the best of its chance with anybody and its chance next to each
+product that they own. Every such source keeps a list of offers, best first. A buyer who owns n
+products finds their exact top k among the first k + n places of their lists, so nobody is compared
+with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -14,38 +18,67 @@ from pyspark.sql import functions as F
 from quitanda.analytics.customers import PERSON
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
-from quitanda.operators.baskets import Baskets
 from quitanda.operators.graphs import both_directions
 from quitanda.operators.joins import lookup
-from quitanda.operators.ordering import SortedGroups, row_number
+from quitanda.operators.ordering import SortedGroups, Sum, row_number
+from quitanda.schemas import PURCHASED_AT
 from quitanda.sources.parquet import materialized
 
+# Two products of a history are neighbours if they are at most this many places apart.
+CONTEXT = 4
 # A product's buyers are pooled with this many average ones, so that a few cannot mislead.
 PRIOR_BUYERS = 50
 
-# Lists are fetched in pages. The first has this many places and each further one doubles the length.
+# Lists are fetched in pages. The first has this many places, and each one after doubles the length.
 _FIRST_PAGE = 16
 
 
-def _offer_lists(histories: Baskets) -> DataFrame:
-    """Rows of ``source`` product, offered ``item``, ``score`` and ``place`` in the source's list.
+def purchase_histories(market: Marketplace) -> DataFrame:
+    """Each ``buyer`` and ``product`` once, with its ``step`` in the order of first purchase and the
+    number of products ``owned``."""
+    orders = market.with_customer(market.orders, PERSON).select("order_id", PERSON, PURCHASED_AT)
+    firsts = (
+        lookup(market.items.where(F.col("product_id").isNotNull()), orders, "order_id")
+        .groupBy(F.col(PERSON).alias("buyer"), F.col("product_id").alias("product"))
+        .agg(F.min(PURCHASED_AT).alias("bought_at"))
+    )
+    in_order = SortedGroups.of(firsts, by=["buyer"], order=["bought_at", "product"])
+    histories = in_order.with_columns(step=row_number(), owned=Sum(F.lit(1), "group")).rows()
+    return materialized(histories.drop("bought_at"), "histories")
+
+
+def _neighbours(histories: DataFrame) -> DataFrame:
+    """Products ``a`` < ``b`` that are neighbours for several buyers, and for how many."""
+    steps_on = F.sequence(F.col("step") + 1, F.least(F.col("step") + CONTEXT, F.col("owned")))
+    earlier = histories.where(F.col("step") < F.col("owned")).select(
+        "buyer", F.col("product").alias("earlier"), F.explode(steps_on).alias("step")
+    )
+    ends = F.least("earlier", "product").alias("a"), F.greatest("earlier", "product").alias("b")
+    pairs = earlier.join(histories, ["buyer", "step"]).groupBy(*ends).count()
+    return pairs.where(F.col("count") > 1)
+
+
+def _offer_lists(histories: DataFrame) -> DataFrame:
+    """Rows of ``source`` product, offered ``product``, ``score`` and ``place`` in the source's list.
 
     The list with a null source is for anybody: all products by their share of buyers.
     """
-    people = histories.members.agg(F.count_distinct("basket")).scalar()
-    products = histories.baskets_per_item().withColumn("share", F.col("baskets") / people)
-    products = materialized(products, "product-shares")
-    pairs = both_directions(materialized(histories.repeated_pairs(), "repeated-pairs"))
-    sized = lookup(pairs, products.select(F.col("item").alias("a"), "baskets"), "a")
-    sized = lookup(sized, products.select(F.col("item").alias("b"), "share"), "b", keys_from=pairs)
-    # One shared buyer is no evidence, so the first is not counted.
-    pooled = F.col("together") - 1 + PRIOR_BUYERS * F.col("share")
-    related = sized.withColumn("score", pooled / (F.col("baskets") + PRIOR_BUYERS))
-    related = related.where(F.col("score") > F.col("share")).select("a", "b", "score")
-    offers = stacked(
-        [related.toDF("source", "item", "score"), products.select("item", "share").toDF("item", "score")]
-    )
-    ranked = SortedGroups.of(offers, by=["source"], order=[F.desc("score"), "item"])
+    people = histories.agg(F.count_if(F.col("step") == 1)).scalar()
+    products = histories.groupBy("product").agg(F.count("*").alias("buyers"))
+    products = materialized(products.withColumn("share", F.col("buyers") / people), "shares")
+
+    pairs = both_directions(materialized(_neighbours(histories), "neighbours"))
+    pairs = pairs.withColumnsRenamed({"a": "source", "b": "product"})
+    related = lookup(pairs, products.select(F.col("product").alias("source"), "buyers"), "source")
+    related = lookup(related, products.drop("buyers"), "product", keys_from=pairs)
+    # Any two products meet once by chance, so the first meeting is not counted.
+    pooled = F.col("count") - 1 + PRIOR_BUYERS * F.col("share")
+    related = related.withColumn("score", pooled / (F.col("buyers") + PRIOR_BUYERS))
+    offers = [
+        related.where(F.col("score") > F.col("share")).select("source", "product", "score"),
+        products.select("product", F.col("share").alias("score")),
+    ]
+    ranked = SortedGroups.of(stacked(offers), by=["source"], order=[F.desc("score"), "product"])
     return materialized(ranked.with_columns(place=row_number()).rows(), "offer-lists")
 
 
@@ -53,37 +86,31 @@ def _page_of(place: Column) -> Column:
     return F.greatest(F.ceil(F.log2(place / _FIRST_PAGE)), F.lit(0))
 
 
-def best_offers(histories: Baskets, count: int) -> DataFrame:
-    """For each ``basket``, the ``count`` best ``item`` that it lacks, with ``place`` and ``score``."""
-    owned = histories.members
-    sources = stacked(
-        [owned.withColumnRenamed("item", "source"), owned.select("basket", "size").distinct()]
-    )
-    depth, page = F.col("size") + count, F.concat_ws(":", "page", "source").alias("list_page")
+def _candidates(histories: DataFrame, count: int) -> DataFrame:
+    """For each buyer, the top of each of their lists, deep enough to hold ``count`` new products."""
+    anybody = histories.where(F.col("step") == 1).drop("product")
+    sources = stacked([histories.withColumnRenamed("product", "source"), anybody])
+    depth, page = F.col("owned") + count, F.concat_ws(":", "page", "source").alias("list_page")
     requests = sources.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
     lists = _offer_lists(histories).withColumn("page", _page_of(F.col("place")))
-    candidates = lookup(
-        requests.select("basket", "size", page),
-        lists.select(page, "item", "score", "place"),
+    offers = lookup(
+        requests.select("buyer", "owned", page),
+        lists.select(page, "product", "score", "place"),
         "list_page",
-    ).where(F.col("place") <= depth)
-
-    scores = (
-        stacked([candidates, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("basket", "item")
-        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
     )
-    # Spark trims each task to the limit before this window's shuffle, so no buyer's list is large.
-    place = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("score"), "item"))
-    ranked = scores.select("basket", place.alias("place"), "item", "score")
-    return ranked.where(F.col("place") <= count)
+    return offers.where(F.col("place") <= depth).select("buyer", "product", "score")
 
 
 def recommend_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """For every buyer, the ``count`` likeliest products that they have not bought, best first."""
-    market = Marketplace.of(spark, source)
-    buyers = market.with_customer(market.orders, PERSON).select("order_id", PERSON)
-    bought = lookup(market.items, buyers, "order_id").select(PERSON, "product_id")
-    histories = Baskets(materialized(bought, "purchases"), basket=PERSON, item="product_id")
-    return best_offers(histories, count).toDF(PERSON, "place", "product_id", "score")
+    histories = purchase_histories(Marketplace.of(spark, source))
+    scores = (
+        stacked([_candidates(histories, count), histories])
+        .groupBy("buyer", "product")
+        .agg(F.max("score").alias("score"), F.count("step").alias("bought"))
+        .where(F.col("bought") == 0)
+    )
+    # Spark trims each task to the limit before this window's shuffle, so no buyer's list is large.
+    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "product"))
+    ranked = scores.select("buyer", place, "product", "score")
+    return ranked.toDF(PERSON, "place", "product_id", "score").where(F.col("place") <= count)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions import or_false
+from quitanda.session import shuffle_partitions
 
 JoinType = Literal["inner", "left", "right"]
 
@@ -53,8 +54,7 @@ class HotKeys:
         """
         if is_small(facts):
             return cls(key)
-        conf = facts.sparkSession.conf
-        hot_rows = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = int(facts.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(_SAMPLE_HITS / hot_rows, 1.0)
         counts = facts.select(key).sample(fraction, seed=0).groupBy(key).count()
         hot = counts.where(F.col("count") >= hot_rows * fraction)
@@ -62,7 +62,7 @@ class HotKeys:
         if not hottest:
             return cls(key)
         wanted = math.ceil(hottest[0]["count"] / fraction / hot_rows)
-        useful = _SPLITS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
+        useful = _SPLITS_PER_TASK * shuffle_partitions(facts.sparkSession)
         return cls(key, tuple(row[key] for row in hottest), min(wanted, useful))
 
     @property
@@ -129,8 +129,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     Both sides carry the column ``size``, the key's approximate number of right rows. These are
     dealt into tiles, and each left row visits every tile of its key.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = F.least(F.ceil(F.col(size) / _TILE_ROWS), F.lit(_SPLITS_PER_TASK * tasks))
+    useful = _SPLITS_PER_TASK * shuffle_partitions(left.sparkSession)
+    tiles = F.least(F.ceil(F.col(size) / _TILE_ROWS), F.lit(useful))
     visits = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
     return visits.join(dealt.hint("merge"), [key, "_tile"]).drop("_tile")

@@ -14,8 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quitanda.functions import ColumnOrName, as_column
-from quitanda.session import checkpointed
+from quitanda.functions import ColumnOrName
+from quitanda.session import checkpointed, shuffle_partitions
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -73,7 +73,8 @@ class SortedGroups:
     """Rows sorted within their groups and cut into slices, ready for ``with_columns``."""
 
     _rows: DataFrame
-    _cut_groups: DataFrame
+    _by: Sequence[str]
+    _first_rows: DataFrame
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> SortedGroups:
@@ -82,51 +83,42 @@ class SortedGroups:
         Spark picks the cuts from a sample, so the slices are checkpointed: every later step,
         and every retry, then sees the same ones.
         """
-        sort_key = [*map(F.col, by), *map(as_column, order)]
-        in_order = df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
+        in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
         rows = checkpointed(in_order.withColumn("_position", F.monotonically_increasing_id()))
-        rows = rows.withColumns(
-            {
-                "_slice": F.shiftright("_position", _ROW_BITS),
-                "_group": F.struct(*by) if by else F.lit(0),
-            }
-        )
-        # A group can only cross a cut if it is the first of the slice after it.
-        first_rows = rows.where(F.col("_position") == F.shiftleft("_slice", _ROW_BITS))
-        return cls(rows, first_rows.select("_group"))
+        rows = rows.withColumn("_slice", F.shiftright("_position", _ROW_BITS).cast("int"))
+        return cls(rows, by, rows.where(F.col("_position") % 2**_ROW_BITS == 0))
 
     def where(self, condition: Column) -> SortedGroups:
         """Keep some rows, in the same order, without sorting again."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_columns(self, **columns: Sum | Neighbour) -> SortedGroups:
+    def with_columns(self, **functions: Sum | Neighbour) -> SortedGroups:
         """Add one column for each window function."""
-        # Both broadcast tables have at most two rows per slice.
-        summaries = (
-            self._rows.join(F.broadcast(self._cut_groups), "_group", "left_semi")
-            .groupBy("_slice", "_group")
-            .agg(*(function.of_slice().alias(name) for name, function in columns.items()))
-        )
-        slices = Window.partitionBy("_group").orderBy("_slice")
-        carried = summaries.select(
-            "_slice",
-            "_group",
-            F.struct(
-                *(
-                    function.from_other_slices(F.col(name), slices).alias(name)
-                    for name, function in columns.items()
-                )
-            ).alias("_carried"),
-        )
-        in_slice = Window.partitionBy("_slice", "_group").orderBy("_position")
-        rows = self._rows.join(F.broadcast(carried), ["_slice", "_group"], "left").withColumns(
-            {
-                name: function.of_row(F.col("_carried")[name], in_slice)
-                for name, function in columns.items()
-            }
+        # As a struct, the join key also matches groups whose own key is null.
+        piece = F.struct("_slice", *self._by)
+        slices = Window.partitionBy(*self._by).orderBy("_slice")
+        from_others = [f.from_other_slices(F.col(n), slices).alias(n) for n, f in functions.items()]
+        carried = self._summaries(functions).select(
+            piece.alias("_piece"), F.struct(*from_others).alias("_carried")
         )
-        return replace(self, _rows=rows.drop("_carried"))
+        # Hashing would give some tasks several slices and others none.
+        rows = self._rows.repartitionById(shuffle_partitions(self._rows.sparkSession), "_slice")
+        # The broadcast table has at most two rows per slice.
+        rows = rows.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+        in_slice = Window.partitionBy(*self._by, "_slice").orderBy("_position")
+        columns = {n: f.of_row(F.col("_carried")[n], in_slice) for n, f in functions.items()}
+        return replace(self, _rows=rows.withColumns(columns).drop("_piece", "_carried"))
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self._rows.drop("_slice", "_group", "_position")
+        return self._rows.drop("_slice", "_position")
+
+    def _summaries(self, functions: Mapping[str, Sum | Neighbour]) -> DataFrame:
+        """One row per slice of each group that may cross a cut."""
+        rows = self._rows
+        if self._by:
+            # Such a group is the first of some slice, so this table has one row per slice.
+            firsts = self._first_rows.select(F.struct(*self._by).alias("_first"))
+            rows = rows.join(F.broadcast(firsts), F.struct(*self._by) == F.col("_first"), "semi")
+        summaries = [function.of_slice().alias(name) for name, function in functions.items()]
+        return rows.groupBy("_slice", *self._by).agg(*summaries)

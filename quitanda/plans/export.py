@@ -26,7 +26,8 @@ def write_reports(
 
     def export(report: DataFrame, path: str) -> DataFrame:
         write_csv(report, path, single_file=True)
-        return read_csv(spark, path, TableSchema(dict(report.dtypes)), missing_tokens=())
+        schema = TableSchema(dict(report.dtypes))
+        return read_csv(spark, path, schema, missing_tokens=(), split_files=False)
 
     exports = {name: partial(export, df, f"{folder}/{name}") for name, df in reports.items()}
     return run_together(spark, exports)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +18,32 @@ def load_exports(
     spark: SparkSession,
     folder: str,
     file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
+    split_files: bool = True,
 ) -> dict[str, DataFrame]:
     """Open the eight CSV exports of a folder as typed tables, by table name.
 
     A table is read from ``NAME.csv`` unless ``file_names`` gives it another file, folder or
-    wildcard. ``single_line`` names tables whose fields never hold a line break. One ``InputError``
-    lists every missing file and required column before any data is read.
+    wildcard. One ``InputError`` lists every missing file and required column. See ``read_csv`` for
+    how fields are read and for ``split_files``.
     """
     file_names = file_names or {}
-    unknown = sorted({*file_names, *single_line} - set(EXPORTS))
+    unknown = sorted(set(file_names) - set(EXPORTS))
     if unknown:
         raise InputError(f"Unknown tables {', '.join(unknown)}; expected {', '.join(EXPORTS)}")
 
     tables, problems = {}, []
     for name in EXPORTS:
         path = f"{folder}/{file_names.get(name, f'{name}.csv')}"
+        split = split_files and name != TRANSLATION
         try:
-            tables[name] = read_csv(spark, path, SCHEMAS[name], multiline=name not in single_line)
+            tables[name] = read_csv(spark, path, SCHEMAS[name], split_files=split)
         except InputError as problem:
             problems.append(str(problem))
     if problems:
         raise InputError("\n".join(problems))
 
-    # The translation is a hand-kept file in which later lines correct earlier ones.
+    # The translation is a hand-kept file in which later lines correct earlier ones, so it is
+    # read in order.
     translation = tables[TRANSLATION]
     if "line_no" not in translation.columns:
         line_no = (F.monotonically_increasing_id() + 1).alias("line_no")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +21,15 @@ def run_job(
     output_folder: str,
     rules: Rules = Rules(),
     file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
+    split_files: bool = True,
 ) -> dict[str, DataFrame]:
     """Ingest, clean, enrich, report and export. Returns the written reports by export name.
 
     Missing files and columns, and unreadable numbers, stop the job before it touches the output.
     A rerun, also after a stop midway, replaces the earlier reports. See ``load_exports`` for
-    ``file_names`` and ``single_line``.
+    ``file_names`` and ``split_files``.
     """
-    exports = load_exports(spark, input_folder, file_names, single_line)
+    exports = load_exports(spark, input_folder, file_names, split_files)
     # The CSV text is parsed once. From Parquet, each report then reads only its own columns.
     raw = store_tables(spark, exports, work_folder(spark, "exports"))
     return write_reports(spark, build_reports(spark, Marketplace(raw, rules)), output_folder)

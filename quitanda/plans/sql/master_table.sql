@@ -1,6 +1,5 @@
--- uses: clean_orders, delivered_orders
-SELECT o.*, lead_time_dias, atraso_dias, entregue_atrasado, review_score, customer_state, customer_unique_id
-FROM clean_orders o
-JOIN delivered_orders USING (order_id)
+-- uses: delivered_table
+SELECT delivered_table.*, review_score, customer_state, customer_unique_id
+FROM delivered_table
 LEFT JOIN order_reviews USING (order_id)
-LEFT JOIN market_customers c ON c.customer_id = o.customer_id
+LEFT JOIN market_customers USING (customer_id)

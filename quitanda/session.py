@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,13 +24,34 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, changes: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("quitanda").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("quitanda").config(map={**SETTINGS, **(changes or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to a join or an aggregation."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

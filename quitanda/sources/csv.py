@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quitanda.functions import named
 from quitanda.schemas import InputError, TableSchema
-from quitanda.sources import files
+from quitanda.sources import csv_records, files
 
 # Fields that stand for a missing value in spreadsheet and data frame exports.
 MISSING_TOKENS = (
@@ -38,6 +38,8 @@ MISSING_TOKENS = (
 
 DIALECT = {
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -58,9 +60,8 @@ class Header:
 
     @property
     def names(self) -> list[str]:
-        """The column names, in the file's order. A column without one is named by its place."""
-        names = next(csv.reader([self.line]))
-        return [name or f"_c{place}" for place, name in enumerate(names)]
+        """The column names, in the file's order."""
+        return next(csv.reader([self.line]))
 
 
 def read_header(spark: SparkSession, path: str) -> Header:
@@ -79,7 +80,7 @@ def read_csv(
     schema: TableSchema,
     *,
     missing_tokens: tuple[str, ...] = MISSING_TOKENS,
-    multiline: bool = True,
+    split_files: bool = True,
 ) -> DataFrame:
     """Read CSV into a typed table, binding the declared columns by their header names.
 
@@ -88,24 +89,36 @@ def read_csv(
     ``InputError`` at once. An unreadable number, or a file whose header differs from the others,
     stops the job that meets it rather than turning into wrong figures.
 
-    A file whose fields may span lines is read by one task. Pass ``multiline=False`` where they
-    cannot, and Spark splits the file.
+    A file that would hold up the job is shared between tasks. That needs every field that holds a
+    quote to be quoted; pass ``split_files=False`` for files where this is not so.
     """
     header = read_header(spark, path)
     schema.require(header.names, path)
-    as_text = TableSchema(dict.fromkeys(header.names, "string"))
-    fields = spark.read.options(**DIALECT).csv(
+    split = split_files and csv_records.has_oversized_file(spark, path)
+    fields = _read_fields(spark, path, header, split)
+    # Data frame exports often start with an index column that has no name.
+    fields = fields.toDF(*(name or "_unnamed" for name in header.names))
+    declared = [name for name in schema.types if name in fields.columns]
+    extra = [name for name in fields.columns if name not in schema.types]
+    kinds = {name: schema.types.get(name, "string") for name in declared + extra}
+    return fields.select([_typed(name, kind, missing_tokens) for name, kind in kinds.items()])
+
+
+def _read_fields(spark: SparkSession, path: str, header: Header, split: bool) -> DataFrame:
+    as_text = TableSchema(dict.fromkeys(header.names, "string")).ddl
+    if split:
+        lines = csv_records.read_lines(spark, path, header.line_end)
+        if not lines.where(F.col("flips") == 1).isEmpty():
+            records = csv_records.join_records(lines, header.line, header.line_end)
+            return records.select(F.inline(F.array(F.from_csv("text", as_text, DIALECT))))
+    return spark.read.options(**DIALECT).csv(
         path,
-        as_text.ddl,
+        as_text,
         header=True,
         enforceSchema=False,
-        multiLine=multiline,
+        multiLine=not split,
         lineSep=header.line_end,
     )
-    declared = [name for name in schema.types if name in header.names]
-    extra = [name for name in header.names if name not in schema.types]
-    kinds = {name: schema.types.get(name, "string") for name in declared + extra}
-    return fields.select([_typed(name, kind, missing_tokens) for name, kind in kinds.items()])
 
 
 def _typed(name: str, kind: str, missing_tokens: tuple[str, ...]) -> Column:

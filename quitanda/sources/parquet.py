@@ -12,6 +12,8 @@ from quitanda.schemas import SCHEMAS, InputError
 from quitanda.session import run_together, work_folder
 from quitanda.sources import files
 
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of that name."""
@@ -38,6 +40,16 @@ class ParquetTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as they arrive. A backlog is taken in batches of bounded size."""
+        if not files.exists(self._spark, table_path(self._folder, name)):
+            raise InputError(f"There is no table at {table_path(self._folder, name)}")
+        batch_bytes = _BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        reader = self._spark.readStream.schema(SCHEMAS[name].ddl)
+        # Written as a pattern, the path may name a single file as well as a folder.
+        pattern = table_path(self._folder, f"{{{name}}}")
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
     def _open(self, name: str) -> DataFrame:
         schema, path = SCHEMAS[name], table_path(self._folder, name)
         try:

@@ -10,7 +10,7 @@ from quitanda.config import Rules
 from quitanda.functions import business, or_false
 from quitanda.functions.times import day_of, elapsed_days, parse_time
 from quitanda.incremental.orders import CHANGE_ORDER
-from quitanda.marketplace import Marketplace
+from quitanda.marketplace import Marketplace, Source
 from quitanda.schemas import ESTIMATED_AT, ORDERS, PURCHASED_AT, UPDATES
 from quitanda.session import work_folder
 from quitanda.sources.versioned import VersionedTable
@@ -42,12 +42,12 @@ def start_daily_orders(
 
 
 def stream_daily_orders(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """Orders per purchase day and customer state, over all orders that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "daily-orders")
-    market = Marketplace.from_parquet(spark, source, rules)
-    runtime.wait_for(start_daily_orders(runtime.read_stream(spark, source, ORDERS), market, folder))
+    runtime.wait_for(start_daily_orders(market.stream(ORDERS), market, folder))
     return runtime.read_totals(spark, folder)
 
 
@@ -103,7 +103,7 @@ def read_tracked_orders(spark: SparkSession, folder: str, rules: Rules = Rules()
         "order_id",
         "latest.order_status",
         "latest.updated_at",
-        parse_time(F.col("latest")[ESTIMATED_AT], rules.time_format).alias("estimated_at"),
+        parse_time(f"latest.{ESTIMATED_AT}", rules.time_format).alias("estimated_at"),
         "update_count",
     )
     is_open = ~or_false(business.is_delivered(rules)) & ~business.is_abandoned(rules)
@@ -112,9 +112,10 @@ def read_tracked_orders(spark: SparkSession, folder: str, rules: Rules = Rules()
 
 
 def stream_overdue_orders(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """The current status of each order in the change feed, and whether it is overdue."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "order-tracking")
-    runtime.wait_for(start_order_tracking(runtime.read_stream(spark, source, UPDATES), folder))
-    return read_tracked_orders(spark, folder, rules)
+    runtime.wait_for(start_order_tracking(market.stream(UPDATES), folder))
+    return read_tracked_orders(spark, folder, market.rules)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quitanda.config import Rules
 from quitanda.functions.numbers import to_cents, total
-from quitanda.marketplace import Marketplace
+from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
 from quitanda.plans import reports
 from quitanda.schemas import PAYMENTS
@@ -23,10 +23,11 @@ def start_payment_mix(
     return runtime.publish_totals(reports.totals_by_payment_type(payments), folder, interval)
 
 
-def stream_payment_mix(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+def stream_payment_mix(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Running totals and shares by payment type, over all payments that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "payment-mix")
-    runtime.wait_for(start_payment_mix(runtime.read_stream(spark, source, PAYMENTS), folder))
+    runtime.wait_for(start_payment_mix(market.stream(PAYMENTS), folder))
     return reports.present_payment_mix(runtime.read_totals(spark, folder))
 
 
@@ -54,11 +55,11 @@ def start_monthly_revenue(
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """The monthly revenue report over all payments that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "monthly-revenue")
-    payments = runtime.read_stream(spark, source, PAYMENTS)
-    market = Marketplace.from_parquet(spark, source, rules)
+    payments = market.stream(PAYMENTS)
     runtime.wait_for(start_monthly_revenue(payments, market, folder))
     return reports.present_monthly_revenue(runtime.read_totals(spark, folder))

@@ -11,6 +11,7 @@ from quitanda.functions import or_false
 from quitanda.functions.business import lateness_label
 from quitanda.functions.numbers import rounded_ratio
 from quitanda.functions.times import day_of, parse_time
+from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.cleaning import fill_review_texts, parse_order_times
 from quitanda.operators.enrichment import complaints, measure_deliveries
 from quitanda.schemas import ORDERS, REVIEWS, SCHEMAS
@@ -48,12 +49,13 @@ def start_review_ingest(
 
 
 def stream_ingest_reviews(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """The cleaned table of all distinct usable reviews that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "review-ingest")
-    reviews = runtime.read_stream(spark, source, REVIEWS)
-    runtime.wait_for(*start_review_ingest(reviews, folder, rules))
+    reviews = market.stream(REVIEWS)
+    runtime.wait_for(*start_review_ingest(reviews, folder, market.rules))
     return spark.read.schema(SCHEMAS[REVIEWS].ddl).parquet(f"{folder}/accepted")
 
 
@@ -73,12 +75,13 @@ def start_complaint_reasons(
 
 
 def stream_complaint_reasons(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """Complaint reasons over sliding seven-day periods, for all reviews that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "complaint-reasons")
-    reviews = runtime.read_stream(spark, source, REVIEWS)
-    runtime.wait_for(start_complaint_reasons(reviews, folder, rules))
+    reviews = market.stream(REVIEWS)
+    runtime.wait_for(start_complaint_reasons(reviews, folder, market.rules))
     return runtime.read_totals(spark, folder)
 
 
@@ -108,12 +111,13 @@ def start_score_by_lateness(
 
 
 def stream_score_by_lateness(
-    spark: SparkSession, source: str, folder: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """The mean score of late and on-time deliveries, over all orders and reviews that have arrived."""
+    market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "score-by-lateness")
-    orders, reviews = (runtime.read_stream(spark, source, table) for table in (ORDERS, REVIEWS))
-    runtime.wait_for(start_score_by_lateness(orders, reviews, folder, rules))
+    orders, reviews = market.stream(ORDERS), market.stream(REVIEWS)
+    runtime.wait_for(start_score_by_lateness(orders, reviews, folder, market.rules))
     return runtime.read_totals(spark, folder).select(
         "status",
         F.col("score_count").alias("review_count"),

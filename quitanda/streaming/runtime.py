@@ -1,18 +1,15 @@
-"""What the streaming jobs share: file sources, state settings and exactly-once report sinks."""
+"""What the streaming jobs share: state settings, skew relief and exactly-once report sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quitanda.schemas import SCHEMAS, InputError
-from quitanda.sources import files
-from quitanda.sources.parquet import table_path
+from quitanda.session import settings
 from quitanda.sources.versioned import VersionedTable
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -24,17 +21,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-
-
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files of a raw table as a stream. A backlog is taken in batches of bounded size."""
-    if not files.exists(spark, table_path(folder, table)):
-        raise InputError(f"There is no table at {table_path(folder, table)}")
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table].ddl).option("maxBytesPerTrigger", batch_bytes)
-    # Written as a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(table_path(folder, f"{{{table}}}"))
 
 
 def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
@@ -58,21 +44,6 @@ def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     return rows.mapInArrow(merge, rows.schema)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -85,14 +56,11 @@ def start(
     ``small_state`` is for state of the size of a report, which needs only one partition. Other
     state goes to RocksDB, one partition per core, unless the session says otherwise.
     """
-    if small_state:
-        settings = {_STATE_PARTITIONS: "1"}
-    else:
-        wanted = {**_STATE_ON_DISK, _STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-        settings = {name: value for name, value in wanted.items() if not spark.conf.get(name, None)}
+    wanted = {**_STATE_ON_DISK, _STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    unset = {name: value for name, value in wanted.items() if not spark.conf.get(name, None)}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query copies the session's settings as it starts.
-    with _settings(spark, settings):
+    with settings(spark, {_STATE_PARTITIONS: "1"} if small_state else unset):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

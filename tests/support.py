@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from quitanda.operators.joins import HOT_KEY_ROWS
 from quitanda.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -24,6 +27,14 @@ _ARROW_TYPES = {
 }
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Makes a few rows take the paths of a huge table: nothing is broadcast for its size, hot keys are
+# salted and small partitions stay apart.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS: "10",
+}
+
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as sf0.01."""
@@ -43,13 +54,16 @@ def add_file(folder: Path, name: str, table: pa.Table) -> None:
     """Add one more Parquet file to a raw table."""
     path = Path(folder) / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(table, path / "_draft")
+    (path / "_draft").rename(path / f"part-{len(list(path.iterdir())):03d}.parquet")
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence]) -> str:
+def write_tables(folder: Path, tables: Mapping[str, Sequence], files: int = 1) -> str:
     """Write a marketplace whose tables are empty except for the given rows."""
     for name in SCHEMAS:
-        add_file(folder, name, arrow_table(name, tables.get(name, [])))
+        for number in range(files):
+            add_file(folder, name, arrow_table(name, tables.get(name, [])[number::files]))
     return str(folder)
 
 
@@ -104,13 +118,16 @@ def assert_matches_sql(df: DataFrame, folder: str | Path, sql: str, ordered: boo
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_once(module, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make one call of a function fail, before or ``after`` it has done its work."""
+    function, calls = getattr(module, name), itertools.count(1)
+
+    def stop_or_call(*arguments):
+        if next(calls) != call:
+            return function(*arguments)
+        if after:
+            function(*arguments)
+        raise RuntimeError("The job was stopped")
+
+    with mock.patch.object(module, name, stop_or_call):
         yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
