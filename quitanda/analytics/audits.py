@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda import schemas
@@ -26,6 +26,15 @@ FOREIGN_KEYS = {
     "product_category_name": (schemas.TRANSLATION, (schemas.PRODUCTS,)),
 }
 
+# The columns that hold codes, by table.
+CODES = {
+    schemas.ORDERS: ("order_status",),
+    schemas.PAYMENTS: ("payment_type",),
+    schemas.CUSTOMERS: ("customer_state", "customer_city"),
+    schemas.SELLERS: ("seller_state", "seller_city"),
+    schemas.PRODUCTS: ("product_category_name",),
+}
+
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between two tables: rows whose key is null or unknown, and keys never used."""
@@ -36,6 +45,23 @@ def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def code_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Codes that differ from a more usual spelling only in case or outer spaces.
+
+    Reports compare codes exactly, so each variant is a stray report row or a missed filter.
+    """
+    raw = Marketplace.of(spark, source).raw
+    cells = stacked(
+        raw[table].unpivot(F.lit(table).alias("table_name"), list(columns), "column_name", "code")
+        for table, columns in CODES.items()
+    )
+    counts = cells.dropna().groupBy(cells.columns).agg(F.count("*").alias("row_count"))
+    # The window sees one row per spelling of one code.
+    spellings = Window.partitionBy("table_name", "column_name", F.lower(F.trim("code")))
+    usual = F.first("code").over(spellings.orderBy(F.desc("row_count"), "code"))
+    return counts.withColumn("usual_code", usual).where(F.col("code") != F.col("usual_code"))
+
+
 def with_broken_rules(orders: DataFrame, rules: Rules) -> DataFrame:
     """Add to raw orders ``broken_rules``, the list of checks that each one fails."""
     parsed = {f"_{name}": parse_time(name, rules.time_format) for name in ORDER_TIMES}
@@ -52,7 +78,8 @@ def with_broken_rules(orders: DataFrame, rules: Rules) -> DataFrame:
             for earlier in ORDER_STEPS[:place]
         ),
     }
-    broken = F.array_compact(F.array(*(F.when(failed, rule) for rule, failed in checks.items())))
+    outcomes = [F.when(failed, rule).otherwise("passed") for rule, failed in checks.items()]
+    broken = F.array_remove(F.array(*outcomes), "passed")
     return orders.withColumns(parsed).withColumn("broken_rules", broken).drop(*parsed)
 
 

@@ -95,7 +95,7 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     ).join(market.order_scores.drop("review_rows"), "order_id", "left")
     sold = market.items.where(F.col("seller_id").isNotNull())
     per_seller = (
-        lookup(sold, outcomes, "order_id", "left")
+        lookup(sold, outcomes, "order_id", "left", keys_from=market.items)
         .groupBy("seller_id", *outcomes.columns)
         .agg(F.count("*").alias("item_rows"), total_cents("price").alias("cents"))
         .groupBy("seller_id")

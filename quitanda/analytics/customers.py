@@ -53,7 +53,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repurchase_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Every repeat order with its place in the buyer's history and the days since the one before."""
+    """Every repeat order with its place in the buyer's history and the days since their last."""
     orders = purchases(Marketplace.of(spark, source)).select(PERSON, "order_id", PURCHASED_AT)
     history = SortedGroups.of(orders, by=[PERSON], order=[PURCHASED_AT, "order_id"]).with_columns(
         order_number=row_number(), previous=Neighbour(["order_id", PURCHASED_AT])

@@ -20,6 +20,8 @@ from quitanda.sources.parquet import store
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 2000
+# A scan may have a million tasks. Their sketches meet in this many groups before the last merge.
+_MERGE_GROUPS = 512
 
 
 def _sketch(column: str) -> Column:
@@ -27,8 +29,19 @@ def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.concat(F.lit("#"), column), _REGISTER_BITS)
 
 
+def _partial_sketches(df: DataFrame, sketch: Column) -> DataFrame:
+    """A bounded number of rows, each with the ``sketch`` and the ``rows`` of some of the tasks."""
+    groups = df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return groups.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+
+
+def _distinct_estimate(df: DataFrame, column: str, name: str) -> DataFrame:
+    sketches = _partial_sketches(df, _sketch(column))
+    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name))
+
+
 def approx_gmv_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The headline figures with an exact total, an estimated median and estimated distinct counts."""
+    """The headline figures: an exact total, with the median and distinct counts estimated."""
     market = Marketplace.of(spark, source)
     totals = market.payments.groupBy("order_id").agg(total_cents("payment_value").alias("cents"))
     of_an_order = F.when(F.col("order_id").isNotNull(), F.col("cents"))
@@ -38,9 +51,9 @@ def approx_gmv_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
     return side_by_side(
         money,
-        market.orders.agg(F.hll_sketch_estimate(_sketch("order_id")).alias("total_pedidos")),
-        market.customers.agg(F.hll_sketch_estimate(_sketch(PERSON)).alias("total_clientes")),
-        market.sellers.agg(F.hll_sketch_estimate(_sketch("seller_id")).alias("total_vendedores")),
+        _distinct_estimate(market.orders, "order_id", "total_pedidos"),
+        _distinct_estimate(market.customers, PERSON, "total_clientes"),
+        _distinct_estimate(market.sellers, "seller_id", "total_vendedores"),
     )
 
 
@@ -58,6 +71,8 @@ def approx_fill_medians(spark: SparkSession, source: Source) -> DataFrame:
             )
             for name in df.columns
         ]
+        # These sketches cannot be merged in steps, so each core makes only one.
+        df = df.coalesce(spark.sparkContext.defaultParallelism)
         return df.agg(F.array(*summaries).alias("measures")).select(F.inline("measures"))
 
     lag = elapsed_hours(PURCHASED_AT, APPROVED_AT).alias("approval_lag_hours")
@@ -99,7 +114,8 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
     by_month = Window.orderBy(F.year("month") * 12 + F.month("month"))
 
     def people(since: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(by_month.rangeBetween(since, 0)))
+        span = by_month.rangeBetween(since, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(span))
 
     return sketches.select(
         month_of("month").alias("ano_mes"),
@@ -130,7 +146,10 @@ def approx_best_selling_products(
     # The sketch errs by at most 2.625 / tracked of all units. Fewer than 1.25 * one_in products
     # can then reach the threshold, so asking for that many cuts none off.
     tracked, listed = 16 * one_in, math.ceil(1.25 * one_in)
-    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(listed), F.lit(tracked))
-    sketch = items.agg(top.alias("top"), F.count("*").alias("total_units"))
+    counts = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    # Spark cannot combine zero sketches, and in a grouped aggregate it never has to.
+    merged = _partial_sketches(items, counts).groupBy(F.lit("all"))
+    sketch = merged.agg(top.alias("top"), F.sum("rows").alias("total_units"))
     products = sketch.select(F.inline("top").alias("product_id", "estimated_units"), "total_units")
     return products.where(F.col("estimated_units") * one_in >= F.col("total_units"))

@@ -1,4 +1,4 @@
-"""What is bought together. A basket is the set of different products, or categories, of an order."""
+"""What is bought together. A basket is the set of an order's products, or of their categories."""
 
 from __future__ import annotations
 

@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 from quitanda.functions import or_false
 from quitanda.functions.business import is_abandoned, is_delivered
 from quitanda.functions.numbers import percent, to_reais, total, total_cents
-from quitanda.functions.times import SECONDS_PER_HOUR, day_of, elapsed_seconds, month_of, month_start
+from quitanda.functions.times import (
+    SECONDS_PER_HOUR,
+    day_of,
+    elapsed_seconds,
+    month_of,
+    month_start,
+    parse_time,
+)
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import calendar_days, stacked
 from quitanda.operators.joins import lookup
-from quitanda.operators.quantiles import holds_rank, interpolate, quantiles, rows_before
+from quitanda.operators.quantiles import (
+    holds_rank,
+    interpolate,
+    order_statistics,
+    quantiles,
+    rows_before,
+)
 from quitanda.schemas import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
 
 # The stages of an order, each with the times that begin and end it.
@@ -124,6 +137,40 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def late_delivery_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's late deliveries by who lost the time, with their mean delay.
+
+    The ``cause`` is the seller if the order reached the carrier after the last shipping limit of
+    its items, the carrier if it did not, and unknown if either time is missing.
+    """
+    market = Marketplace.of(spark, source)
+    limit = F.max(parse_time("shipping_limit_date", market.rules.time_format))
+    limits = market.items.groupBy("order_id").agg(limit.alias("limit"))
+    missed_limit = F.col(HANDED_OVER_AT) > F.col("limit")
+    cause = F.when(missed_limit, "seller").when(~missed_limit, "carrier").otherwise("unknown")
+    return (
+        market.deliveries.where(F.col("entregue_atrasado") & F.isnotnull("ano_mes"))
+        .join(limits, "order_id", "left")
+        .groupBy("ano_mes", cause.alias("cause"))
+        .agg(F.count("*").alias("late_orders"), F.avg("atraso_dias").alias("mean_delay_days"))
+    )
+
+
+def estimate_margins(spark: SparkSession, source: Source, on_time_pct: int = 95) -> DataFrame:
+    """The days to add to each state's estimates so that ``on_time_pct`` of deliveries are on time.
+
+    A negative ``extra_days`` means that the state's buyers could be promised an earlier date.
+    """
+    market = Marketplace.of(spark, source)
+    deliveries = market.with_customer(market.deliveries, "customer_state")
+    ranks = {"delay": lambda count: F.ceil(count * on_time_pct / 100) - 1}
+    return order_statistics(deliveries, "atraso_dias", ranks, by=["customer_state"]).select(
+        F.col("customer_state").alias("estado"),
+        F.col("value_count").alias("delivered_orders"),
+        (F.col("delay") - market.rules.grace_days).alias("extra_days"),
+    )
+
+
 def freight_by_route(spark: SparkSession, source: Source) -> DataFrame:
     """Freight cost and the high-freight share on each route from seller to customer state."""
     market = Marketplace.of(spark, source)

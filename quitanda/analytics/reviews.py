@@ -16,7 +16,9 @@ from quitanda.schemas import REVIEWS
 DELIVERY_PATTERN = "|".join(COMPLAINT_RULES[-1].keywords)
 
 
-def search_reviews(spark: SparkSession, source: Source, pattern: str = DELIVERY_PATTERN) -> DataFrame:
+def search_reviews(
+    spark: SparkSession, source: Source, pattern: str = DELIVERY_PATTERN
+) -> DataFrame:
     """The reviews, of any score, whose message matches a regular expression in any case."""
     reviews = Marketplace.of(spark, source).raw[REVIEWS]
     found = reviews.where(matches("review_comment_message", pattern))
@@ -37,7 +39,7 @@ def classify_complaints(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def complaints_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """The reasons for complaints in each category. One counts once in each category of its order."""
+    """Complaint reasons by category. A complaint counts once in each category of its order."""
     market = Marketplace.of(spark, source)
     # Both sides shrink to a few rows per order before they meet.
     reasons = market.complaints.groupBy("order_id", "motivo").count()

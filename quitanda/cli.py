@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(action=_query)
     query.add_argument("name", help="a name that the list command prints")
     query.add_argument("tables", help="the folder of the raw tables")
-    query.add_argument("--output", help="write the result to OUTPUT/NAME instead of showing its top")
+    query.add_argument("--output", help="write the result to OUTPUT/NAME instead of previewing it")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     query.add_argument("--folder", help="where a query that stores tables or state keeps them")
 
@@ -107,7 +107,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except InputError as problem:
+    except (InputError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

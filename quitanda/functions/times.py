@@ -68,7 +68,7 @@ def day_of(time: ColumnOrName) -> Column:
 
 def month_of(time: ColumnOrName) -> Column:
     """The month of a time or date, as yyyy-MM."""
-    return F.substring(day_of(time).cast("string"), 1, 7)
+    return F.substring_index(day_of(time).cast("string"), "-", 2)
 
 
 def month_start(time: ColumnOrName) -> Column:

@@ -43,7 +43,8 @@ class DeliveryReport:
         """Store the report of the exported orders, unless one exists."""
         if not self.stored.version:
             report = deliveries_by_month(orders, self._rules)
-            self.stored.replace_parts(report.withColumn("refreshed", F.lit(False)), F.col("ano_mes"))
+            as_exported = report.withColumn("refreshed", F.lit(False))
+            self.stored.replace_parts(as_exported, F.col("ano_mes"))
 
     def refresh(self, orders: DataFrame, updates: DataFrame) -> list[str]:
         """Redo the months that a changed order leaves or enters, and return them.

@@ -57,15 +57,17 @@ class OrderTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert new orders and replace those for which the batch has a newer change."""
-        current = self.stored.read().select(
+        latest = latest_changes(updates)
+        # Narrowing to the batch's orders first lets Spark broadcast a small batch.
+        current = self.stored.read().join(latest.select("order_id"), "order_id", "left_semi")
+        current = current.select(
             "order_id",
             F.struct(*CHANGE_ORDER).alias("stored_change"),
             F.col(PURCHASED_AT).alias("stored_purchase"),
         )
         is_new = F.col("stored_change").isNull()
         winners = (
-            latest_changes(updates)
-            .join(current, "order_id", "left")
+            latest.join(current, "order_id", "left")
             .where(is_new | (F.struct(*CHANGE_ORDER) > F.col("stored_change")))
             .withColumn("old_month", F.when(~is_new, self._month("stored_purchase")))
             .drop("stored_change", "stored_purchase")
@@ -93,7 +95,7 @@ def distinct_months(df: DataFrame, *months: Column) -> list[str]:
 
 
 def receipt_batches(updates: DataFrame, count: int) -> list[DataFrame]:
-    """A backlog of changes as up to ``count`` batches that together hold all, in order of receipt."""
+    """A whole backlog of changes, cut into at most ``count`` batches in order of receipt."""
     first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
     if first is None:
         return []

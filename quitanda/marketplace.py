@@ -134,11 +134,12 @@ class Marketplace:
         known = self.customers.select("customer_id", *columns)
         for name in columns:
             known = known.where(F.col(name).isNotNull())
-        return lookup(orders, known, "customer_id")
+        return lookup(orders, known, "customer_id", keys_from=self.raw[schemas.ORDERS])
 
     def with_category(self, items: DataFrame) -> DataFrame:
         """The given items of known products, with ``category_en``."""
-        return lookup(items, self.categories.select("product_id", "category_en"), "product_id")
+        categories = self.categories.select("product_id", "category_en")
+        return lookup(items, categories, "product_id", keys_from=self.raw[schemas.ITEMS])
 
     def orders_between(self, first: date, last: date) -> DataFrame:
         """The ``orders`` bought from one day to another, both included."""

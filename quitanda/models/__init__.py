@@ -1,4 +1,4 @@
-"""Models that learn from the marketplace's history: risks, costs, segments, offers and forecasts."""
+"""Models learned from the marketplace's history: risks, costs, segments, offers and forecasts."""
 
 from datetime import date
 

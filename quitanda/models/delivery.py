@@ -156,7 +156,9 @@ def predict_late_delivery(
     )
 
 
-def predict_lead_time(spark: SparkSession, source: Source, split: date = DEFAULT_SPLIT) -> DataFrame:
+def predict_lead_time(
+    spark: SparkSession, source: Source, split: date = DEFAULT_SPLIT
+) -> DataFrame:
     """The typical lead time to expect, beside the real one, for each delivery from ``split`` on."""
     examples = delivery_examples(Marketplace.of(spark, source), split)
     return _fit_and_score(examples, F.col("log_lead"), "gaussian").select(

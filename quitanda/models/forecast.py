@@ -33,8 +33,12 @@ def _national_model(history: DataFrame, start: date) -> DataFrame:
     factor of each of the ``weekdays``."""
     every_day = F.sequence(F.min("purchase_date"), F.lit(start - timedelta(days=1)))
     calendar = history.agg(every_day.alias("days")).select(F.explode("days").alias("purchase_date"))
-    days = stacked([history, calendar]).groupBy("purchase_date").agg(total("orders").alias("orders"))
-    days = days.withColumn("weight", _weight(start, _VOLUME_HALF_LIFE))
+    days = (
+        stacked([history, calendar])
+        .groupBy("purchase_date")
+        .agg(total("orders").alias("orders"))
+        .withColumn("weight", _weight(start, _VOLUME_HALF_LIFE))
+    )
 
     def mean(value: Column, among: Column | None = None) -> Column:
         weight = F.col("weight") if among is None else F.when(among, F.col("weight"))
@@ -65,8 +69,9 @@ def forecast_daily_orders(spark: SparkSession, source: Source) -> DataFrame:
     start = last.replace(day=1)
     counts = (
         market.with_customer(market.orders, "customer_state")
-        .groupBy(F.col("customer_state").alias("estado"), day_of(PURCHASED_AT).alias("purchase_date"))
-        .agg(F.count("*").alias("orders"))
+        .groupBy("customer_state", day_of(PURCHASED_AT))
+        .count()
+        .toDF("estado", "purchase_date", "orders")
     )
     counts = materialized(counts, "daily-orders")
     history = counts.where(F.col("purchase_date") < start)

@@ -34,7 +34,7 @@ def freight_cost_model(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("rows"),
         F.array(*(F.avg(name) for name in columns)).alias("means"),
         F.array(*(F.min(term) < F.max(term) for term in TERMS)).alias("varies"),
-        F.array(*(F.covar_pop(term, name) for term in TERMS for name in columns)).alias("covariances"),
+        F.array(*(F.covar_pop(a, b) for a in TERMS for b in columns)).alias("covariances"),
     )
     found = moments.first()
     fitted = zip(("intercept", *TERMS), _solve(found))

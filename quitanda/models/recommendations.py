@@ -59,7 +59,7 @@ def _neighbours(histories: DataFrame) -> DataFrame:
 
 
 def _offer_lists(histories: DataFrame) -> DataFrame:
-    """Rows of ``source`` product, offered ``product``, ``score`` and ``place`` in the source's list.
+    """Each ``source`` product's list of offers: ``product``, ``score`` and ``place``.
 
     The list with a null source is for anybody: all products by their share of buyers.
     """
@@ -87,7 +87,7 @@ def _page_of(place: Column) -> Column:
 
 
 def _candidates(histories: DataFrame, count: int) -> DataFrame:
-    """For each buyer, the top of each of their lists, deep enough to hold ``count`` new products."""
+    """The top of each of a buyer's lists, deep enough to hold ``count`` products new to them."""
     anybody = histories.where(F.col("step") == 1).drop("product")
     sources = stacked([histories.withColumnRenamed("product", "source"), anybody])
     depth, page = F.col("owned") + count, F.concat_ws(":", "page", "source").alias("list_page")

@@ -27,7 +27,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
         F.array(*(F.avg(value) for value in measures)),
         F.array(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in measures)),
     ).first()
-    point = [(value - mean) / spread for value, mean, spread in zip(measures, means, spreads) if spread]
+    point = [(x - mean) / spread for x, mean, spread in zip(measures, means, spreads) if spread]
     if not point:
         return people.withColumn("segment", F.lit(0))
 

@@ -46,7 +46,7 @@ def largest_first(df: DataFrame, measure: str, key: str) -> DataFrame:
 
 
 def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
-    """The ``k`` rows with the largest measure. Each task keeps its best; nothing is sorted whole."""
+    """The ``k`` rows with the largest measure. Each task keeps only its own best rows."""
     return largest_first(df, measure, key).limit(k)
 
 

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quitanda.functions import ColumnOrName
 from quitanda.functions.numbers import total
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.graphs import both_directions
-from quitanda.operators.joins import lookup, tiled_join
+from quitanda.operators.joins import HotKeys, lookup, tiled_join
 from quitanda.sources.parquet import materialized
 
 LARGEST_ORDINARY_BASKET = 64
@@ -80,7 +81,7 @@ class Baskets:
         if self._has_bulk:
             pairs = self._with_shared_bulk(pairs).where(F.col("bulk") == 0)
             counts.append(self._bulk_neighbour_counts())
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours"))
+        ends = _ends(pairs).withColumn("neighbours", F.lit(1))
         return stacked([ends, *counts]).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def transitions(self) -> list[DataFrame]:
@@ -99,7 +100,10 @@ class Baskets:
         # Between the factors, a prefix keeps the ids of items and baskets apart.
         item, basket = F.concat(F.lit("i"), "item"), F.concat(F.lit("b"), "basket")
         bulk, share = lookup(self._bulk, strengths, "item"), 1 / F.col("strength")
-        gather = [_entries(strengths, "item", item, F.lit(1.0)), _entries(bulk, "item", basket, share)]
+        gather = [
+            _entries(strengths, "item", item, F.lit(1.0)),
+            _entries(bulk, "item", basket, share),
+        ]
         hand_out = [
             direct.withColumn("source", F.concat(F.lit("i"), "source")),
             _entries(bulk, basket, "item", F.lit(1.0)),
@@ -168,11 +172,10 @@ class Baskets:
                 "item": F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")),
             }
         )
-        shared = (
-            probes.join(self._bulk.select(F.col("item").alias("rarer"), "basket"), "rarer")
-            .join(self._bulk, ["basket", "item"], "left_semi")
-            .select("a", "b", F.lit(1).alias("bulk"))
-        )
+        probes = probes.join(self._bulk.select(F.col("item").alias("rarer"), "basket"), "rarer")
+        hubs = HotKeys.find(_ends(pairs), "item")
+        hits = hubs.salted(probes).join(hubs.copied(self._bulk), ["basket", *hubs.join_columns])
+        shared = hits.select("a", "b", F.lit(1).alias("bulk"))
         return (
             stacked([pairs, shared])
             .groupBy("a", "b")
@@ -214,5 +217,11 @@ class Baskets:
         return items.select("item", neighbours.alias("neighbours"))
 
 
-def _entries(df: DataFrame, source, target, weight) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("item"))
+
+
+def _entries(
+    df: DataFrame, source: ColumnOrName, target: ColumnOrName, weight: Column
+) -> DataFrame:
     return df.select(source, target, weight).toDF("source", "target", "weight")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.operators.joins import HotKeys, is_small, lookup
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
 
     best = F.min(priority("b"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Literal
 
@@ -38,6 +37,10 @@ def is_small(df: DataFrame) -> bool:
     return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _most_splits(df: DataFrame) -> int:
+    return _SPLITS_PER_TASK * shuffle_partitions(df.sparkSession)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a join key whose rows are spread over ``splits`` tasks instead of one."""
@@ -59,11 +62,8 @@ class HotKeys:
         counts = facts.select(key).sample(fraction, seed=0).groupBy(key).count()
         hot = counts.where(F.col("count") >= hot_rows * fraction)
         hottest = hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        if not hottest:
-            return cls(key)
-        wanted = math.ceil(hottest[0]["count"] / fraction / hot_rows)
-        useful = _SPLITS_PER_TASK * shuffle_partitions(facts.sparkSession)
-        return cls(key, tuple(row[key] for row in hottest), min(wanted, useful))
+        values = tuple(row[key] for row in hottest)
+        return cls(key, values, _most_splits(facts) if values else 1)
 
     @property
     def join_columns(self) -> list[str]:
@@ -129,8 +129,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     Both sides carry the column ``size``, the key's approximate number of right rows. These are
     dealt into tiles, and each left row visits every tile of its key.
     """
-    useful = _SPLITS_PER_TASK * shuffle_partitions(left.sparkSession)
-    tiles = F.least(F.ceil(F.col(size) / _TILE_ROWS), F.lit(useful))
+    tiles = F.least(F.ceil(F.col(size) / _TILE_ROWS), F.lit(_most_splits(left)))
     visits = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
     return visits.join(dealt.hint("merge"), [key, "_tile"]).drop("_tile")

@@ -82,7 +82,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def key_audit(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Per child table: its rows, those with a null or unknown key, and the keys it never uses.
 
-    The keys of all tables are counted in one aggregation, so there is no join for a hot key to skew.
+    The keys of all tables are counted in one aggregation, so no hot key can skew a join.
     """
     tables = [parent, *children.values()]
     keys = stacked(df.select(key, F.lit(n).alias("table")) for n, df in enumerate(tables))

@@ -1,4 +1,4 @@
-"""The enrichment stage: categories, freight flags, months, delivery measures and the master table."""
+"""The enrichment stage: categories, months, freight and delivery measures, and the master table."""
 
 from __future__ import annotations
 

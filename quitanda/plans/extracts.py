@@ -6,7 +6,6 @@ Analysts use them to trace a number back to its orders, payments, items or revie
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quitanda.functions import business
 from quitanda.functions.numbers import to_reais
@@ -162,7 +161,7 @@ def item_categories(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_items(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
-    """Write the enriched items to ``folder/items`` as CSV, in parallel, and return them as written."""
+    """Write the enriched items to ``folder/items`` as CSV files and return them as written."""
     items = enriched_items(spark, source)
     path = f"{folder or work_folder(spark, 'extracts')}/items"
     write_csv(items, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +35,27 @@ def load_exports(
     tables, problems = {}, []
     for name in EXPORTS:
         path = f"{folder}/{file_names.get(name, f'{name}.csv')}"
-        split = split_files and name != TRANSLATION
         try:
-            tables[name] = read_csv(spark, path, SCHEMAS[name], split_files=split)
+            if name == TRANSLATION:
+                tables[name] = _read_translation(spark, path)
+            else:
+                tables[name] = read_csv(spark, path, SCHEMAS[name], split_files=split_files)
         except InputError as problem:
             problems.append(str(problem))
     if problems:
         raise InputError("\n".join(problems))
-
-    # The translation is a hand-kept file in which later lines correct earlier ones, so it is
-    # read in order.
-    translation = tables[TRANSLATION]
-    if "line_no" not in translation.columns:
-        line_no = (F.monotonically_increasing_id() + 1).alias("line_no")
-        tables[TRANSLATION] = translation.select(line_no, "*")
     return tables
 
 
+def _read_translation(spark: SparkSession, path: str) -> DataFrame:
+    """Later lines of this hand-kept file correct earlier ones. It need not number them itself."""
+    schema = replace(SCHEMAS[TRANSLATION], optional=("line_no",))
+    lines = read_csv(spark, path, schema, split_files=False)
+    if "line_no" in lines.columns:
+        return lines
+    return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
     return stacked(

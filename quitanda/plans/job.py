@@ -11,6 +11,7 @@ from quitanda.marketplace import Marketplace
 from quitanda.plans.export import write_reports
 from quitanda.plans.ingestion import load_exports
 from quitanda.plans.reports import build_reports
+from quitanda.schemas import SCHEMAS
 from quitanda.session import work_folder
 from quitanda.sources.parquet import store_tables
 
@@ -31,5 +32,6 @@ def run_job(
     """
     exports = load_exports(spark, input_folder, file_names, split_files)
     # The CSV text is parsed once. From Parquet, each report then reads only its own columns.
-    raw = store_tables(spark, exports, work_folder(spark, "exports"))
+    needed = {name: table.select(SCHEMAS[name].required) for name, table in exports.items()}
+    raw = store_tables(spark, needed, work_folder(spark, "exports"))
     return write_reports(spark, build_reports(spark, Marketplace(raw, rules)), output_folder)

@@ -33,7 +33,7 @@ from quitanda.plans import summaries
 
 
 def gmv_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Report A: gross merchandise value, mean and median order value, and the marketplace's size."""
+    """Report A: gross merchandise value, typical order values, and the marketplace's size."""
     market = Marketplace.of(spark, source)
     return side_by_side(
         summaries.payment_totals(spark, market).drop("transacoes"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 ORDERS = "market_orders"
@@ -56,10 +56,14 @@ class TableSchema:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
-    def require(self, columns: Iterable[str], path: str) -> None:
+    @property
+    def required(self) -> list[str]:
+        """The columns that the batch job needs."""
+        return [name for name in self.types if name not in self.optional]
+
+    def require(self, columns: Collection[str], path: str) -> None:
         """Raise ``InputError`` naming every required column that ``columns`` lacks."""
-        known = {*columns, *self.optional}
-        missing = [name for name in self.types if name not in known]
+        missing = [name for name in self.required if name not in columns]
         if missing:
             raise InputError(f"{path} lacks the required columns {', '.join(missing)}")
 
@@ -133,8 +137,7 @@ SCHEMAS = {
             "line_no": "bigint",
             "product_category_name": "string",
             "product_category_name_english": "string",
-        },
-        optional=("line_no",),
+        }
     ),
     UPDATES: TableSchema(
         {

@@ -140,6 +140,7 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     Each file starts with a byte-order mark and a header, and numbers have no exponent.
     ``single_file`` keeps the rows' order and goes through one task, so it is meant for reports.
     """
+    files.require_replaceable(df.sparkSession, path)
     printed = [_printed(name, kind) for name, kind in df.dtypes]
     headings = [_BYTE_ORDER_MARK + df.columns[0], *df.columns[1:]]
     if single_file:

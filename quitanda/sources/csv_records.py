@@ -29,7 +29,7 @@ def has_oversized_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each line's ``file``, ``block``, ``position`` and ``text``, and whether it ``flips`` the quoting."""
+    """Each line's ``file``, ``block``, ``position`` and ``text``, and if it ``flips`` quoting."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),

@@ -6,13 +6,16 @@ headers and manifests, never for table data.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,54 +38,59 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark output, which a write may replace."""
+    foreign = [name for name in children(spark, path) if not re.match(r"part-|\w+=", name)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {path}, which holds {foreign[0]}")
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """One non-empty file among those that Spark would read for a file, folder or wildcard."""
     system, location = _resolve(spark, pattern)
-    pending = [iter(system.globStatus(location) or ())]
-    while pending:
-        status = next(pending[-1], None)
-        if status is None:
-            pending.pop()
-        elif len(pending) > 1 and _is_hidden(status.getPath().getName()):
-            continue
-        elif status.isDirectory():
-            pending.append(iter(system.listStatus(status.getPath())))
-        elif status.getLen() > 0 and not _is_hidden(status.getPath().getName()):
-            return status.getPath().toString()
-    return None
+
+    def files_among(statuses) -> Iterator[str]:
+        for status in statuses:
+            if status.isDirectory():
+                inside = system.listStatus(status.getPath())
+                yield from files_among(s for s in inside if not _is_hidden(s.getPath().getName()))
+            elif status.getLen() > 0 and not _is_hidden(status.getPath().getName()):
+                yield status.getPath().toString()
+
+    return next(files_among(system.globStatus(location) or ()), None)
 
 
 def read_start(spark: SparkSession, path: str, size: int) -> bytes:
     """Up to ``size`` bytes from the start of a file, decompressed if its suffix asks for that."""
     system, location = _resolve(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    try:
-        stream = codec.createInputStream(stream) if codec else stream
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stored = codecs(system.getConf()).getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
         return bytes(stream.readNBytes(size))
-    finally:
-        stream.close()
+
+
+def parquet_fields(spark: SparkSession, path: str) -> list[str]:
+    """The fields in a Parquet file's footer, as Parquet prints them: ``optional int32 name;``."""
+    system, location = _resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    with closing(reader.open(source.fromPath(location, system.getConf()))) as file:
+        lines = file.getFileMetaData().getSchema().toString().splitlines()
+    return [line.strip() for line in lines[1:-1]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It never replaces another."""
     system, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"Another writer has published {path}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.schemas import SCHEMAS, InputError
@@ -14,6 +13,15 @@ from quitanda.sources import files
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# How Parquet declares a nullable column of each Spark type that the raw tables use.
+_PARQUET_FIELDS = {
+    "string": "optional binary {} (STRING);",
+    "int": "optional int32 {};",
+    "bigint": "optional int64 {};",
+    "double": "optional double {};",
+    "timestamp_ntz": "optional int64 {} (TIMESTAMP(MICROS,false));",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of that name."""
@@ -52,16 +60,21 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def _open(self, name: str) -> DataFrame:
         schema, path = SCHEMAS[name], table_path(self._folder, name)
-        try:
-            table = self._spark.read.parquet(path)
-        except AnalysisException as error:
-            raise InputError(f"Cannot read the table {name} from {path}") from error
+        sample = files.first_data_file(self._spark, path)
+        if sample is None:
+            raise InputError(f"There is no table at {path}")
+        declared = [_PARQUET_FIELDS[kind].format(column) for column, kind in schema.types.items()]
+        if files.parquet_fields(self._spark, sample) == declared:
+            return self._spark.read.schema(schema.ddl).parquet(path)
+        # A table with other columns or types is worth the Spark job that infers them.
+        table = self._spark.read.parquet(path)
         schema.require(table.columns, path)
         return table
 
 
 def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table, replacing an earlier run's, and return it as stored."""
+    files.require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -73,7 +86,9 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     Like a checkpoint, this cuts the lineage and survives the loss of executors. Unlike one, it lets
     later steps skip columns and tells their joins the table's true size.
     """
-    return store(df, work_folder(df.sparkSession, purpose))
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def store_tables(

@@ -11,6 +11,7 @@ from quitanda.functions import business, or_false
 from quitanda.functions.times import day_of, elapsed_days, parse_time
 from quitanda.incremental.orders import CHANGE_ORDER
 from quitanda.marketplace import Marketplace, Source
+from quitanda.operators.joins import lookup
 from quitanda.schemas import ESTIMATED_AT, ORDERS, PURCHASED_AT, UPDATES
 from quitanda.session import work_folder
 from quitanda.sources.versioned import VersionedTable
@@ -28,10 +29,11 @@ def start_daily_orders(
     A late order is added to the day on which it was bought, however long ago that is.
     """
     day = day_of(parse_time(PURCHASED_AT, market.rules.time_format))
+    states = market.customers.select("customer_id", "customer_state").dropna()
 
     def by_day(batch: DataFrame) -> DataFrame:
         return (
-            market.with_customer(batch, "customer_state")
+            lookup(batch, states, "customer_id")
             .groupBy(day.alias("purchase_date"), F.col("customer_state").alias("estado"))
             .agg(F.count("*").alias("pedidos"))
             .where(F.col("purchase_date").isNotNull())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quitanda.config import Rules
 from quitanda.functions.numbers import to_cents, total
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked

@@ -62,7 +62,7 @@ def stream_ingest_reviews(
 def start_complaint_reasons(
     reviews: DataFrame, folder: str, rules: Rules = Rules(), interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the complaints per reason stored in ``folder``, for the week starting at each midnight."""
+    """Keep the complaints per reason stored in ``folder``, for the week from each midnight."""
     answered = parse_time("review_answer_timestamp", rules.time_format)
     weeks = (
         complaints(reviews, rules)
@@ -113,7 +113,7 @@ def start_score_by_lateness(
 def stream_score_by_lateness(
     spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
-    """The mean score of late and on-time deliveries, over all orders and reviews that have arrived."""
+    """The mean score of late and on-time deliveries, over everything that has arrived."""
     market = Marketplace.of(spark, source)
     folder = folder or work_folder(spark, "score-by-lateness")
     orders, reviews = market.stream(ORDERS), market.stream(REVIEWS)

@@ -46,12 +46,12 @@ MESSAGES = (
     "ótimo, valeu cada centavo",
     "bla " * 4000 + "defeito",
 )
-STATUSES = ("delivered",) * 9 + ("Delivered", "delivered ", "shipped", "canceled", "unavailable", None)
+OTHER_STATUSES = ("Delivered", "delivered ", "shipped", "canceled", "unavailable", None)
 STATES = ("SP", "SP", "SP", "RJ", "MG", "sp", "SP ", "NA", "", None)
 CATEGORIES = (*(f"categoria_{n}" for n in range(14)), "Categoria_1", "sem_traducao", "", None)
 PAYMENT_TYPES = ("credit_card",) * 4 + ("boleto", "voucher", "Credit_Card", 'a, "b"', "null", None)
 
-# Moments on a bound: the ends of the period, and midnights that São Paulo's clocks skipped or repeated.
+# The ends of the period, and times that São Paulo's clocks skipped or repeated.
 _EDGES = (
     datetime(2016, 12, 31, 23, 59, 59),
     datetime(2017, 1, 1),
@@ -65,7 +65,7 @@ _DAY = 86_400
 
 class _Dice(random.Random):
     def key(self, prefix: str, count: int) -> str | None:
-        """A third of the references go to key 0. Some are null or match nothing."""
+        """A third of the rows name key 0. Some keys are null or match nothing."""
         if self.random() < 1 / 3:
             return f"{prefix}0"
         return self.sometimes_null(f"{prefix}{self.randrange(count + count // 10)}")
@@ -93,7 +93,8 @@ class _Dice(random.Random):
         estimate = bought.replace(hour=0, minute=0, second=0) + timedelta(self.randrange(-1, 30))
         delay = self.choice((-1, 0, _DAY - 1, _DAY, *self.sample(range(-20 * _DAY, 8 * _DAY), 4)))
         times = (bought, approved, handed_over, estimate + timedelta(seconds=delay), estimate)
-        return (order_id, self.key("c", 200), self.choice(STATUSES), *map(self.text, times))
+        status = self.choice(("delivered",) * 9 + OTHER_STATUSES)
+        return (order_id, self.key("c", 200), status, *map(self.text, times))
 
     def with_repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 10)

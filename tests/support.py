@@ -88,6 +88,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def plan_text(df: DataFrame) -> str:
+    """The physical plan of a result."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> list:
     return [(v is None, float(f"{v:.9g}") if isinstance(v, float) else v) for v in row]
 

@@ -19,7 +19,8 @@ def awkward_baskets() -> dict[str, set[str]]:
     """Overlapping large baskets, equal ones, a hot item, and baskets named like items."""
     dice = random.Random(3)
     items = [str(number) for number in range(150)]
-    sets = [items[:60], items[40:90], items[40:90], items[55:75] + items[140:], ["", "alone"], ["x"]]
+    sets = [items[:60], items[40:90], items[40:90], items[55:75] + items[140:]]
+    sets += [["", "alone"], ["x"]]
     sets += [dice.sample(items, dice.randrange(1, 9)) + ["hot"] * (n % 2) for n in range(110)]
     return {str(number): set(chosen) for number, chosen in enumerate(sets)}
 
@@ -45,11 +46,14 @@ def plain_pagerank(together: Counter, iterations: int) -> dict[str, float]:
     return scores
 
 
-@pytest.mark.parametrize("largest_ordinary, changes", [(1, {}), (6, AS_IF_HUGE), (20, {}), (99, {})])
+@pytest.mark.parametrize(
+    "largest_ordinary, changes", [(1, {}), (6, AS_IF_HUGE), (20, {}), (99, {})]
+)
 def test_results_do_not_depend_on_which_baskets_are_bulk(spark, largest_ordinary, changes):
     sets = awkward_baskets()
     rows = [(name, item) for name, items in sets.items() for item in items]
-    table = spark.createDataFrame([*rows, *rows[:50], (None, "1"), ("1", None)], "b string, i string")
+    rows += [*rows[:50], (None, "1"), ("1", None)]
+    table = spark.createDataFrame(rows, "b string, i string")
     together = Counter(pair for items in sets.values() for pair in combinations(sorted(items), 2))
     repeated = {pair: count for pair, count in together.items() if count >= 2}
     neighbours = Counter(item for pair in together for item in pair)
@@ -67,7 +71,8 @@ def test_results_do_not_depend_on_which_baskets_are_bulk(spark, largest_ordinary
 def test_huge_overlapping_baskets_are_not_expanded(spark):
     # As pairs, these three baskets would be fifteen billion rows.
     spans = {"a": (0, 100_000), "b": (50_000, 150_000), "c": (140_000, 240_000)}
-    rows = spark.createDataFrame([(name, *span) for name, span in spans.items()], "b string, x int, y int")
+    bounds = [(name, *span) for name, span in spans.items()]
+    rows = spark.createDataFrame(bounds, "b string, x int, y int")
     rows = rows.select("b", F.explode(F.sequence("x", F.col("y") - 1)).alias("i"))
     baskets = Baskets(rows.withColumn("i", F.col("i").cast("string")), "b", "i")
     assert baskets.links().count() == (50_000 - 1) + (10_000 - 1)
@@ -85,6 +90,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     edges += [(dice.randrange(3000, 3600), dice.randrange(3000, 3600)) for _ in range(300)]
     edges += [(5000, 5000), (5001, 5002), (5002, 5001)]
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
+    components = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    for node, component in components.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(edges)

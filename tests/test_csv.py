@@ -13,7 +13,7 @@ from quitanda import InputError
 from quitanda.schemas import TableSchema
 from quitanda.session import settings
 from quitanda.sources.csv import MISSING_TOKENS, read_csv, write_csv
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_text, rows_of
 
 SCHEMA = TableSchema({"id": "int", "title": "string", "text": "string"})
 PIECES = (*'ab,,""\\\t #;\'', "ã", "ã", "😡", "\u00a0", "\ufeff", "\x00", "\u2028", "NA")
@@ -36,7 +36,8 @@ def as_read(rows: list[tuple], missing=MISSING_TOKENS) -> list[tuple]:
 def write_with_python(path: Path, rows, line_end="\n", encoding="utf-8") -> str:
     """Write the rows with their columns reversed."""
     with path.open("w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows(r[::-1] for r in [[*SCHEMA.types], *rows])
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows(row[::-1] for row in [list(SCHEMA.types), *rows])
     return str(path)
 
 
@@ -65,7 +66,7 @@ def test_large_file_with_line_breaks_is_shared_between_tasks(
     write_with_python(tmp_path / "small.csv", rows[:5], line_end, encoding)
     with settings(spark, in_blocks(block)):
         table = read_csv(spark, str(tmp_path), SCHEMA)
-        assert "FileScan text" in table._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan text" in plan_text(table)
         assert_same_rows(rows_of(table), as_read(rows))
 
 
@@ -78,7 +79,7 @@ def test_large_file_without_line_breaks_is_split_without_a_shuffle(
     with settings(spark, in_blocks(10_000)):
         table = read_csv(spark, path, SCHEMA)
         assert table.rdd.getNumPartitions() > 4
-        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan_text(table)
         assert_same_rows(rows_of(table), as_read(rows))
 
 
@@ -92,7 +93,8 @@ def test_stray_quote_stops_a_split_read_but_not_a_whole_one(spark, tmp_path):
 
 
 def test_only_whole_tokens_are_missing_values(spark, tmp_path):
-    rows = [(n, token, f" {token}") for n, token in enumerate(MISSING_TOKENS)] + [(None, "na", "007")]
+    rows = [(n, token, f" {token}") for n, token in enumerate(MISSING_TOKENS)]
+    rows.append((None, "na", "007"))
     found = rows_of(read_csv(spark, write_with_python(tmp_path / "t.csv", rows), SCHEMA))
     assert found == [(n, None, text) for n, _, text in rows[:-1]] + [(None, "na", "007")]
 
@@ -154,3 +156,11 @@ def test_table_without_rows_still_gets_its_header(spark, tmp_path):
     write_csv(spark.createDataFrame([], SCHEMA.ddl), str(tmp_path / "t"), single_file=True)
     (file,) = (tmp_path / "t").glob("*.csv")
     assert file.read_bytes() == b"\xef\xbb\xbfid,title,text\n"
+
+
+def test_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "budget.xlsx").write_text("kept")
+    for path in (tmp_path, tmp_path / "budget.xlsx"):
+        with pytest.raises(FileExistsError, match="budget.xlsx"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "budget.xlsx").read_text() == "kept"

@@ -17,7 +17,8 @@ from tests.support import rows_of, sample_folder, sql_rows
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def folder(request, odd_folder, empty_folder) -> str:
-    return {"sample": sample_folder("sf0.1"), "odd": odd_folder, "empty": empty_folder}[request.param]
+    folders = {"sample": sample_folder("sf0.1"), "odd": odd_folder, "empty": empty_folder}
+    return folders[request.param]
 
 
 def column(folder: str, name: str, table: str) -> list:
@@ -42,7 +43,8 @@ def test_headline_figures(spark, folder):
     ((exact_total, _, _, *exact_counts),) = sql_rows(folder, statement("gmv_summary"))
     assert total == exact_total
     assert counts == near_count(exact_counts)
-    assert_near_quantile(median, column(folder, "payment_value", f"({statement('order_values')})"), 0.5)
+    totals = column(folder, "payment_value", f"({statement('order_values')})")
+    assert_near_quantile(median, totals, 0.5)
 
 
 def test_fill_medians(spark, folder):

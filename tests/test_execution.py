@@ -10,7 +10,7 @@ import pytest
 from quitanda.plans import reports
 from quitanda.registry import find_queries
 from quitanda.session import run_together, settings, shared_folder, work_folder
-from tests.support import sample_folder
+from tests.support import plan_text, sample_folder
 
 
 def plan_of(spark, name: str) -> str:
@@ -20,7 +20,7 @@ def plan_of(spark, name: str) -> str:
     }
     with settings(spark, at_scale):
         result = find_queries()[name](spark, sample_folder("sf0.001"))
-        return result._jdf.queryExecution().executedPlan().toString()
+        return plan_text(result)
 
 
 @pytest.mark.parametrize(

@@ -7,8 +7,6 @@ import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from quitanda.config import COMPLAINT_RULES, ComplaintRule
 from quitanda.functions import numbers, text, times
 from tests.odd_rows import UNREADABLE_TIMES
@@ -31,7 +29,8 @@ def strictly_parsed(value: str) -> datetime | None:
 
 def test_only_the_exact_time_format_is_read(spark):
     dice = random.Random(0)
-    values = [*UNREADABLE_TIMES, "0001-01-01 00:00:00", "9999-12-31 23:59:59", "2017-10-15 00:30:00"]
+    values = ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2017-10-15 00:30:00"]
+    values += UNREADABLE_TIMES
     for _ in range(100_000):
         letters = list(dice.choice(("2016-02-29 23:59:59", "2011-11-01 01:01:01")))
         for _ in range(dice.randrange(1, 4)):
@@ -104,6 +103,7 @@ def test_strongest_rule_wins_wherever_its_keyword_stands(spark):
 
 def test_words_are_runs_of_letters_and_marks(spark):
     rows = [("PÉSSIMO!!na\u0303o não abc1defg_hijk😡",)]
-    assert evaluate(spark, rows, "t string", text.words("t", 4), text.without_accents(F.col("t"))) == [
+    columns = text.words("t", min_length=4), text.without_accents("t")
+    assert evaluate(spark, rows, "t string", *columns) == [
         (["péssimo", "na\u0303o", "defg", "hijk"], "pessimo!!nao nao abc1defg_hijk😡")
     ]

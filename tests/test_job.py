@@ -196,7 +196,7 @@ def test_unknown_table_name_is_refused(spark, exports):
 def test_ingestion_says_what_arrived(market):
     sizes = {name: size for name, *size in rows_of(table_sizes(market.raw))}
     assert sizes["order_reviews"] == [10, 4]
-    profile = {(table, column): rest for table, column, *rest in rows_of(column_profile(market.raw))}
+    profile = {(table, name): rest for table, name, *rest in rows_of(column_profile(market.raw))}
     assert profile["order_reviews", "review_comment_message"] == [10, 4, 3, 7]
     assert profile["market_sellers", "seller_id"] == [3, 1, 0, 2]
     assert len(profile) == sum(columns for _, columns in sizes.values())
@@ -273,7 +273,8 @@ def test_command_line_runs_the_job_with_other_files_and_rules(spark, exports, tm
     assert main(["run", str(exports), str(tmp_path / "out"), *options]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(REPORT_FILES)
 
-    rows = {name[0]: text.splitlines()[1:] for name, text in written_reports(tmp_path / "out").items()}
+    texts = written_reports(tmp_path / "out")
+    rows = {name[0]: text.splitlines()[1:] for name, text in texts.items()}
     assert rows["A"] == ["500.0,83.33,65.0,7,6,1"]
     assert rows["B"] == ["2016-12,1,30.0,30.0"]
     assert rows["E"] == ["20.0,4.0,1,14.29"]

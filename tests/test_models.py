@@ -10,14 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quitanda import Marketplace
+from quitanda import Marketplace, Rules
 from quitanda.models import recommendations
 from quitanda.models.delivery import predict_late_delivery, predict_lead_time
+from quitanda.models.dissatisfaction import predict_bad_review
 from quitanda.models.forecast import forecast_daily_orders
 from quitanda.models.freight import freight_cost_model
-from quitanda.models.language import complaint_topics, predict_bad_review
 from quitanda.models.recommendations import recommend_products
 from quitanda.models.segments import customer_segments
+from quitanda.models.topics import complaint_topics
 from quitanda.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -75,17 +76,18 @@ def test_lead_time_beats_the_median_of_the_past(spark):
         (predict_lead_time, "lead_time_dias", 40),
     ],
 )
-def test_odd_orders_are_all_scored_without_their_outcomes(spark, odd_folder, model, outcome, highest):
+def test_odd_orders_are_scored_without_their_outcomes(spark, odd_folder, model, outcome, highest):
     found = model(spark, odd_folder)
     prediction = found.columns[-1]
-    assert_matches_sql(found.drop(prediction), odd_folder, f"SELECT order_id, {outcome} FROM {SCORED}")
+    outcomes = f"SELECT order_id, {outcome} FROM {SCORED}"
+    assert_matches_sql(found.drop(prediction), odd_folder, outcomes)
     predicted = dict(rows_of(found.select("order_id", prediction)))
     assert all(0 <= value <= highest for value in predicted.values())
 
     def years_later(orders):
         is_scored = F.col(PURCHASED_AT) >= "2018-05"
-        later = {step: F.regexp_replace(step, "^2018", "2022") for step in ORDER_STEPS[1:]}
-        return orders.withColumns({s: F.when(is_scored, later[s]).otherwise(F.col(s)) for s in later})
+        year = F.when(is_scored, "2022").otherwise("2018")
+        return orders.withColumns({s: F.regexp_replace(s, "^2018", year) for s in ORDER_STEPS[1:]})
 
     with settings(spark, AS_IF_HUGE):
         again = model(spark, with_table(spark, odd_folder, ORDERS, years_later))
@@ -116,14 +118,20 @@ def test_review_risk_reads_the_whole_message_and_only_earlier_words(spark, tmp_p
     assert good < 0.1 < empty < 0.9 < long_and_bad
 
 
-@pytest.mark.parametrize("earlier, risk", [([], 0), ([(1, "ruim")] * 2, 1), ([(1, ""), (5, "")], 0.5)])
+@pytest.mark.parametrize(
+    "earlier, risk", [([], 0), ([(1, "ruim")] * 2, 1), ([(1, ""), (5, "")], 0.5)]
+)
 def test_review_risk_is_the_usual_one_if_nothing_can_be_learned(spark, tmp_path, earlier, risk):
     folder = review_folder(tmp_path, [(4, "ruim", "2018-06"), *((*r, "2018-01") for r in earlier)])
     assert rows_of(predict_bad_review(spark, folder)) == [("0", None, False, risk)]
 
 
 def test_topics_recover_planted_themes(spark, tmp_path):
-    themes = ["correio rastreio extravio carteiro", "tela trincada vidro risco", "boleto juros taxa multa"]
+    themes = [
+        "correio rastreio extravio carteiro",
+        "tela trincada vidro risco",
+        "boleto juros taxa multa",
+    ]
     dice = np.random.default_rng(0)
     texts = [" de ".join(dice.choice(themes[n % 3].split(), 3, replace=False)) for n in range(150)]
     reviews = [(1, text, "2018-01") for text in (*texts, "", "que 😡", "Sem comentário")]
@@ -134,6 +142,14 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert [rows[n].topic for n in sorted(rows)[150:]] == [None, None]
 
 
+def test_topics_agree_with_keyword_reasons_that_they_never_saw(spark):
+    reasons = {row[2]: row[3] for row in sql_rows(SAMPLE, statement("classify_complaints"))}
+    found = complaint_topics(spark, SAMPLE).toPandas()
+    table = pd.crosstab(found.topic, found.review_comment_message.map(reasons))
+    explained = table.drop(columns=Rules().unexplained_reason)
+    assert explained.max(axis=1).sum() > 1.5 * explained.sum().max()
+
+
 def test_every_odd_complaint_gets_a_topic_row(spark, odd_folder):
     found = complaint_topics(spark, odd_folder).select("review_id", "order_id")
     complaints = f"SELECT review_id, order_id FROM ({statement('classify_complaints')})"
@@ -178,7 +194,8 @@ def test_forecast_beats_repeating_the_last_week(spark):
     found = forecast_daily_orders(spark, SAMPLE).toPandas()
     counts = {(s, day): n for day, s, n in sql_rows(SAMPLE, statement("stream_daily_orders"))}
     keys = list(zip(found.estado, found.purchase_date))
-    assert len(set(keys)) == len(keys) == 31 * len({s for s, day in counts if day < date(2018, 8, 1)})
+    states = {state for state, day in counts if day < date(2018, 8, 1)}
+    assert len(set(keys)) == len(keys) == 31 * len(states)
     assert list(found.actual_orders) == [counts.get(key, 0) for key in keys]
     last_week = [counts.get((s, date(2018, 7, 25 + (day.day - 1) % 7)), 0) for s, day in keys]
     error = ((found.actual_orders - found.forecast_orders) ** 2).sum()
@@ -203,7 +220,11 @@ def test_forecast_from_a_single_day_is_finite(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "height, expected",
-    [(lambda n: n * n, [3.0, 2.0, 0.5, 0.1]), (lambda n: 3 * n, [None] * 4), (lambda n: None, [None] * 4)],
+    [
+        (lambda n: n * n, [3.0, 2.0, 0.5, 0.1]),
+        (lambda n: 3 * n, [None] * 4),
+        (lambda n: None, [None] * 4),
+    ],
     ids=["independent", "volume follows weight", "no heights"],
 )
 def test_freight_model_finds_a_planted_tariff_if_it_is_unique(spark, tmp_path, height, expected):
@@ -226,7 +247,7 @@ def test_offers_find_hidden_purchases_better_than_best_sellers(spark):
         for part in (~is_hidden, is_hidden)
     )
     market = with_table(spark, SAMPLE, ITEMS, lambda items: items.where(~is_hidden))
-    offers = {(buyer, product) for buyer, _, product, _ in rows_of(recommend_products(spark, market))}
+    offers = set(rows_of(recommend_products(spark, market).drop("place", "score")))
 
     best_sellers = [product for product, _ in Counter(p for _, p in known).most_common(100)]
     plain = set()

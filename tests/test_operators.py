@@ -14,7 +14,7 @@ from quitanda.operators.ordering import Neighbour, SortedGroups, Sum, row_number
 from quitanda.operators.quantiles import column_medians, median, quantiles
 from quitanda.session import settings
 from quitanda.sources.parquet import materialized
-from tests.support import AS_IF_HUGE, assert_same_rows, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_text, rows_of
 
 
 @pytest.fixture
@@ -54,14 +54,14 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     dimension = materialized(spark.range(2000).toDF("key"), "dimension")
     for threshold, fits in (("1MB", True), ("1KB", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            plan = lookup(skewed_facts(spark), dimension, "key")._jdf.queryExecution().executedPlan()
+            joined = lookup(skewed_facts(spark), dimension, "key")
             assert is_small(dimension) == fits
-            assert ("BroadcastHashJoin" in plan.toString()) == fits
+            assert ("BroadcastHashJoin" in plan_text(joined)) == fits
 
 
 def test_tiled_join_spreads_the_output_of_one_key(spark, as_if_huge):
     left = spark.range(40).select((F.col("id") % 2).alias("key"), F.lit(9000).alias("n"), "id")
-    right = spark.range(9000).select(F.floor(F.col("id") / 9000).alias("key"), F.col("id").alias("r"))
+    right = spark.range(9000).select(F.floor(F.col("id") / 9000), "id").toDF("key", "right_id")
     tiled = tiled_join(left, right.withColumn("n", F.lit(9000)), "key", "n")
     assert tiled.exceptAll(left.join(right, "key")).isEmpty()
     assert tiled.count() == 20 * 9000
@@ -98,7 +98,7 @@ def test_median_of_nothing_is_null(spark):
 def test_median_reads_its_input_once(spark):
     result = median(materialized(spark.range(1001), "numbers"), "id")
     assert rows_of(result) == [(1001, 500.0)]
-    final_plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    final_plan = plan_text(result).partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
 
 

@@ -9,7 +9,7 @@ import pytest
 from quitanda.plans.reports import REPORTS
 from quitanda.registry import find_queries
 from quitanda.statements import statement
-from tests.support import AS_IF_HUGE, assert_matches_sql, sample_folder
+from tests.support import AS_IF_HUGE, assert_matches_sql, plan_text, sample_folder
 
 QUERIES = find_queries()
 
@@ -34,7 +34,7 @@ def compare(spark, name: str, folder: str, changes: dict[str, str]) -> None:
         session.conf.set(setting, value)
     result = QUERIES[name](session, folder)
     assert_matches_sql(result, folder, statement(name), ordered=name in SORTED)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(result)
     assert not [step for step in UNWANTED_STEPS if step in plan]
 
 
