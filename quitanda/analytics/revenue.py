@@ -18,11 +18,6 @@ from quitanda.session import work_folder
 from quitanda.sources.parquet import store
 
 
-def _with_state_if_known(market: Marketplace, orders: DataFrame) -> DataFrame:
-    states = market.customers.select("customer_id", "customer_state")
-    return lookup(orders, states, "customer_id", "left")
-
-
 def _totals_per_order(*tables: DataFrame) -> DataFrame:
     """Sum the columns of several tables per order id in one shuffle; 0 where a table has no row."""
     rows = stacked(tables).where(F.col("order_id").isNotNull())
@@ -59,7 +54,7 @@ def order_facts(spark: SparkSession, source: Source, folder: str | None = None)
         F.col("review_score").alias("score_sum"),
     )
     totals = _totals_per_order(_item_amounts(market), _payment_amounts(market), scores)
-    orders = _with_state_if_known(market, market.orders).join(totals, "order_id", "left")
+    orders = market.with_state(market.orders).join(totals, "order_id", "left")
     facts = orders.na.fill(0, totals.columns).select(
         "order_id",
         "ano_mes",
@@ -93,7 +88,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_type"))
     cells = (
         per_type.withColumn("is_first_type", place == 1)
-        .join(_with_state_if_known(market, market.orders), "order_id")
+        .join(market.with_state(market.orders), "order_id")
         .groupBy("ano_mes", F.col("customer_state").alias("estado"), "payment_type")
         .agg(
             F.sum("payment_rows").alias("payment_rows"),

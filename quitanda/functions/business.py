@@ -24,6 +24,11 @@ def is_abandoned(rules: Rules) -> Column:
     return or_false(F.col("order_status").isin(*rules.abandoned_statuses))
 
 
+def is_open(rules: Rules) -> Column:
+    """The order is neither delivered nor abandoned. True for a missing status."""
+    return ~or_false(is_delivered(rules)) & ~is_abandoned(rules)
+
+
 def lacks_approval(rules: Rules) -> Column:
     """A delivered order must have been approved, so its missing approval time is an error."""
     return F.col(APPROVED_AT).isNull() & is_delivered(rules)

@@ -136,6 +136,11 @@ class Marketplace:
             known = known.where(F.col(name).isNotNull())
         return lookup(orders, known, "customer_id", keys_from=self.raw[schemas.ORDERS])
 
+    def with_state(self, orders: DataFrame) -> DataFrame:
+        """All the given orders, with ``customer_state`` where it is known."""
+        states = self.customers.select("customer_id", "customer_state")
+        return lookup(orders, states, "customer_id", "left", keys_from=self.raw[schemas.ORDERS])
+
     def with_category(self, items: DataFrame) -> DataFrame:
         """The given items of known products, with ``category_en``."""
         categories = self.categories.select("product_id", "category_en")

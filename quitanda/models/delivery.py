@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.functions import or_false
+from quitanda.functions.business import is_open
 from quitanda.functions.numbers import total
 from quitanda.functions.times import day_of, elapsed_hours
 from quitanda.marketplace import Marketplace, Source
 from quitanda.models import DEFAULT_SPLIT
+from quitanda.operators.aggregates import stacked
 from quitanda.operators.joins import lookup
 from quitanda.schemas import ESTIMATED_AT, PRODUCTS, PURCHASED_AT
 from quitanda.sources.parquet import materialized
@@ -64,12 +66,9 @@ def _with_effect(rows: DataFrame, stored: DataFrame, key: str, excess: Column) -
     return rows.withColumn(f"{key}_effect", effect).drop("_sum", "_rows")
 
 
-def _finished_orders(market: Marketplace, split: date) -> DataFrame:
-    """Deliveries with a lead time, their outcomes, and what the order alone says about them."""
-    states = market.customers.select("customer_id", "customer_state")
-    timed = market.deliveries.where(F.col("lead_time_dias").isNotNull())
-    is_training = day_of(PURCHASED_AT) < split
-    orders = lookup(timed, states, "customer_id", "left").select(
+def _order_features(market: Marketplace, orders: DataFrame, is_training: Column) -> DataFrame:
+    """The orders' outcomes, and what their own record and their customer say about them."""
+    orders = market.with_state(orders).select(
         "order_id",
         "lead_time_dias",
         "entregue_atrasado",
@@ -80,7 +79,7 @@ def _finished_orders(market: Marketplace, split: date) -> DataFrame:
         _log_size(elapsed_hours(PURCHASED_AT, ESTIMATED_AT) / 24).alias("promise"),
         F.isnull(ESTIMATED_AT).cast("double").alias("no_promise"),
     )
-    stored = materialized(orders, "finished-orders")
+    stored = materialized(orders, "order-features")
     usual = stored.agg(F.avg("log_lead")).first()[0] or 0.0
     orders = stored = stored.withColumn("excess", F.col("log_lead") - usual)
     for key in ("destination", "season"):
@@ -121,17 +120,25 @@ def _shipment_features(market: Marketplace, orders: DataFrame) -> DataFrame:
     )
 
 
-def delivery_examples(market: Marketplace, split: date) -> DataFrame:
-    """Each delivery with a lead time: its outcomes, ``is_training`` and the ``features`` vector.
+def delivery_examples(market: Marketplace, orders: DataFrame, is_training: Column) -> DataFrame:
+    """Each of the orders with its outcomes, ``is_training`` and the ``features`` vector.
 
     The features use what is known at purchase, and outcomes of training orders only.
     """
-    orders = _finished_orders(market, split)
+    orders = _order_features(market, orders, is_training)
     examples = orders.join(_shipment_features(market, orders), "order_id", "left")
     examples = materialized(examples.na.fill(0.0, list(FEATURES)), "delivery-examples")
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
 
 
+def _timed_deliveries(market: Marketplace) -> DataFrame:
+    return market.deliveries.where(F.col("lead_time_dias").isNotNull())
+
+
+def _past_examples(market: Marketplace, split: date) -> DataFrame:
+    return delivery_examples(market, _timed_deliveries(market), day_of(PURCHASED_AT) < split)
+
+
 def _fit_and_score(examples: DataFrame, label: Column, family: str) -> DataFrame:
     """The orders outside training, with the ``prediction`` of a model fitted on the others."""
     training = examples.where("is_training").select("features", label.alias("label"))
@@ -148,7 +155,7 @@ def predict_late_delivery(
     spark: SparkSession, source: Source, split: date = DEFAULT_SPLIT
 ) -> DataFrame:
     """The risk of arriving late, beside the outcome, for each delivery bought from ``split`` on."""
-    examples = delivery_examples(Marketplace.of(spark, source), split)
+    examples = _past_examples(Marketplace.of(spark, source), split)
     return _fit_and_score(examples, F.col("entregue_atrasado").cast("double"), "binomial").select(
         "order_id",
         F.col("entregue_atrasado").alias("is_late"),
@@ -160,7 +167,17 @@ def predict_lead_time(
     spark: SparkSession, source: Source, split: date = DEFAULT_SPLIT
 ) -> DataFrame:
     """The typical lead time to expect, beside the real one, for each delivery from ``split`` on."""
-    examples = delivery_examples(Marketplace.of(spark, source), split)
+    examples = _past_examples(Marketplace.of(spark, source), split)
     return _fit_and_score(examples, F.col("log_lead"), "gaussian").select(
         "order_id", "lead_time_dias", F.expm1("prediction").alias("predicted_days")
     )
+
+
+def open_order_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """The risk of arriving late of every order still under way, learned from all deliveries."""
+    market = Marketplace.of(spark, source)
+    under_way = market.orders.where(is_open(market.rules) & F.isnotnull(PURCHASED_AT))
+    orders = stacked([_timed_deliveries(market), under_way])
+    examples = delivery_examples(market, orders, F.col("lead_time_dias").isNotNull())
+    scored = _fit_and_score(examples, F.col("entregue_atrasado").cast("double"), "binomial")
+    return scored.select("order_id", F.col("prediction").alias("late_probability"))

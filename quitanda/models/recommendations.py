@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quitanda.analytics.customers import PERSON
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
-from quitanda.operators.graphs import both_directions
+from quitanda.operators.graphs import both_directions, ordered_ends
 from quitanda.operators.joins import lookup
 from quitanda.operators.ordering import SortedGroups, Sum, row_number
 from quitanda.schemas import PURCHASED_AT
@@ -53,9 +53,8 @@ def _neighbours(histories: DataFrame) -> DataFrame:
     earlier = histories.where(F.col("step") < F.col("owned")).select(
         "buyer", F.col("product").alias("earlier"), F.explode(steps_on).alias("step")
     )
-    ends = F.least("earlier", "product").alias("a"), F.greatest("earlier", "product").alias("b")
-    pairs = earlier.join(histories, ["buyer", "step"]).groupBy(*ends).count()
-    return pairs.where(F.col("count") > 1)
+    pairs = earlier.join(histories, ["buyer", "step"]).groupBy(*ordered_ends("earlier", "product"))
+    return pairs.count().where(F.col("count") > 1)
 
 
 def _offer_lists(histories: DataFrame) -> DataFrame:

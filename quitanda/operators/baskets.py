@@ -1,12 +1,7 @@
-"""Which items share baskets, exactly, without pairing off the items of a huge basket.
+"""Which items share baskets, exactly, for baskets of any size.
 
-An ordinary basket has few items, so listing its pairs costs a bounded amount per row. A larger,
-*bulk* basket is never expanded. Two facts keep the results exact all the same:
-
-* Items that lie in exactly the same bulk baskets are *twins*. One of them stands for all, so a few
-  huge baskets shrink to a few representatives however much they overlap.
-* An item's largest bulk basket is its *anchor*. Two items that share two bulk baskets also share
-  one that is the anchor of neither, so no search for partners has to start in an anchor.
+An ordinary basket has few items, so listing its pairs costs a bounded amount per row. A larger one
+is never expanded: ``BulkBaskets`` accounts for it, and the two parts are added up.
 """
 
 from __future__ import annotations
@@ -17,21 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions import ColumnOrName
-from quitanda.functions.numbers import total
 from quitanda.operators.aggregates import stacked
+from quitanda.operators.bulk_baskets import BulkBaskets
 from quitanda.operators.graphs import both_directions
-from quitanda.operators.joins import HotKeys, lookup, tiled_join
+from quitanda.operators.joins import lookup
 from quitanda.sources.parquet import materialized
 
 LARGEST_ORDINARY_BASKET = 64
 
-# An item in more bulk baskets than this stands for itself, so no row holds a long list of them.
-_LONGEST_TWIN_KEY = 32
-
 
 class Baskets:
     """The sets of items per basket. Rows with a null are ignored and repeats change nothing.
 
+    ``members`` has each ``basket`` and ``item`` once, with the basket's ``size``.
     ``largest_ordinary`` only chooses how a basket is processed. No result depends on it.
     """
 
@@ -47,8 +40,8 @@ class Baskets:
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         self.members = materialized(lookup(members, sizes, "basket", keys_from=rows), "baskets")
         self._ordinary = self.members.where(F.col("size").between(2, largest_ordinary))
-        self._bulk = self.members.where(F.col("size") > largest_ordinary)
-        self._has_bulk = not self._bulk.isEmpty()
+        bulk = self.members.where(F.col("size") > largest_ordinary)
+        self._bulk = None if bulk.isEmpty() else BulkBaskets(bulk)
 
     def baskets_per_item(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
@@ -56,33 +49,26 @@ class Baskets:
 
     def repeated_pairs(self) -> DataFrame:
         """Every pair ``a`` < ``b`` that shares two or more baskets, and how many: ``together``."""
-        pairs = self._ordinary_pairs_with_totals().where(F.col("together") >= 2)
-        if not self._has_bulk:
+        pairs = self._repeated_in_ordinary()
+        if self._bulk is None:
             return pairs
-        return (
-            stacked([pairs, self._expand_twins(self._repeated_representatives)])
-            .groupBy("a", "b")
-            .agg(F.max("together").alias("together"))
-        )
+        # A pair found both ways has its full count in the first.
+        pairs = stacked([pairs, self._bulk.repeated_pairs()])
+        return pairs.groupBy("a", "b").agg(F.max("together").alias("together"))
 
     def links(self) -> DataFrame:
         """Edges (``a``, ``b``) that connect the same items as ``repeated_pairs``, but fewer."""
-        pairs = self._ordinary_pairs_with_totals().where(F.col("together") >= 2)
-        if not self._has_bulk:
-            return pairs.select("a", "b")
-        twins = self._twins.where((F.col("bulk_baskets") >= 2) & (F.col("item") != F.col("twin")))
-        stars = twins.select(F.col("twin").alias("a"), F.col("item").alias("b"))
-        edges = stacked([pairs, self._repeated_representatives, stars])
-        return edges.where(F.col("a") != F.col("b")).select("a", "b")
+        edges = self._repeated_in_ordinary().select("a", "b")
+        return edges if self._bulk is None else stacked([edges, self._bulk.links()])
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with the number of different ``neighbours``."""
         pairs, counts = self._ordinary_pairs, []
-        if self._has_bulk:
-            pairs = self._with_shared_bulk(pairs).where(F.col("bulk") == 0)
-            counts.append(self._bulk_neighbour_counts())
-        ends = _ends(pairs).withColumn("neighbours", F.lit(1))
-        return stacked([ends, *counts]).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+        if self._bulk is not None:
+            pairs = self._bulk.with_shared(pairs).where(F.col("bulk") == 0)
+            counts.append(self._bulk.neighbour_counts())
+        counts.append(both_directions(pairs).select("a", F.lit(1)).toDF("item", "neighbours"))
+        return stacked(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def transitions(self) -> list[DataFrame]:
         """Sparse factors of the walk that moves between items in proportion to shared baskets.
@@ -94,12 +80,12 @@ class Baskets:
         edges = both_directions(self._ordinary_pairs).withColumnRenamed("a", "item")
         edges = lookup(edges, strengths, "item")
         direct = _entries(edges, "item", "b", F.col("together") / F.col("strength"))
-        if not self._has_bulk:
+        if self._bulk is None:
             return [direct]
 
         # Between the factors, a prefix keeps the ids of items and baskets apart.
         item, basket = F.concat(F.lit("i"), "item"), F.concat(F.lit("b"), "basket")
-        bulk, share = lookup(self._bulk, strengths, "item"), 1 / F.col("strength")
+        bulk, share = lookup(self._bulk.members, strengths, "item"), 1 / F.col("strength")
         gather = [
             _entries(strengths, "item", item, F.lit(1.0)),
             _entries(bulk, "item", basket, share),
@@ -119,106 +105,13 @@ class Baskets:
         pairs = pairs.select("a", F.explode("items").alias("b")).where(F.col("a") < F.col("b"))
         return materialized(pairs.groupBy("a", "b").agg(F.count("*").alias("together")), "pairs")
 
-    def _ordinary_pairs_with_totals(self) -> DataFrame:
-        if not self._has_bulk:
-            return self._ordinary_pairs
-        pairs = self._with_shared_bulk(self._ordinary_pairs)
-        return pairs.select("a", "b", (F.col("together") + F.col("bulk")).alias("together"))
-
-    @cached_property
-    def _twins(self) -> DataFrame:
-        """Each ``item`` of a bulk basket with its representative ``twin``, how many ``twins`` that
-        stands for, its number of ``bulk_baskets``, its ``anchor`` and the ``anchor_size``."""
-        items = self._bulk.groupBy("item").agg(
-            F.count("*").alias("bulk_baskets"),
-            F.max(F.struct("size", "basket"))["basket"].alias("anchor"),
-            F.max("size").alias("anchor_size"),
-        )
-        few = items.where(F.col("bulk_baskets") <= _LONGEST_TWIN_KEY).select("item")
-        lists = (
-            lookup(self._bulk, few, "item")
-            .groupBy("item")
-            .agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
-        )
-        key = F.struct("baskets", F.when(F.isnull("baskets"), F.col("item")).alias("alone"))
-        keyed = items.join(lists, "item", "left").withColumn("key", F.to_json(key)).drop("baskets")
-        keyed = materialized(keyed, "twin-keys")
-        groups = keyed.groupBy("key").agg(F.min("item").alias("twin"), F.count("*").alias("twins"))
-        return materialized(lookup(keyed, groups, "key").drop("key"), "twins")
-
-    @cached_property
-    def _representatives(self) -> DataFrame:
-        """The bulk rows of the items that stand for their twins, with the columns of ``_twins``."""
-        chosen = self._twins.where(F.col("item") == F.col("twin"))
-        return materialized(lookup(self._bulk, chosen, "item"), "representatives")
-
-    def _outside_anchor(self, name: str, *columns: str) -> DataFrame:
-        rows = self._representatives.where(F.col("basket") != F.col("anchor"))
-        return rows.select("basket", "size", F.col("item").alias(name), *columns)
-
-    def _with_shared_bulk(self, pairs: DataFrame) -> DataFrame:
-        """Add to stored pairs the number of ``bulk`` baskets that hold both items.
-
-        The baskets of the item that has fewer are each checked for the other item.
-        """
-        known = pairs.select("a", "b")
-        for end in ("a", "b"):
-            counts = self._twins.select("item", "bulk_baskets").toDF(end, f"baskets_{end}")
-            known = lookup(known, counts, end, keys_from=pairs)
-        a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
-        probes = known.withColumns(
-            {
-                "rarer": F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")),
-                "item": F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")),
-            }
-        )
-        probes = probes.join(self._bulk.select(F.col("item").alias("rarer"), "basket"), "rarer")
-        hubs = HotKeys.find(_ends(pairs), "item")
-        hits = hubs.salted(probes).join(hubs.copied(self._bulk), ["basket", *hubs.join_columns])
-        shared = hits.select("a", "b", F.lit(1).alias("bulk"))
-        return (
-            stacked([pairs, shared])
-            .groupBy("a", "b")
-            .agg(total("together").alias("together"), total("bulk").alias("bulk"))
-        )
-
-    @cached_property
-    def _repeated_representatives(self) -> DataFrame:
-        """Representatives ``a`` <= ``b`` that are ``together`` in two or more bulk baskets."""
-        met = tiled_join(self._outside_anchor("a"), self._outside_anchor("b"), "basket", "size")
-        met = met.where(F.col("a") <= F.col("b")).select("a", "b", F.lit(0).alias("together"))
-        pairs = self._with_shared_bulk(materialized(met.distinct(), "candidates"))
-        return pairs.where(F.col("bulk") >= 2).select("a", "b", F.col("bulk").alias("together"))
-
-    def _expand_twins(self, pairs: DataFrame) -> DataFrame:
-        """From pairs of representatives to all the pairs of items that they stand for."""
-        sizes = self._twins.where(F.col("item") == F.col("twin")).select("twin", "twins")
-        for end in ("a", "b"):
-            members = self._twins.select("twin", "twins", F.col("item").alias(end))
-            sized = pairs.withColumnRenamed(end, "twin").join(sizes, "twin")
-            pairs = tiled_join(sized, members, "twin", "twins").drop("twin", "twins")
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return pairs.where(F.col("a") != F.col("b")).select(*ends, "together")
-
-    def _bulk_neighbour_counts(self) -> DataFrame:
-        """Per item: the others in its anchor, plus those it meets only in other bulk baskets."""
-        everyone = self._representatives.select("basket", "size", "item", "twins")
-        met = tiled_join(self._outside_anchor("twin", "anchor"), everyone, "basket", "size")
-        in_anchor = self._representatives.select(F.col("basket").alias("anchor"), "item")
-        beyond = (
-            met.select("twin", "anchor", "item", "twins")
-            .distinct()
-            .join(in_anchor, ["anchor", "item"], "left_anti")
-            .groupBy("twin")
-            .agg(F.sum("twins").alias("beyond"))
-        )
-        neighbours = F.col("anchor_size") - 1 + F.coalesce("beyond", F.lit(0))
-        items = lookup(self._twins, materialized(beyond, "neighbours"), "twin", "left")
-        return items.select("item", neighbours.alias("neighbours"))
-
-
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("item"))
+    def _repeated_in_ordinary(self) -> DataFrame:
+        """The repeated pairs that have an ordinary basket, counted over baskets of both kinds."""
+        pairs = self._ordinary_pairs
+        if self._bulk is not None:
+            together = (F.col("together") + F.col("bulk")).alias("together")
+            pairs = self._bulk.with_shared(pairs).select("a", "b", together)
+        return pairs.where(F.col("together") >= 2)
 
 
 def _entries(

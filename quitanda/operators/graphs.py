@@ -21,6 +21,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("a", "b")))
 
 
+def ordered_ends(first: str, second: str) -> tuple[Column, Column]:
+    """The two ends of an edge as ``a`` and ``b``, the smaller first."""
+    return F.least(first, second).alias("a"), F.greatest(first, second).alias("b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with its ``component``, named by one of its nodes.
 
@@ -60,8 +65,7 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = lookup(renamed, merged.toDF(end, f"new_{end}"), end, keys_from=edges)
     between = renamed.where(F.col("new_a") != F.col("new_b"))
-    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-    return between.select(*ends).distinct()
+    return between.select(*ordered_ends("new_a", "new_b")).distinct()
 
 
 class _SparseMatrix:

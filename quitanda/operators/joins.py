@@ -132,4 +132,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     tiles = F.least(F.ceil(F.col(size) / _TILE_ROWS), F.lit(_most_splits(left)))
     visits = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
-    return visits.join(dealt.hint("merge"), [key, "_tile"]).drop("_tile")
+    # Left to itself, Spark would size the tasks by their input, which says little about the output.
+    tile, tasks = [key, "_tile"], shuffle_partitions(left.sparkSession)
+    visits, dealt = visits.repartition(tasks, *tile), dealt.repartition(tasks, *tile)
+    return visits.join(dealt, tile).drop("_tile")

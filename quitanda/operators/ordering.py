@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quitanda.functions import ColumnOrName
-from quitanda.session import checkpointed, shuffle_partitions
+from quitanda.session import checkpointed
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -75,6 +75,7 @@ class SortedGroups:
     _rows: DataFrame
     _by: Sequence[str]
     _first_rows: DataFrame
+    _slices: int
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> SortedGroups:
@@ -85,8 +86,9 @@ class SortedGroups:
         """
         in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
         rows = checkpointed(in_order.withColumn("_position", F.monotonically_increasing_id()))
+        slices = max(rows.rdd.getNumPartitions(), 1)
         rows = rows.withColumn("_slice", F.shiftright("_position", _ROW_BITS).cast("int"))
-        return cls(rows, by, rows.where(F.col("_position") % 2**_ROW_BITS == 0))
+        return cls(rows, by, rows.where(F.col("_position") % 2**_ROW_BITS == 0), slices)
 
     def where(self, condition: Column) -> SortedGroups:
         """Keep some rows, in the same order, without sorting again."""
@@ -102,7 +104,7 @@ class SortedGroups:
             piece.alias("_piece"), F.struct(*from_others).alias("_carried")
         )
         # Hashing would give some tasks several slices and others none.
-        rows = self._rows.repartitionById(shuffle_partitions(self._rows.sparkSession), "_slice")
+        rows = self._rows.repartitionById(self._slices, "_slice")
         # The broadcast table has at most two rows per slice.
         rows = rows.join(F.broadcast(carried), piece == F.col("_piece"), "left")
         in_slice = Window.partitionBy(*self._by, "_slice").orderBy("_position")

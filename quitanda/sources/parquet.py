@@ -53,10 +53,10 @@ class ParquetTables(Mapping[str, DataFrame]):
         if not files.exists(self._spark, table_path(self._folder, name)):
             raise InputError(f"There is no table at {table_path(self._folder, name)}")
         batch_bytes = _BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        reader = self._spark.readStream.schema(SCHEMAS[name].ddl)
+        # By default Spark would skip an arriving file that was written over a week ago.
+        reader = self._spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         # Written as a pattern, the path may name a single file as well as a folder.
-        pattern = table_path(self._folder, f"{{{name}}}")
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return reader.schema(SCHEMAS[name].ddl).parquet(table_path(self._folder, f"{{{name}}}"))
 
     def _open(self, name: str) -> DataFrame:
         schema, path = SCHEMAS[name], table_path(self._folder, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quitanda.config import Rules
-from quitanda.functions import business, or_false
+from quitanda.functions import business
 from quitanda.functions.times import day_of, elapsed_days, parse_time
 from quitanda.incremental.orders import CHANGE_ORDER
 from quitanda.marketplace import Marketplace, Source
@@ -108,9 +108,8 @@ def read_tracked_orders(spark: SparkSession, folder: str, rules: Rules = Rules()
         parse_time(f"latest.{ESTIMATED_AT}", rules.time_format).alias("estimated_at"),
         "update_count",
     )
-    is_open = ~or_false(business.is_delivered(rules)) & ~business.is_abandoned(rules)
     is_late = business.is_late(elapsed_days("estimated_at", now), rules)
-    return orders.withColumn("overdue", is_open & is_late)
+    return orders.withColumn("overdue", business.is_open(rules) & is_late)
 
 
 def stream_overdue_orders(

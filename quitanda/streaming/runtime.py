@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quitanda.session import settings
+from quitanda.session import settings, shuffle_partitions
 from quitanda.sources.versioned import VersionedTable
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -20,7 +20,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# The session setting for the number of state partitions, which a stream keeps for life.
+STATE_PARTITIONS = "spark.quitanda.statePartitions"
 
 
 def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
@@ -44,6 +46,16 @@ def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     return rows.mapInArrow(merge, rows.schema)
 
 
+def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
+    if small_state:
+        return {"spark.sql.shuffle.partitions": "1"}
+    # Every batch commits every partition, so there is one per core if the cores are known.
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    usual = shuffle_partitions(spark) if is_elastic else spark.sparkContext.defaultParallelism
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    return {**unset, "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS, str(usual))}
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -54,13 +66,11 @@ def start(
     """Start a query. It runs every ``interval``, or else stops once it has caught up.
 
     ``small_state`` is for state of the size of a report, which needs only one partition. Other
-    state goes to RocksDB, one partition per core, unless the session says otherwise.
+    state goes to RocksDB, unless the session names another state store.
     """
-    wanted = {**_STATE_ON_DISK, _STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in wanted.items() if not spark.conf.get(name, None)}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query copies the session's settings as it starts.
-    with settings(spark, {_STATE_PARTITIONS: "1"} if small_state else unset):
+    with settings(spark, _state_settings(spark, small_state)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

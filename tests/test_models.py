@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quitanda import Marketplace, Rules
 from quitanda.models import recommendations
-from quitanda.models.delivery import predict_late_delivery, predict_lead_time
+from quitanda.models.delivery import open_order_risk, predict_late_delivery, predict_lead_time
 from quitanda.models.dissatisfaction import predict_bad_review
 from quitanda.models.forecast import forecast_daily_orders
 from quitanda.models.freight import freight_cost_model
@@ -94,6 +94,17 @@ def test_odd_orders_are_scored_without_their_outcomes(spark, odd_folder, model,
         assert dict(rows_of(again.select("order_id", prediction))) == pytest.approx(predicted, 1e-4)
 
 
+def test_risk_of_orders_under_way_ranks_how_they_turn_out(spark):
+    is_recent = (F.col(PURCHASED_AT) >= "2018-05") & (F.col("order_status") == "delivered")
+    status = F.when(is_recent, "shipped").otherwise(F.col("order_status"))
+    market = with_table(spark, SAMPLE, ORDERS, lambda df: df.withColumn("order_status", status))
+    risks = open_order_risk(spark, market).toPandas().set_index("order_id").late_probability
+    outcomes = sql_rows(SAMPLE, f"SELECT order_id, entregue_atrasado FROM {SCORED}")
+    was_late = pd.Series(dict(outcomes))
+    assert risks.index.is_unique and risks.between(0, 1).all()
+    assert area_under_roc(was_late, risks[was_late.index]) > 0.7
+
+
 def test_wording_gives_away_held_out_bad_reviews(spark):
     found = predict_bad_review(spark, SAMPLE).toPandas()
     assert area_under_roc(found.is_bad, found.bad_probability) > 0.9
@@ -293,6 +304,7 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, odd_folder, changes):
     [
         predict_late_delivery,
         predict_lead_time,
+        open_order_risk,
         predict_bad_review,
         complaint_topics,
         customer_segments,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from quitanda import InputError, Marketplace
@@ -11,6 +13,7 @@ from quitanda.sources import files
 from quitanda.statements import statement
 from quitanda.streaming import runtime
 from quitanda.streaming.orders import read_tracked_orders, start_order_tracking
+from quitanda.streaming.payments import stream_payment_mix
 from quitanda.streaming.reviews import stream_ingest_reviews
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -93,6 +96,14 @@ def test_running_query_can_be_read_and_compacts_its_table(spark, tmp_path):
         query.stop()
 
 
+def test_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
+    source, state = write_tables(tmp_path / "in", TABLES), str(tmp_path / "state")
+    stream_payment_mix(spark, source, state)
+    deliver(source, [PAYMENTS], 0)
+    os.utime(max((tmp_path / "in" / f"{PAYMENTS}.parquet").iterdir()), (1e9, 1e9))
+    assert_matches_sql(stream_payment_mix(spark, source, state), source, statement("payment_mix"))
+
+
 def test_combining_leaves_a_hot_key_one_row_per_task(spark):
     rows = [("hot", 1), ("hot", None), (None, 2), ("cold", None)] * 500
     table = spark.createDataFrame(rows, "key string, amount int").coalesce(1)
