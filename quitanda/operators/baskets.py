@@ -15,7 +15,7 @@ from quitanda.functions import ColumnOrName
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.bulk_baskets import BulkBaskets
 from quitanda.operators.graphs import both_directions
-from quitanda.operators.joins import lookup
+from quitanda.operators.joins import HotKeys, lookup
 from quitanda.sources.parquet import materialized
 
 LARGEST_ORDINARY_BASKET = 64
@@ -36,9 +36,11 @@ class Baskets:
         largest_ordinary: int = LARGEST_ORDINARY_BASKET,
     ) -> None:
         rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-        members = rows.distinct()
+        hot = HotKeys.find(rows, "basket")
+        # Without hot baskets, one shuffle by basket serves all three steps.
+        members = (rows if hot.values else rows.repartition("basket")).distinct()
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialized(lookup(members, sizes, "basket", keys_from=rows), "baskets")
+        self.members = materialized(hot.join(members, sizes), "baskets")
         self._ordinary = self.members.where(F.col("size").between(2, largest_ordinary))
         bulk = self.members.where(F.col("size") > largest_ordinary)
         self._bulk = None if bulk.isEmpty() else BulkBaskets(bulk)

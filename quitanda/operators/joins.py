@@ -13,9 +13,9 @@ from quitanda.session import shuffle_partitions
 
 JoinType = Literal["inner", "left", "right"]
 
-# The session setting for the number of rows from which a key is split, and its default.
+# The session setting for the fewest rows for which a key is split, and its default.
 HOT_KEY_ROWS = "spark.quitanda.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 10_000
 
 # A key at the threshold is expected this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
@@ -51,18 +51,21 @@ class HotKeys:
 
     @classmethod
     def find(cls, facts: DataFrame, key: str) -> HotKeys:
-        """Find the hot keys in a sample of the key column.
+        """Find the keys that are large by themselves and would fill half a task or more.
 
-        The sample only decides which task joins a row. It never changes the result.
+        They are found in a sample, which only decides where a row is joined, never the result.
         """
         if is_small(facts):
             return cls(key)
-        hot_rows = int(facts.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        spark = facts.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(_SAMPLE_HITS / hot_rows, 1.0)
-        counts = facts.select(key).sample(fraction, seed=0).groupBy(key).count()
-        hot = counts.where(F.col("count") >= hot_rows * fraction)
-        hottest = hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        values = tuple(row[key] for row in hottest)
+        sample = facts.select(key).sample(fraction, seed=0)
+        counts = sample.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_all"))
+        large = counts.where(F.col("hits") >= hot_rows * fraction)
+        top = large.orderBy(F.desc("is_all"), F.desc("hits")).take(1 + _MOST_HOT_KEYS)
+        half_tasks = 2 * shuffle_partitions(spark)
+        values = tuple(row[key] for row in top[1:] if row.hits * half_tasks >= top[0].hits)
         return cls(key, values, _most_splits(facts) if values else 1)
 
     @property

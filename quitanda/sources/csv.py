@@ -86,8 +86,8 @@ def read_csv(
 
     Declared columns come first and extra ones follow as text. Empty fields and ``missing_tokens``
     become null; all other text is kept exactly. A missing file or required column raises
-    ``InputError`` at once. An unreadable number, or a file whose header differs from the others,
-    stops the job that meets it rather than turning into wrong figures.
+    ``InputError`` at once. An unreadable number, a record with the wrong number of fields or a file
+    with another header stops the job that meets it, rather than turning into wrong figures.
 
     A file that would hold up the job is shared between tasks. That needs every field that holds a
     quote to be quoted; pass ``split_files=False`` for files where this is not so.
@@ -101,17 +101,19 @@ def read_csv(
     declared = [name for name in schema.types if name in fields.columns]
     extra = [name for name in fields.columns if name not in schema.types]
     kinds = {name: schema.types.get(name, "string") for name in declared + extra}
-    return fields.select([_typed(name, kind, missing_tokens) for name, kind in kinds.items()])
+    missing = F.lit(["", *missing_tokens])
+    return fields.select([_typed(name, kind, missing) for name, kind in kinds.items()])
 
 
 def _read_fields(spark: SparkSession, path: str, header: Header, split: bool) -> DataFrame:
     as_text = TableSchema(dict.fromkeys(header.names, "string")).ddl
+    options = {**DIALECT, "mode": "FAILFAST"}
     if split:
         lines = csv_records.read_lines(spark, path, header.line_end)
         if not lines.where(F.col("flips") == 1).isEmpty():
             records = csv_records.join_records(lines, header.line, header.line_end)
-            return records.select(F.inline(F.array(F.from_csv("text", as_text, DIALECT))))
-    return spark.read.options(**DIALECT).csv(
+            return records.select(F.inline(F.array(F.from_csv("text", as_text, options))))
+    return spark.read.options(**options).csv(
         path,
         as_text,
         header=True,
@@ -121,7 +123,7 @@ def _read_fields(spark: SparkSession, path: str, header: Header, split: bool) ->
     )
 
 
-def _typed(name: str, kind: str, missing_tokens: tuple[str, ...]) -> Column:
+def _typed(name: str, kind: str, missing: Column) -> Column:
     text = named(name)
     value = text
     if kind != "string":
@@ -131,7 +133,7 @@ def _typed(name: str, kind: str, missing_tokens: tuple[str, ...]) -> Column:
             readings.append(F.regexp_replace(text, r"\.0*$", "").try_cast(kind))
         problem = F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), text)
         value = F.coalesce(*readings, F.raise_error(problem))
-    return F.when(~text.isin("", *missing_tokens), value).alias(name)
+    return F.when(~F.array_contains(missing, text), value).alias(name)
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:

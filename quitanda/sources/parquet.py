@@ -41,16 +41,18 @@ class ParquetTables(Mapping[str, DataFrame]):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in SCHEMAS and files.exists(self._spark, table_path(self._folder, name))
+
     def __iter__(self) -> Iterator[str]:
-        paths = {name: table_path(self._folder, name) for name in SCHEMAS}
-        return (name for name, path in paths.items() if files.exists(self._spark, path))
+        return (name for name in SCHEMAS if name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive. A backlog is taken in batches of bounded size."""
-        if not files.exists(self._spark, table_path(self._folder, name)):
+        if name not in self:
             raise InputError(f"There is no table at {table_path(self._folder, name)}")
         batch_bytes = _BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         # By default Spark would skip an arriving file that was written over a week ago.

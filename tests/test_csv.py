@@ -123,6 +123,13 @@ def test_files_with_different_headers_are_never_mixed(spark, tmp_path, changes):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
 
 
+@pytest.mark.parametrize("changes", [{}, in_blocks(8)])
+def test_record_with_an_unquoted_comma_is_not_cut_short(spark, tmp_path, changes):
+    (tmp_path / "t.csv").write_text('id,title,text\n\n1,a,"b\nc"\n2,bom, mas caro,fim\n')
+    with settings(spark, changes), pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
 def test_any_text_is_written_unchanged(spark, tmp_path):
     rows = garbled_rows(2000)
     write_csv(spark.createDataFrame(rows, SCHEMA.ddl), str(tmp_path / "t"))

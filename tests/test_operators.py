@@ -48,6 +48,7 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, as_if_huge,
 
 def test_even_keys_are_not_salted(spark, as_if_huge):
     assert HotKeys.find(spark.range(5000), "id").splits == 1
+    assert HotKeys.find(spark.range(5000).withColumn("id", F.col("id") % 100), "id").splits == 1
 
 
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
