@@ -80,16 +80,19 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     and 1 for the type. That tells a subtotal from the group of a missing value.
     """
     market = Marketplace.of(spark, source)
-    per_type = market.payments.groupBy("order_id", "payment_type").agg(
-        F.count("*").alias("payment_rows"), total_cents("payment_value").alias("cents")
+    orders = market.with_state(market.orders).withColumnRenamed("customer_state", "estado")
+    dimensions = ["ano_mes", "estado", "payment_type"]
+    per_type = (
+        lookup(market.payments, orders, "order_id")
+        .groupBy("order_id", *dimensions)
+        .agg(F.count("*").alias("payment_rows"), total_cents("payment_value").alias("cents"))
     )
     # An order has one month and one state, so it only repeats across its few payment types. Marking
     # one of them turns every distinct count into a sum, and the cube expands sums, not payments.
     place = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_type"))
     cells = (
         per_type.withColumn("is_first_type", place == 1)
-        .join(market.with_state(market.orders), "order_id")
-        .groupBy("ano_mes", F.col("customer_state").alias("estado"), "payment_type")
+        .groupBy(dimensions)
         .agg(
             F.sum("payment_rows").alias("payment_rows"),
             F.count("*").alias("orders_of_type"),
@@ -98,7 +101,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     orders = F.when(F.grouping("payment_type") == 1, F.sum("orders"))
-    cube = cells.cube("ano_mes", "estado", "payment_type").agg(
+    cube = cells.cube(dimensions).agg(
         F.sum("payment_rows").alias("payment_rows"),
         orders.otherwise(F.sum("orders_of_type")).alias("pedidos"),
         to_reais(F.sum("cents")).alias("receita"),

@@ -1,4 +1,4 @@
-"""The command line: run the batch job, run one query, or list the queries."""
+"""The command line: run the batch job, store the exports as tables, or run and list queries."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 
 from quitanda.config import Rules
 from quitanda.marketplace import Marketplace
+from quitanda.plans.ingestion import ingest
 from quitanda.plans.job import run_job
 from quitanda.registry import find_queries
 from quitanda.schemas import InputError
@@ -33,15 +34,10 @@ def _table_file(text: str) -> tuple[str, str]:
     return table, file
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quitanda", description="Marketplace analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    run = commands.add_parser("run", help="turn eight CSV exports into thirteen CSV reports")
-    run.set_defaults(action=_run)
-    run.add_argument("input", help="the folder of the exports")
-    run.add_argument("output", help="the folder for the reports")
-    run.add_argument(
+def _add_export_arguments(command: argparse.ArgumentParser, output: str) -> None:
+    command.add_argument("input", help="the folder of the exports")
+    command.add_argument("output", help=output)
+    command.add_argument(
         "--file",
         type=_table_file,
         action="append",
@@ -49,7 +45,25 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=FILE",
         help="read a table from this file, folder or wildcard instead of TABLE.csv",
     )
-    run.add_argument("--whole-files", action="store_true", help="never share a file between tasks")
+    command.add_argument(
+        "--whole-files",
+        dest="split_files",
+        action="store_false",
+        help="never share a file between tasks, as some unquoted fields hold quotes",
+    )
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quitanda", description="Marketplace analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    run = commands.add_parser("run", help="turn eight CSV exports into thirteen CSV reports")
+    run.set_defaults(action=_run)
+    _add_export_arguments(run, output="the folder for the reports")
+
+    load = commands.add_parser("ingest", help="store the CSV exports as Parquet tables")
+    load.set_defaults(action=_ingest)
+    _add_export_arguments(load, output="the folder for the tables")
 
     query = commands.add_parser("query", help="run one query over a folder of Parquet tables")
     query.set_defaults(action=_query)
@@ -68,16 +82,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    reports = run_job(
-        build_session(),
-        options.input,
-        options.output,
-        options.rules,
-        dict(options.file),
-        split_files=not options.whole_files,
-    )
-    for name in reports:
-        print(f"{options.output}/{name}")
+    reading = dict(options.file), options.split_files
+    for name in run_job(build_session(), options.input, options.output, options.rules, *reading):
+        print(f"{options.output}/{name}/{name}.csv")
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    reading = dict(options.file), options.split_files
+    profile = ingest(build_session(), options.input, options.output, *reading)
+    print(profile.orderBy("table_name", "column_name").toPandas().to_string(index=False))
 
 
 def _query(options: argparse.Namespace) -> None:

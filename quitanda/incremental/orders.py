@@ -65,6 +65,7 @@ class OrderTable:
             F.struct(*CHANGE_ORDER).alias("stored_change"),
             F.col(PURCHASED_AT).alias("stored_purchase"),
         )
+        # An exported order's change is a pair of nulls, which sorts before every real one.
         is_new = F.col("stored_change").isNull()
         winners = (
             latest.join(current, "order_id", "left")

@@ -40,6 +40,9 @@ FEATURES = (
 
 # An effect is believed by half once it rests on this many orders.
 _PRIOR_ORDERS = 10
+# Training orders are dealt into this many folds. The orders to score form one more.
+_FOLDS = 10
+# Just enough to keep the fit defined when features repeat each other.
 _PENALTY = 1e-5
 
 
@@ -55,15 +58,18 @@ def _state_code(name: str) -> Column:
 def _with_effect(rows: DataFrame, stored: DataFrame, key: str, excess: Column) -> DataFrame:
     """Add ``KEY_effect``: the shrunk mean ``excess`` over the stored rows with the same key.
 
-    The excess is null outside training. A training row's own excess is left out of its effect, or
+    The excess is null outside training. A training row's effect comes from the other folds only, or
     the model would learn to trust rare keys far too much.
     """
-    sums = stored.groupBy(key).agg(total(excess).alias("_sum"), F.count(excess).alias("_rows"))
-    others = F.col("_sum") - F.coalesce(excess, F.lit(0.0))
-    weight = F.col("_rows") - excess.isNotNull().cast("int") + _PRIOR_ORDERS
-    rows = lookup(rows, sums, key, "left", keys_from=stored)
-    effect = F.coalesce(others / weight, F.lit(0.0))
-    return rows.withColumn(f"{key}_effect", effect).drop("_sum", "_rows")
+
+    def effect(fold: int) -> Column:
+        others = F.when(F.col("fold") != fold, excess)
+        return total(others) / (F.count(others) + _PRIOR_ORDERS)
+
+    effects = stored.groupBy(key).agg(F.array(*map(effect, range(_FOLDS + 1))).alias("effects"))
+    rows = lookup(rows, effects, key, "left", keys_from=stored)
+    own = F.coalesce(F.get("effects", "fold"), F.lit(0.0))
+    return rows.withColumn(f"{key}_effect", own).drop("effects")
 
 
 def _order_features(market: Marketplace, orders: DataFrame, is_training: Column) -> DataFrame:
@@ -73,6 +79,7 @@ def _order_features(market: Marketplace, orders: DataFrame, is_training: Column)
         "lead_time_dias",
         "entregue_atrasado",
         is_training.alias("is_training"),
+        F.when(is_training, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_FOLDS).alias("fold"),
         F.when(is_training, _log_size(F.col("lead_time_dias"))).alias("log_lead"),
         _state_code("customer_state").alias("destination"),
         F.month(PURCHASED_AT).alias("season"),
@@ -92,13 +99,13 @@ def _shipment_features(market: Marketplace, orders: DataFrame) -> DataFrame:
     weights = market.raw[PRODUCTS].select("product_id", "product_weight_g")
     origins = market.sellers.select("seller_id", _state_code("seller_state").alias("origin"))
     unexplained = F.col("excess") - F.col("destination_effect") - F.col("season_effect")
-    destinations = orders.select("order_id", "destination", unexplained.alias("unexplained"))
+    destinations = orders.withColumn("unexplained", unexplained)
 
     items = lookup(market.items, weights, "product_id", "left")
     items = lookup(items, origins.distinct(), "seller_id", "left", keys_from=market.items)
     shipments = (
         lookup(items, destinations, "order_id", keys_from=market.items)
-        .groupBy("order_id", F.col("seller_id").alias("seller"))
+        .groupBy("order_id", "fold", F.col("seller_id").alias("seller"))
         .agg(
             F.max("unexplained").alias("unexplained"),
             F.max(or_false(F.col("origin") == F.col("destination"))).alias("is_local"),

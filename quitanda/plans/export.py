@@ -19,7 +19,7 @@ from quitanda.sources.csv import read_csv, read_header, write_csv
 def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write each report as one CSV file in ``folder/NAME`` and return the reports as written.
+    """Write each report to ``folder/NAME/NAME.csv`` and return the reports as written.
 
     An earlier run's reports are replaced; whatever else the folder holds is left alone.
     """

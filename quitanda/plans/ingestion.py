@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
-from quitanda.operators.profiling import row_profile
+from quitanda.operators.profiling import column_profile, row_profile
 from quitanda.schemas import EXPORTS, SCHEMAS, TRANSLATION, InputError
 from quitanda.sources.csv import read_csv
+from quitanda.sources.parquet import store_tables
 
 
 def load_exports(
@@ -56,6 +57,23 @@ def _read_translation(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
 
 
+def ingest(
+    spark: SparkSession,
+    input_folder: str,
+    tables_folder: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    split_files: bool = True,
+) -> DataFrame:
+    """Load the exports and report each column's rows, nulls and exact number of distinct values.
+
+    With a ``tables_folder``, the tables are stored there as Parquet, ready for any query.
+    """
+    tables = load_exports(spark, input_folder, file_names, split_files)
+    if tables_folder is not None:
+        tables = store_tables(spark, tables, tables_folder)
+    return column_profile(tables)
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
     return stacked(

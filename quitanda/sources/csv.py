@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import csv
+import posixpath
 import re
 from dataclasses import dataclass
 
@@ -140,7 +141,8 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write a folder of CSV files that spreadsheets open correctly, replacing an earlier run's.
 
     Each file starts with a byte-order mark and a header, and numbers have no exponent.
-    ``single_file`` keeps the rows' order and goes through one task, so it is meant for reports.
+    ``single_file`` keeps the rows' order and names the file after the folder, so that a dashboard
+    can link to it. It goes through one task, so it is meant for reports.
     """
     files.require_replaceable(df.sparkSession, path)
     printed = [_printed(name, kind) for name, kind in df.dtypes]
@@ -148,8 +150,11 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     if single_file:
         numbered = df.withColumn("_position", F.monotonically_increasing_id())
         df = numbered.repartition(1).sortWithinPartitions("_position")
-    writer = df.select(printed).toDF(*headings).write.options(**DIALECT)
+    writer = df.select(printed).toDF(*headings).write.options(**DIALECT, maxRecordsPerFile=0)
     writer.csv(path, mode="overwrite", header=True, lineSep="\n")
+    if single_file:
+        (part,) = files.children(df.sparkSession, path)
+        files.rename(df.sparkSession, f"{path}/{part}", f"{path}/{posixpath.basename(path)}.csv")
 
 
 def _printed(name: str, kind: str) -> Column:

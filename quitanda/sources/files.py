@@ -6,6 +6,7 @@ headers and manifests, never for table data.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -39,8 +40,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier Spark output, which a write may replace."""
-    foreign = [name for name in children(spark, path) if not re.match(r"part-|\w+=", name)]
+    """Refuse a path that holds anything but an earlier output, which a write may replace."""
+    written = rf"part-.*|\w+=.*|{re.escape(posixpath.basename(path))}\.csv"
+    foreign = [name for name in children(spark, path) if not re.fullmatch(written, name)]
     if foreign:
         raise FileExistsError(f"Will not replace {path}, which holds {foreign[0]}")
 
@@ -86,11 +88,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other file has."""
+    system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"Another writer has created {new_path}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It never replaces another."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"Another writer has published {path}")
+    rename(spark, draft, path)

@@ -54,6 +54,9 @@ class ParquetTables(Mapping[str, DataFrame]):
         """The table's files as they arrive. A backlog is taken in batches of bounded size."""
         if name not in self:
             raise InputError(f"There is no table at {table_path(self._folder, name)}")
+        if files.first_data_file(self._spark, table_path(self._folder, name)):
+            # Opening the table checks its columns, which a stream would silently read as null.
+            self._open(name)
         batch_bytes = _BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         # By default Spark would skip an arriving file that was written over a week ago.
         reader = self._spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -15,6 +15,7 @@ from quitanda.operators.profiling import column_profile
 from quitanda.plans import enrichment, quality, reports
 from quitanda.plans.ingestion import load_exports, table_sizes
 from quitanda.plans.job import run_job
+from quitanda.streaming.payments import stream_payment_mix
 from tests.support import rows_of
 
 EXPORTS = {
@@ -154,6 +155,7 @@ def written_reports(folder: Path) -> dict[str, str]:
     texts = {}
     for name in REPORT_FILES:
         (file,) = (folder / name).glob("*.csv")
+        assert file.name == f"{name}.csv"
         assert file.read_bytes().startswith(codecs.BOM_UTF8)
         texts[name] = file.read_bytes().decode("utf-8-sig")
     return texts
@@ -284,14 +286,24 @@ def test_command_line_runs_the_job_with_other_files_and_rules(spark, exports, tm
     assert rows["M"] == ["Transporte,3,60.0", "Outros / Sem detalhe suficiente,2,40.0"]
 
 
-def test_command_line_runs_and_lists_queries(spark, odd_folder, tmp_path, capsys):
+def test_command_line_stores_tables_and_runs_queries_on_them(spark, exports, tmp_path, capsys):
+    tables = str(tmp_path / "tables")
+    assert main(["ingest", str(exports), tables]) == 0
+    assert "review_comment_message" in capsys.readouterr().out
     assert main(["list"]) == 0
     assert "Report C" in capsys.readouterr().out
-    assert main(["query", "payment_mix", odd_folder]) == 0
+    assert main(["query", "stream_payment_mix", tables, "--folder", str(tmp_path / "state")]) == 0
     assert "credit_card" in capsys.readouterr().out
-    assert main(["query", "payment_mix", odd_folder, "--output", str(tmp_path)]) == 0
-    stored = spark.read.parquet(str(tmp_path / "payment_mix"))
-    assert rows_of(stored) == rows_of(reports.payment_mix(spark, odd_folder))
+    assert main(["query", "top_categories", tables, "--output", str(tmp_path)]) == 0
+    stored = spark.read.parquet(str(tmp_path / "top_categories"))
+    assert rows_of(stored) == [("beauty", 250.0, 62.5), ("uncategorized", 100.0, 25.0)]
+
+
+def test_parquet_table_without_a_required_column_is_refused(spark, market, tmp_path):
+    market.payments.drop("payment_value").write.parquet(str(tmp_path / "order_payments.parquet"))
+    for query in (reports.payment_mix, stream_payment_mix):
+        with pytest.raises(InputError, match="required columns payment_value"):
+            query(spark, tmp_path)
 
 
 def test_command_line_explains_bad_input(spark, tmp_path, capsys):
