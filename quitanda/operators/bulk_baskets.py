@@ -73,30 +73,28 @@ class BulkBaskets:
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` with its ``neighbours``: those in its anchor and those only outside."""
         everyone = self._representatives.select("basket", "size", "item", "twins")
-        met = tiled_join(self._outside_anchor("twin", "anchor"), everyone, "basket", "size")
-        in_anchor = self._representatives.select(F.col("basket").alias("anchor"), "item")
+        met = tiled_join(self._outside_anchor("twin"), everyone, "basket", "size")
         outside = (
-            met.select("twin", "anchor", "item", "twins")
+            met.select("twin", "anchor_twin.basket", "item", "twins")
             .distinct()
-            .join(in_anchor, ["anchor", "item"], "left_anti")
+            .join(self._representatives, ["basket", "item"], "left_anti")
             .groupBy("twin")
             .agg(F.sum("twins").alias("outside"))
         )
         items = lookup(self._twins, materialized(outside, "neighbours"), "twin", "left")
-        neighbours = F.col("anchor_size") - 1 + F.coalesce("outside", F.lit(0))
+        neighbours = F.col("anchor.size") - 1 + F.coalesce("outside", F.lit(0))
         return items.select("item", neighbours.alias("neighbours"))
 
     @cached_property
     def _twins(self) -> DataFrame:
         """One row per ``item``.
 
-        It has the item's number of ``baskets``, its ``anchor`` with the ``anchor_size``, and its
+        It has the item's number of ``baskets``, its ``anchor`` as size and basket, and its
         representative ``twin`` with the number of ``twins`` that this stands for.
         """
         items = self.members.groupBy("item").agg(
             F.count("*").alias("baskets"),
-            F.max(F.struct("size", "basket"))["basket"].alias("anchor"),
-            F.max("size").alias("anchor_size"),
+            F.max(F.struct("size", "basket")).alias("anchor"),
         )
         in_few = items.where(F.col("baskets") <= _LONGEST_TWIN_KEY).select("item")
         lists = (
@@ -116,13 +114,24 @@ class BulkBaskets:
         chosen = self._twins.where(F.col("item") == F.col("twin"))
         return materialized(lookup(self.members, chosen, "item"), "representatives")
 
-    def _outside_anchor(self, name: str, *columns: str) -> DataFrame:
-        rows = self._representatives.where(F.col("basket") != F.col("anchor"))
-        return rows.select("basket", "size", F.col("item").alias(name), *columns)
+    def _outside_anchor(self, end: str) -> DataFrame:
+        """Representatives in baskets other than their anchor, as ``END`` and ``anchor_END``."""
+        rows = self._representatives.where(F.col("basket") != F.col("anchor.basket"))
+        names = {"item": end, "anchor": f"anchor_{end}"}
+        return rows.select("basket", "size", *names).withColumnsRenamed(names)
 
     def _repeated_representatives(self) -> DataFrame:
         """Representatives ``a`` <= ``b`` that are ``together`` in two or more baskets."""
         met = tiled_join(self._outside_anchor("a"), self._outside_anchor("b"), "basket", "size")
-        met = met.where(F.col("a") <= F.col("b")).select("a", "b", F.lit(0).alias("together"))
-        pairs = self.with_shared(materialized(met.distinct(), "candidates"))
-        return pairs.where(F.col("bulk") >= 2).select("a", "b", F.col("bulk").alias("together"))
+        # That counts every shared basket but one: the smaller anchor, if it holds the other item.
+        basket = F.least("anchor_a", "anchor_b")["basket"]
+        other = F.when(F.col("anchor_a") <= F.col("anchor_b"), F.col("b")).otherwise(F.col("a"))
+        pairs = (
+            met.where(F.col("a") <= F.col("b"))
+            .select("a", "b", basket.alias("basket"), other.alias("item"))
+            .groupBy("a", "b", "basket", "item")
+            .count()
+            .join(self._representatives, ["basket", "item"], "left")
+        )
+        together = F.col("count") + F.isnotnull("size").cast("int")
+        return pairs.select("a", "b", together.alias("together")).where(F.col("together") >= 2)
