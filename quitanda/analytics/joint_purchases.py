@@ -61,9 +61,10 @@ def product_centrality(
 ) -> DataFrame:
     """The PageRank of each product in the network of joint purchases, weighted by shared orders."""
     baskets = _product_baskets(spark, source)
-    products = materialized(baskets.neighbour_counts().toDF("node", "neighbours"), "neighbours")
-    scores = pagerank(products, baskets.transitions(), iterations, damping)
-    return products.join(scores, "node").withColumnRenamed("node", "product_id")
+    nodes, transitions = baskets.random_walk()
+    scores = nodes.join(pagerank(nodes, transitions, iterations, damping), "node")
+    products = baskets.neighbour_counts().join(scores, "item")
+    return products.select(F.col("item").alias("product_id"), "neighbours", "score")
 
 
 def frequent_category_sets(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions import ColumnOrName
@@ -35,12 +35,9 @@ class Baskets:
         item: str,
         largest_ordinary: int = LARGEST_ORDINARY_BASKET,
     ) -> None:
-        rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-        hot = HotKeys.find(rows, "basket")
-        # Without hot baskets, one shuffle by basket serves all three steps.
-        members = (rows if hot.values else rows.repartition("basket")).distinct()
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialized(hot.join(members, sizes), "baskets")
+        rows = rows.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
+        rows = rows.select(basket, item).toDF("basket", "item")
+        self.members = materialized(_distinct_with_sizes(rows), "baskets")
         self._ordinary = self.members.where(F.col("size").between(2, largest_ordinary))
         bulk = self.members.where(F.col("size") > largest_ordinary)
         self._bulk = None if bulk.isEmpty() else BulkBaskets(bulk)
@@ -72,32 +69,33 @@ class Baskets:
         counts.append(both_directions(pairs).select("a", F.lit(1)).toDF("item", "neighbours"))
         return stacked(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    def transitions(self) -> list[DataFrame]:
-        """Sparse factors of the walk that moves between items in proportion to shared baskets.
+    def random_walk(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The walk that moves between items in proportion to the baskets that they share.
 
-        The walk passes through a bulk basket instead of along its pairs: the first factor gathers
-        the items' shares in the basket, the second hands each item that sum less its own share.
+        Returns each ``item`` with its ``node`` number, which is cheaper to shuffle than its id, and
+        the sparse factors of the transition matrix. The walk passes through a bulk basket instead
+        of along its pairs: one factor gathers the items' shares in the basket, and the next hands
+        each item that sum less its own share.
         """
-        strengths = self.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
-        edges = both_directions(self._ordinary_pairs).withColumnRenamed("a", "item")
-        edges = lookup(edges, strengths, "item")
-        direct = _entries(edges, "item", "b", F.col("together") / F.col("strength"))
+        shared = self.members.where(F.col("size") > 1)
+        nodes = shared.groupBy("item").agg((1 / F.sum(F.col("size") - 1)).alias("share"))
+        nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        pairs = both_directions(self._ordinary_pairs)
+        edges = lookup(pairs, nodes.withColumnRenamed("item", "a"), "a")
+        edges = lookup(edges, nodes.select("item", "node").toDF("b", "to"), "b", keys_from=pairs)
+        direct = _entries(edges, "node", "to", F.col("together") * F.col("share"))
         if self._bulk is None:
-            return [direct]
-
-        # Between the factors, a prefix keeps the ids of items and baskets apart.
-        item, basket = F.concat(F.lit("i"), "item"), F.concat(F.lit("b"), "basket")
-        bulk, share = lookup(self._bulk.members, strengths, "item"), 1 / F.col("strength")
-        gather = [
-            _entries(strengths, "item", item, F.lit(1.0)),
-            _entries(bulk, "item", basket, share),
-        ]
-        hand_out = [
-            direct.withColumn("source", F.concat(F.lit("i"), "source")),
-            _entries(bulk, basket, "item", F.lit(1.0)),
-            _entries(bulk, item, "item", -share),
-        ]
-        return [stacked(gather), stacked(hand_out)]
+            return nodes.drop("share"), [direct]
+
+        # Between the factors, baskets are nodes with negative numbers.
+        baskets = self._bulk.members.select("basket").distinct()
+        baskets = baskets.withColumn("via", -1 - F.monotonically_increasing_id())
+        bulk = lookup(self._bulk.members, materialized(baskets, "nodes"), "basket")
+        bulk = lookup(bulk, nodes, "item", keys_from=self._bulk.members)
+        whole, share = F.lit(1.0), F.col("share")
+        gather = [_entries(nodes, "node", "node", whole), _entries(bulk, "node", "via", share)]
+        hand_out = [_entries(bulk, "via", "node", whole), _entries(bulk, "node", "node", -share)]
+        return nodes.drop("share"), [stacked(gather), stacked([direct, *hand_out])]
 
     @cached_property
     def _ordinary_pairs(self) -> DataFrame:
@@ -116,6 +114,16 @@ class Baskets:
         return pairs.where(F.col("together") >= 2)
 
 
+def _distinct_with_sizes(rows: DataFrame) -> DataFrame:
+    hot = HotKeys.find(rows, "basket")
+    if hot.values:
+        members = rows.distinct()
+        return hot.join(members, members.groupBy("basket").agg(F.count("*").alias("size")))
+    # Every basket fits a task, so one shuffle is enough.
+    members = rows.repartition("basket").distinct()
+    return members.withColumn("size", F.count("*").over(Window.partitionBy("basket")))
+
+
 def _entries(
     df: DataFrame, source: ColumnOrName, target: ColumnOrName, weight: Column
 ) -> DataFrame:

@@ -63,8 +63,9 @@ def test_results_do_not_depend_on_which_baskets_are_bulk(spark, largest_ordinary
         assert_same_rows(rows_of(baskets.repeated_pairs()), [(*p, n) for p, n in repeated.items()])
         assert groups_of(rows_of(baskets.links())) == groups_of(repeated)
         assert_same_rows(rows_of(baskets.neighbour_counts()), list(neighbours.items()))
-        nodes = spark.createDataFrame([(item,) for item in neighbours], "node string")
-        scores = pagerank(nodes, baskets.transitions(), iterations=3, damping=0.85)
+        nodes, transitions = baskets.random_walk()
+        scores = pagerank(nodes, transitions, iterations=3, damping=0.85)
+        scores = nodes.join(scores, "node").drop("node")
         assert_same_rows(rows_of(scores), list(plain_pagerank(together, 3).items()))
 
 
