@@ -13,7 +13,7 @@ from quitanda.functions.times import elapsed_hours, month_of, month_start
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import side_by_side, stacked
 from quitanda.schemas import APPROVED_AT, PRODUCT_MEASURES, PRODUCTS, PURCHASED_AT
-from quitanda.session import work_folder
+from quitanda.session import shuffle_partitions, work_folder
 from quitanda.sources.parquet import store
 
 # 2^14 HyperLogLog registers: about 8 KB a sketch, with a standard error of 0.8%.
@@ -71,8 +71,8 @@ def approx_fill_medians(spark: SparkSession, source: Source) -> DataFrame:
             )
             for name in df.columns
         ]
-        # These sketches cannot be merged in steps, so each core makes only one.
-        df = df.coalesce(spark.sparkContext.defaultParallelism)
+        # These sketches cannot be merged in steps, so a bounded number of tasks makes them.
+        df = df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
         return df.agg(F.array(*summaries).alias("measures")).select(F.inline("measures"))
 
     lag = elapsed_hours(PURCHASED_AT, APPROVED_AT).alias("approval_lag_hours")

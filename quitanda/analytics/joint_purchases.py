@@ -26,7 +26,6 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     for end in ("a", "b"):
         orders = baskets.baskets_per_item().toDF(end, f"orders_{end}")
         pairs = lookup(pairs, orders, end, keys_from=stored_pairs)
-    all_orders = baskets.members.agg(F.count_distinct("basket").cast("double")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select(
         F.col("a").alias("product_a"),
@@ -34,7 +33,7 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
         F.col("together").alias("orders_together"),
         "orders_a",
         "orders_b",
-        (F.col("together") * all_orders / by_chance).alias("lift"),
+        (F.col("together") * baskets.count() / by_chance).alias("lift"),
     )
 
 

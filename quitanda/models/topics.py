@@ -99,6 +99,8 @@ def complaint_topics(spark: SparkSession, source: Source, topics: int = 6) -> Da
 
     Both are null for a message that has none of the commonly used words.
     """
+    if topics < 2:
+        raise ValueError("It takes at least two topics to tell complaints apart")
     complaints = _worded_complaints(Marketplace.of(spark, source))
     counts = value_counts(complaints, F.explode("terms"), "word", "count").where("count > 1")
     frequencies = dict(top_k(counts, "count", "word", _VOCABULARY).collect())

@@ -42,6 +42,11 @@ class Baskets:
         bulk = self.members.where(F.col("size") > largest_ordinary)
         self._bulk = None if bulk.isEmpty() else BulkBaskets(bulk)
 
+    def count(self) -> Column:
+        """The number of baskets, as a scalar subquery. A basket of size n has n rows."""
+        rows_by_size = self.members.groupBy("size").count()
+        return rows_by_size.agg(F.sum(F.col("count") / F.col("size"))).scalar()
+
     def baskets_per_item(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
