@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import posixpath
 import sys
 from collections.abc import Sequence
 from pathlib import Path
@@ -84,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(options: argparse.Namespace) -> None:
     reading = dict(options.file), options.split_files
     for name in run_job(build_session(), options.input, options.output, options.rules, *reading):
-        print(f"{options.output}/{name}/{name}.csv")
+        print(posixpath.join(options.output, name, f"{name}.csv"))
 
 
 def _ingest(options: argparse.Namespace) -> None:

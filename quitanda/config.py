@@ -95,6 +95,8 @@ class Rules:
         values = {name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()}
         if "complaint_rules" in values:
             reasons = dict(values["complaint_rules"]).items()
+            if any(isinstance(keywords, str) for _, keywords in reasons):
+                raise ValueError("The keywords of a complaint rule are a list, not one text")
             values["complaint_rules"] = tuple(ComplaintRule(r, tuple(k)) for r, k in reasons)
         return cls(**values)
 

@@ -144,6 +144,7 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     ``single_file`` keeps the rows' order and names the file after the folder, so that a dashboard
     can link to it. It goes through one task, so it is meant for reports.
     """
+    path = path.rstrip("/")
     files.require_replaceable(df.sparkSession, path)
     printed = [_printed(name, kind) for name, kind in df.dtypes]
     headings = [_BYTE_ORDER_MARK + df.columns[0], *df.columns[1:]]

@@ -313,7 +313,10 @@ def test_command_line_explains_bad_input(spark, tmp_path, capsys):
     assert "order_payments" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("changes", [{"first_month": "2017-13"}, {"last_month": "2016-01"}])
-def test_impossible_period_is_refused(changes):
+@pytest.mark.parametrize(
+    "changes",
+    [{"first_month": "2017-13"}, {"last_month": "2016-01"}, {"complaint_rules": {"Preço": "caro"}}],
+)
+def test_impossible_rules_are_refused(changes):
     with pytest.raises(ValueError):
-        Rules(**changes)
+        Rules.from_mapping(changes)
