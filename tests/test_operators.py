@@ -46,6 +46,18 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, as_if_huge,
     assert largest_task_share(salted) < 1 / 6
 
 
+def test_results_survive_the_loss_of_shuffle_files(spark, as_if_huge):
+    facts, dimension = skewed_facts(spark), spark.range(1900).toDF("key")
+    ranked = SortedGroups.of(facts, ["key"], ["fact"]).with_columns(place=row_number())
+    results = [lookup(facts, dimension, "key"), ranked.rows()]
+    before = [rows_of(result) for result in results]
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for result, expected in zip(results, before):
+        assert_same_rows(rows_of(result), expected)
+
+
 def test_even_keys_are_not_salted(spark, as_if_huge):
     assert HotKeys.find(spark.range(5000), "id").splits == 1
     assert HotKeys.find(spark.range(5000).withColumn("id", F.col("id") % 100), "id").splits == 1

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from quitanda import Marketplace, Rules
 from quitanda.plans.reports import REPORTS
 from quitanda.registry import find_queries
+from quitanda.schemas import SCHEMAS
 from quitanda.statements import statement
-from tests.support import AS_IF_HUGE, assert_matches_sql, plan_text, sample_folder
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_sql,
+    plan_text,
+    sample_folder,
+    sql_rows,
+    write_tables,
+)
 
 QUERIES = find_queries()
 
@@ -59,6 +69,34 @@ def test_query_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_orders",
+        "daily_revenue_trend",
+        "late_delivery_causes",
+        "quarantine_orders",
+        "refresh_delivery_report",
+        "stream_complaint_reasons",
+        "stream_overdue_orders",
+    ],
+)
+def test_times_written_day_first_give_the_same_result(spark, tmp_path, name):
+    def day_first(value):
+        if not isinstance(value, str):
+            return value
+        return re.sub(r"^(\d{4})-(\d\d)-(\d\d) ", r"\3.\2.\1 ", value)
+
+    folder = sample_folder("sf0.001")
+    tables = {
+        table: [tuple(map(day_first, row)) for row in sql_rows(folder, f"FROM {table}")]
+        for table in SCHEMAS
+    }
+    rules = Rules(time_format="dd.MM.yyyy HH:mm:ss")
+    market = Marketplace.from_parquet(spark, write_tables(tmp_path, tables), rules)
+    assert_matches_sql(QUERIES[name](spark, market), folder, statement(name))
+
+
 def test_unknown_statement_is_an_error():
     with pytest.raises(LookupError, match="no_such_query"):
         statement("no_such_query")
