@@ -91,7 +91,7 @@ def validate_orders(orders: DataFrame, folder: str, rules: Rules) -> tuple[DataF
     """
     outcome = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantined")
     checked = with_broken_rules(orders, rules).withColumn("outcome", outcome)
-    stored = store(checked, f"{folder}/orders", partition_by="outcome")
+    stored = store(checked, f"{folder}/orders", "validation", partition_by="outcome")
     accepted = stored.where(F.col("outcome") == "accepted").drop("outcome", "broken_rules")
     return accepted, stored.where(F.col("outcome") == "quarantined").drop("outcome")
 

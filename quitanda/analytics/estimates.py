@@ -131,7 +131,8 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store a buyer sketch per month in ``folder/buyer_sketches`` and estimate buyers from them."""
     path = f"{folder or work_folder(spark, 'sketches')}/buyer_sketches"
-    return active_buyers(store(monthly_buyer_sketches(Marketplace.of(spark, source)), path))
+    sketches = monthly_buyer_sketches(Marketplace.of(spark, source))
+    return active_buyers(store(sketches, path, "buyer sketch"))
 
 
 def approx_best_selling_products(

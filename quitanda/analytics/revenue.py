@@ -70,7 +70,8 @@ def order_facts(spark: SparkSession, source: Source, folder: str | None = None)
     )
     path = f"{folder or work_folder(spark, 'facts')}/order_facts"
     # Rebalancing gives each month few files, yet splits a peak month between tasks.
-    return store(facts.hint("rebalance", "ano_mes"), path, "ano_mes").select(facts.columns)
+    stored = store(facts.hint("rebalance", "ano_mes"), path, "order facts", partition_by="ano_mes")
+    return stored.select(facts.columns)
 
 
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:

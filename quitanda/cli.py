@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="turn eight CSV exports into thirteen CSV reports")
     run.set_defaults(action=_run)
     _add_export_arguments(run, output="the folder for the reports")
+    run.add_argument("--tables", help="also store the cleaned and enriched tables in this folder")
 
     load = commands.add_parser("ingest", help="store the CSV exports as Parquet tables")
     load.set_defaults(action=_ingest)
@@ -83,9 +84,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    reading = dict(options.file), options.split_files
-    for name in run_job(build_session(), options.input, options.output, options.rules, *reading):
-        print(posixpath.join(options.output, name, f"{name}.csv"))
+    reports = run_job(
+        build_session(),
+        options.input,
+        options.output,
+        rules=options.rules,
+        file_names=dict(options.file),
+        split_files=options.split_files,
+        tables_folder=options.tables,
+    )
+    for name in reports:
+        print(posixpath.join(options.output, f"{name}.csv"))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -107,7 +116,7 @@ def _query(options: argparse.Namespace) -> None:
         result.show(50, truncate=60)
     else:
         write = write_csv if options.format == "csv" else store
-        write(result, f"{options.output}/{options.name}")
+        write(result, f"{options.output}/{options.name}", "query")
 
 
 def _list(options: argparse.Namespace) -> None:

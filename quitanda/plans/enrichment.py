@@ -104,7 +104,7 @@ def enrich_dataset(spark: SparkSession, source: Source, folder: str | None = Non
     market = Marketplace.of(spark, source)
     tables = enriched_tables(spark, market)
     if folder is not None:
-        tables = store_tables(spark, tables, folder)
+        tables = store_tables(spark, tables, folder, "enrichment")
     checks = {
         "orders": F.count_distinct("ano_mes"),
         "items": F.count_if("frete_alto"),

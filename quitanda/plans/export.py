@@ -13,24 +13,24 @@ from quitanda.operators.aggregates import stacked
 from quitanda.plans.reports import build_reports
 from quitanda.schemas import TableSchema
 from quitanda.session import run_together, work_folder
-from quitanda.sources.csv import read_csv, read_header, write_csv
+from quitanda.sources.csv import read_csv, read_header, write_sheets
 
 
 def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write each report to ``folder/NAME/NAME.csv`` and return the reports as written.
+    """Write each report to ``folder/NAME.csv`` and return the reports as written.
 
-    An earlier run's reports are replaced; whatever else the folder holds is left alone.
+    An earlier run's reports are replaced once all the new ones are ready. Whatever else the folder
+    holds is left alone.
     """
 
-    def export(report: DataFrame, path: str) -> DataFrame:
-        write_csv(report, path, single_file=True)
-        schema = TableSchema(dict(report.dtypes))
-        return read_csv(spark, path, schema, missing_tokens=(), split_files=False)
+    def read_back(name: str) -> DataFrame:
+        schema = TableSchema(dict(reports[name].dtypes))
+        return read_csv(spark, f"{folder}/{name}.csv", schema, missing_tokens=(), split_files=False)
 
-    exports = {name: partial(export, df, f"{folder}/{name}") for name, df in reports.items()}
-    return run_together(spark, exports)
+    write_sheets(spark, reports, folder)
+    return run_together(spark, {name: partial(read_back, name) for name in reports})
 
 
 def export_reports(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def export_reports(spark: SparkSession, source: Source, folder: str | None = Non
     folder = folder or work_folder(spark, "reports")
     descriptions = []
     for name, written in write_reports(spark, build_reports(spark, source), folder).items():
-        header = read_header(spark, f"{folder}/{name}")
+        header = read_header(spark, f"{folder}/{name}.csv")
         description = written.coalesce(1).agg(
             F.lit(name).alias("report"),
             F.lit(header.line).alias("header"),

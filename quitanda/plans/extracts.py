@@ -164,7 +164,7 @@ def export_items(spark: SparkSession, source: Source, folder: str | None = None)
     """Write the enriched items to ``folder/items`` as CSV files and return them as written."""
     items = enriched_items(spark, source)
     path = f"{folder or work_folder(spark, 'extracts')}/items"
-    write_csv(items, path)
+    write_csv(items, path, "item export")
     return read_csv(spark, path, TableSchema(dict(items.dtypes)), missing_tokens=())
 
 

@@ -70,7 +70,7 @@ def ingest(
     """
     tables = load_exports(spark, input_folder, file_names, split_files)
     if tables_folder is not None:
-        tables = store_tables(spark, tables, tables_folder)
+        tables = store_tables(spark, tables, tables_folder, "ingestion")
     return column_profile(tables)
 
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.config import Rules
 from quitanda.marketplace import Marketplace
+from quitanda.plans.enrichment import enriched_tables
 from quitanda.plans.export import write_reports
 from quitanda.plans.ingestion import load_exports
 from quitanda.plans.reports import build_reports
 from quitanda.schemas import SCHEMAS
-from quitanda.session import work_folder
-from quitanda.sources.parquet import store_tables
+from quitanda.session import run_together
+from quitanda.sources.parquet import materialized, store_tables
 
 
 def run_job(
@@ -23,15 +25,32 @@ def run_job(
     rules: Rules = Rules(),
     file_names: Mapping[str, str] | None = None,
     split_files: bool = True,
+    tables_folder: str | None = None,
 ) -> dict[str, DataFrame]:
     """Ingest, clean, enrich, report and export. Returns the written reports by export name.
 
+    With a ``tables_folder``, the cleaned and enriched orders, items, products and reviews, the
+    delivered orders and the master table are also stored there, for analysts. Without one, only
+    what the reports read of them is computed.
+
     Missing files and columns, and unreadable numbers, stop the job before it touches the output.
-    A rerun, also after a stop midway, replaces the earlier reports. See ``load_exports`` for
+    A rerun, also after a stop midway, replaces the earlier output. See ``load_exports`` for
     ``file_names`` and ``split_files``.
     """
     exports = load_exports(spark, input_folder, file_names, split_files)
+    if tables_folder is None:
+        exports = {name: table.select(SCHEMAS[name].required) for name, table in exports.items()}
     # The CSV text is parsed once. From Parquet, each report then reads only its own columns.
-    needed = {name: table.select(SCHEMAS[name].required) for name, table in exports.items()}
-    raw = store_tables(spark, needed, work_folder(spark, "exports"))
-    return write_reports(spark, build_reports(spark, Marketplace(raw, rules)), output_folder)
+    parsing = {name: partial(materialized, table, name) for name, table in exports.items()}
+    market = Marketplace(run_together(spark, parsing), rules)
+
+    def publish_reports() -> dict[str, DataFrame]:
+        return write_reports(spark, build_reports(spark, market), output_folder)
+
+    def publish_tables() -> dict[str, DataFrame]:
+        prepared = {**enriched_tables(spark, market), "reviews": market.reviews}
+        return store_tables(spark, prepared, tables_folder, "enrichment")
+
+    if tables_folder is None:
+        return publish_reports()
+    return run_together(spark, {"reports": publish_reports, "tables": publish_tables})["reports"]

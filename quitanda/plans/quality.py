@@ -47,7 +47,7 @@ def clean_dataset(spark: SparkSession, source: Source, folder: str | None = None
     market = Marketplace.of(spark, source)
     cleaned = cleaned_tables(spark, market)
     if folder is not None:
-        cleaned = store_tables(spark, cleaned, folder)
+        cleaned = store_tables(spark, cleaned, folder, "cleaning")
 
     def of_table(name: str, figures: DataFrame) -> DataFrame:
         return figures.withColumn("table_name", F.lit(name))

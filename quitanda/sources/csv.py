@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import codecs
 import csv
-import posixpath
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.functions import named
 from quitanda.schemas import InputError, TableSchema
+from quitanda.session import run_together
 from quitanda.sources import csv_records, files
 
 # Fields that stand for a missing value in spreadsheet and data frame exports.
@@ -137,25 +139,43 @@ def _typed(name: str, kind: str, missing: Column) -> Column:
     return F.when(~F.array_contains(missing, text), value).alias(name)
 
 
-def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write a folder of CSV files that spreadsheets open correctly, replacing an earlier run's.
+def write_csv(df: DataFrame, path: str, job: str) -> None:
+    """Write a table of any size as a folder of CSV files, replacing only what ``job`` wrote before.
 
-    Each file starts with a byte-order mark and a header, and numbers have no exponent.
-    ``single_file`` keeps the rows' order and names the file after the folder, so that a dashboard
-    can link to it. It goes through one task, so it is meant for reports.
+    Each file starts with a byte-order mark and a header, and numbers have no exponent, so that
+    spreadsheets open it correctly.
     """
-    path = path.rstrip("/")
-    files.require_replaceable(df.sparkSession, path)
-    printed = [_printed(name, kind) for name, kind in df.dtypes]
-    headings = [_BYTE_ORDER_MARK + df.columns[0], *df.columns[1:]]
-    if single_file:
+    files.claim(df.sparkSession, path, job)
+    _writer(df).csv(path, mode="overwrite")
+
+
+def write_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each small table as the one file ``folder/NAME.csv``, in its own row order.
+
+    The format is that of ``write_csv``, but each file is written by one task, so this is meant for
+    reports. All are computed before any is published: if one fails, the earlier files all stay.
+    """
+
+    def draft(df: DataFrame, path: str) -> str:
         numbered = df.withColumn("_position", F.monotonically_increasing_id())
-        df = numbered.repartition(1).sortWithinPartitions("_position")
-    writer = df.select(printed).toDF(*headings).write.options(**DIALECT, maxRecordsPerFile=0)
-    writer.csv(path, mode="overwrite", header=True, lineSep="\n")
-    if single_file:
-        (part,) = files.children(df.sparkSession, path)
-        files.rename(df.sparkSession, f"{path}/{part}", f"{path}/{posixpath.basename(path)}.csv")
+        in_order = numbered.repartition(1).sortWithinPartitions("_position").drop("_position")
+        _writer(in_order).option("maxRecordsPerFile", 0).csv(path)
+        (part,) = files.children(spark, path)
+        return f"{path}/{part}"
+
+    with files.draft_folder(spark, folder) as drafts:
+        writes = {name: partial(draft, df, f"{drafts}/{name}") for name, df in sheets.items()}
+        renames = {
+            name: partial(files.publish_file, spark, file, f"{folder}/{name}.csv")
+            for name, file in run_together(spark, writes).items()
+        }
+        run_together(spark, renames)
+
+
+def _writer(df: DataFrame) -> DataFrameWriter:
+    printed = df.select([_printed(name, kind) for name, kind in df.dtypes])
+    headed = printed.toDF(_BYTE_ORDER_MARK + df.columns[0], *df.columns[1:])
+    return headed.write.options(**DIALECT, header=True, lineSep="\n")
 
 
 def _printed(name: str, kind: str) -> Column:

@@ -10,7 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,12 +39,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier output, which a write may replace."""
-    written = rf"part-.*|\w+=.*|{re.escape(posixpath.basename(path))}\.csv"
-    foreign = [name for name in children(spark, path) if not re.fullmatch(written, name)]
-    if foreign:
-        raise FileExistsError(f"Will not replace {path}, which holds {foreign[0]}")
+def claim(spark: SparkSession, path: str, job: str) -> None:
+    """Reserve a path for a job's output. Refuse one that holds anything this job did not write.
+
+    A raw table looks just like an earlier output, so a hidden file says which job writes the path.
+    It lies beside the path, where it outlasts a write that is stopped midway.
+    """
+    folder, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(folder, f"_{name}.job")
+    system, location = _resolve(spark, marker)
+    is_own = system.exists(location) and read_text(spark, marker) == job
+    for child in children(spark, path):
+        if not (is_own and re.fullmatch(r"part-.*|\w+=.*", child)):
+            raise FileExistsError(f"Will not replace {path}: the {job} job did not write {child}")
+    if not is_own:
+        _write_text(spark, marker, job)
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
@@ -88,18 +97,42 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that no other file has."""
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
-    _, target = _resolve(spark, new_path)
-    if system.exists(target) or not system.rename(location, target):
-        raise FileExistsError(f"Another writer has created {new_path}")
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def _draft_path(folder: str) -> str:
+    return posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It never replaces another."""
-    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    draft = _draft_path(posixpath.dirname(path))
+    _write_text(spark, draft, text)
+    system, target = _resolve(spark, path)
+    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
+def publish_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its public name, so that readers never see it half written."""
+    system, target = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(_resolve(spark, draft)[1], target, options)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent`` that lasts for the length of a block."""
+    draft = _draft_path(parent)
     system, location = _resolve(spark, draft)
-    with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
-    rename(spark, draft, path)
+    system.mkdirs(location)
+    try:
+        yield draft
+    finally:
+        system.delete(location, True)

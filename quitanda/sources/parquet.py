@@ -77,9 +77,9 @@ class ParquetTables(Mapping[str, DataFrame]):
         return table
 
 
-def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a table, replacing an earlier run's, and return it as stored."""
-    files.require_replaceable(df.sparkSession, path)
+def store(df: DataFrame, path: str, job: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table, replacing only what ``job`` wrote there before, and return it as stored."""
+    files.claim(df.sparkSession, path, job)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -97,8 +97,8 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def store_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, job: str
 ) -> dict[str, DataFrame]:
     """Store several tables in one folder, side by side, and return them as stored."""
-    writes = {name: partial(store, df, table_path(folder, name)) for name, df in tables.items()}
+    writes = {n: partial(store, df, table_path(folder, n), job) for n, df in tables.items()}
     return run_together(spark, writes)

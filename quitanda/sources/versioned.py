@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from quitanda.sources import files
 
 _PART = "part"
+# A stream publishes a manifest with every batch. Grouping them keeps the newest cheap to find.
+_MANIFESTS_PER_FOLDER = 1000
 
 
 class VersionedTable:
@@ -26,10 +28,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        versions = files.children(spark, f"{path}/versions")
-        self._manifest = {"version": 0, "schema": None, "parts": {}, "batch_id": None}
-        if versions:
-            self._manifest = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
+        self._manifest = self._newest_manifest()
 
     @property
     def version(self) -> int:
@@ -85,11 +84,21 @@ class VersionedTable:
         self._publish(df.schema, parts)
 
     def unused_folders(self) -> list[str]:
-        """Folders that only older versions or failed attempts use, for a retention job."""
+        """Folders that only older versions or failed attempts use, for a retention job.
+
+        Ask while no job writes the table, as a change under way looks like a failed one.
+        """
         used = {folder.split("/")[1] for folder in self.parts.values()}
         written = files.children(self._spark, f"{self._path}/data")
         return [f"{self._path}/data/{name}" for name in written if name not in used]
 
+    def _newest_manifest(self) -> dict:
+        for group in reversed(files.children(self._spark, f"{self._path}/versions")):
+            folder = f"{self._path}/versions/{group}"
+            if names := files.children(self._spark, folder):
+                return json.loads(files.read_text(self._spark, f"{folder}/{names[-1]}"))
+        return {"version": 0, "schema": None, "parts": {}, "batch_id": None}
+
     def _write(self, df: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         df.write.parquet(f"{self._path}/{folder}", partitionBy=partition_by)
@@ -104,6 +113,7 @@ class VersionedTable:
             "parts": parts,
             "batch_id": self._manifest["batch_id"] if batch_id is None else batch_id,
         }
-        path = f"{self._path}/versions/{manifest['version']:012d}.json"
+        group = manifest["version"] // _MANIFESTS_PER_FOLDER
+        path = f"{self._path}/versions/{group:09d}/{manifest['version']:012d}.json"
         files.publish_text(self._spark, path, json.dumps(manifest))
         self._manifest = manifest

@@ -12,7 +12,7 @@ import pytest
 from quitanda import InputError
 from quitanda.schemas import TableSchema
 from quitanda.session import settings
-from quitanda.sources.csv import MISSING_TOKENS, read_csv, write_csv
+from quitanda.sources.csv import MISSING_TOKENS, read_csv, write_csv, write_sheets
 from tests.support import assert_same_rows, plan_text, rows_of
 
 SCHEMA = TableSchema({"id": "int", "title": "string", "text": "string"})
@@ -132,7 +132,7 @@ def test_record_with_an_unquoted_comma_is_not_cut_short(spark, tmp_path, changes
 
 def test_any_text_is_written_unchanged(spark, tmp_path):
     rows = garbled_rows(2000)
-    write_csv(spark.createDataFrame(rows, SCHEMA.ddl), str(tmp_path / "t"))
+    write_csv(spark.createDataFrame(rows, SCHEMA.ddl), str(tmp_path / "t"), "test")
     found = []
     for part in (tmp_path / "t").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
@@ -146,7 +146,7 @@ def test_single_file_keeps_the_order_and_spells_numbers_out(spark, tmp_path):
     numbers = [(1e21, "a"), (16008872.12, " b "), (0.5, "ç"), (1.25e-7, None), (None, "e")]
     table = spark.createDataFrame(numbers, "value double, label string").repartition(3)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_csv(table.orderBy("value", ascending=False), str(tmp_path / "t"), single_file=True)
+        write_sheets(spark, {"a": table.orderBy("value", ascending=False)}, str(tmp_path / "t"))
     (file,) = (tmp_path / "t").glob("*.csv")
     assert file.read_text(encoding="utf-8-sig").split("\n") == [
         "value,label",
@@ -160,7 +160,7 @@ def test_single_file_keeps_the_order_and_spells_numbers_out(spark, tmp_path):
 
 
 def test_table_without_rows_still_gets_its_header(spark, tmp_path):
-    write_csv(spark.createDataFrame([], SCHEMA.ddl), str(tmp_path / "t"), single_file=True)
+    write_sheets(spark, {"a": spark.createDataFrame([], SCHEMA.ddl)}, str(tmp_path / "t"))
     (file,) = (tmp_path / "t").glob("*.csv")
     assert file.read_bytes() == b"\xef\xbb\xbfid,title,text\n"
 
@@ -169,5 +169,19 @@ def test_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "budget.xlsx").write_text("kept")
     for path in (tmp_path, tmp_path / "budget.xlsx"):
         with pytest.raises(FileExistsError, match="budget.xlsx"):
-            write_csv(spark.range(1), str(path))
+            write_csv(spark.range(1), str(path), "test")
     assert (tmp_path / "budget.xlsx").read_text() == "kept"
+
+
+def test_no_sheet_is_replaced_until_all_are_ready(spark, tmp_path):
+    def published() -> dict[str, str]:
+        return {file.name: file.read_text("utf-8-sig") for file in tmp_path.glob("[!.]*")}
+
+    write_sheets(spark, {"a": spark.range(1), "b": spark.range(1)}, str(tmp_path))
+    broken = spark.range(1).selectExpr("raise_error('out of order') AS id")
+    with pytest.raises(Exception, match="out of order"):
+        write_sheets(spark, {"a": spark.range(2), "b": broken}, str(tmp_path))
+    assert published() == {"a.csv": "id\n0\n", "b.csv": "id\n0\n"}
+
+    write_sheets(spark, {"a": spark.range(2)}, f"{tmp_path}/")
+    assert published() == {"a.csv": "id\n0\n1\n", "b.csv": "id\n0\n"}

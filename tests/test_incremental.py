@@ -12,7 +12,8 @@ from quitanda.analytics.revenue import order_facts
 from quitanda.incremental.delivery_report import DeliveryReport
 from quitanda.incremental.orders import OrderTable, receipt_batches, upsert_orders
 from quitanda.schemas import ORDERS, PURCHASED_AT, SCHEMAS, UPDATES
-from quitanda.sources import files
+from quitanda.sources import files, versioned
+from quitanda.sources.parquet import store
 from quitanda.sources.versioned import VersionedTable
 from quitanda.statements import statement
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopping_once
@@ -104,6 +105,30 @@ def test_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_path
     assert VersionedTable(spark, str(tmp_path)).read().count() == 5
 
 
+def test_newest_version_is_found_across_manifest_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MANIFESTS_PER_FOLDER", 2)
+    for _ in range(3):
+        VersionedTable(spark, str(tmp_path)).append(spark.range(1))
+    # What a writer leaves if it is stopped just before the first manifest of a folder.
+    (tmp_path / "versions" / "000000002").mkdir()
+    table = VersionedTable(spark, str(tmp_path))
+    assert (table.version, table.read().count()) == (3, 3)
+
+
+def test_job_replaces_its_own_table_but_not_that_of_another_program(spark, tmp_path):
+    own, other = str(tmp_path / "own"), str(tmp_path / "other")
+    with pytest.raises(Exception, match="out of order"):
+        store(spark.range(1).where("raise_error('out of order') IS NULL"), own, "test")
+    (tmp_path / "own").mkdir(exist_ok=True)
+    (tmp_path / "own" / "part-of-a-stopped-run").touch()
+    assert store(spark.range(2), own, "test").count() == 2
+
+    spark.range(3).write.parquet(other)
+    with pytest.raises(FileExistsError):
+        store(spark.range(2), other, "test")
+    assert spark.read.parquet(other).count() == 3
+
+
 def test_order_facts_are_replaced_by_a_rerun_and_readable_by_month(spark, odd_folder, tmp_path):
     order_facts(spark, odd_folder, str(tmp_path))
     facts = order_facts(spark, odd_folder, str(tmp_path))

@@ -13,10 +13,11 @@ from quitanda import InputError, Marketplace, Rules
 from quitanda.cli import main
 from quitanda.operators.profiling import column_profile
 from quitanda.plans import enrichment, quality, reports
-from quitanda.plans.ingestion import load_exports, table_sizes
+from quitanda.plans.ingestion import ingest, load_exports, table_sizes
 from quitanda.plans.job import run_job
+from quitanda.sources import files
 from quitanda.streaming.payments import stream_payment_mix
-from tests.support import rows_of
+from tests.support import rows_of, stopping_once
 
 EXPORTS = {
     # o1 is an hour early, o2 23 hours late and o3 exactly 24. o4 has an unreadable delivery time.
@@ -153,20 +154,20 @@ def market(spark, exports) -> Marketplace:
 
 def written_reports(folder: Path) -> dict[str, str]:
     texts = {}
-    for name in REPORT_FILES:
-        (file,) = (folder / name).glob("*.csv")
-        assert file.name == f"{name}.csv"
+    for file in folder.rglob("*.csv"):
+        assert file.parent == folder
         assert file.read_bytes().startswith(codecs.BOM_UTF8)
-        texts[name] = file.read_bytes().decode("utf-8-sig")
+        texts[file.stem] = file.read_bytes().decode("utf-8-sig")
     return texts
 
 
 def test_job_writes_the_reports_and_a_rerun_replaces_them(spark, exports, tmp_path):
     output = tmp_path / "new" / "reports"
-    run_job(spark, str(exports), str(output))
-    assert written_reports(output) == REPORT_FILES
+    with stopping_once(files, "publish_file", call=5), pytest.raises(Exception, match="stopped"):
+        run_job(spark, str(exports), str(output))
+    assert written_reports(output).items() < REPORT_FILES.items()
 
-    (output / "A_gmv" / "part-of-a-stopped-run.csv").write_text("GMV_total_R$\n1.0\n")
+    (output / "A_gmv.csv").write_text("GMV_total_R$\n1.0\n")
     (output / "notes.txt").write_text("kept")
     returned = run_job(spark, str(exports), str(output))
     assert written_reports(output) == REPORT_FILES
@@ -174,6 +175,26 @@ def test_job_writes_the_reports_and_a_rerun_replaces_them(spark, exports, tmp_pa
     assert rows_of(returned["I_frete_alto"]) == [(False, 4, 66.67), (True, 2, 33.33)]
 
 
+def test_job_can_store_the_tables_behind_the_reports(spark, exports, tmp_path):
+    tables = tmp_path / "tables"
+    assert main(["run", str(exports), str(tmp_path / "out"), "--tables", str(tables)]) == 0
+    assert written_reports(tmp_path / "out") == REPORT_FILES
+    stored = {path.stem: spark.read.parquet(str(path)) for path in tables.glob("*.parquet")}
+    rows = {name: table.count() for name, table in stored.items()}
+    assert rows == dict(orders=7, items=6, products=3, reviews=10, delivered=5, mestre=7)
+    repaired = stored["mestre"].where("order_id = 'o3'").select("order_approved_at", "review_score")
+    assert rows_of(repaired) == [(datetime(2018, 9, 1, 1, 30), 1)] * 2
+
+
+def test_cleaning_never_replaces_the_raw_tables(spark, exports, tmp_path):
+    tables = tmp_path / "tables"
+    ingest(spark, str(exports), str(tables))
+    before = sorted(tables.rglob("*"))
+    with pytest.raises(FileExistsError, match="the cleaning job did not write"):
+        quality.clean_dataset(spark, tables, str(tables))
+    assert sorted(tables.rglob("*")) == before
+
+
 def test_job_names_everything_missing_and_writes_nothing(spark, exports, tmp_path):
     (exports / "order_items.csv").write_text("product_id\np1\n")
     with pytest.raises(InputError) as raised:
