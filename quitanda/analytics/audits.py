@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quitanda import schemas
 from quitanda.config import Rules
-from quitanda.functions import any_of
-from quitanda.functions.business import is_delivered
+from quitanda.functions import any_of, named
+from quitanda.functions.business import is_abandoned, is_delivered
+from quitanda.functions.numbers import percent, to_cents, to_reais, total, total_cents
 from quitanda.functions.times import parse_time
 from quitanda.marketplace import Marketplace, Source
-from quitanda.operators.aggregates import stacked
+from quitanda.operators.aggregates import grand_total, stacked
 from quitanda.operators.profiling import key_audit
 from quitanda.schemas import DELIVERED_AT, ORDER_STEPS, ORDER_TIMES, PURCHASED_AT
 from quitanda.session import work_folder
@@ -35,6 +36,9 @@ CODES = {
     schemas.PRODUCTS: ("product_category_name",),
 }
 
+# The column that the reports sum as revenue, by table.
+AMOUNTS = {schemas.PAYMENTS: "payment_value", schemas.ITEMS: "price"}
+
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between two tables: rows whose key is null or unknown, and keys never used."""
@@ -62,6 +66,60 @@ def code_variants(spark: SparkSession, source: Source) -> DataFrame:
     return counts.withColumn("usual_code", usual).where(F.col("code") != F.col("usual_code"))
 
 
+def gmv_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the monthly revenue report adds up to less than the gross merchandise value.
+
+    Every payment has one ``treatment``. The rows add up to report A's total, and the two that are
+    reported add up to report B's, which counts abandoned orders too.
+    """
+    market = Marketplace.of(spark, source)
+    rules = market.rules
+    treatment = (
+        F.when(F.isnull("order_id"), "no_order_id")
+        .when(F.isnull("is_known"), "unknown_order")
+        .when(F.isnull("ano_mes"), "no_purchase_time")
+        .when(~F.col("ano_mes").between(rules.first_month, rules.last_month), "outside_period")
+        .when(is_abandoned(rules), "reported_but_abandoned")
+        .otherwise("reported")
+    )
+    treatments = (
+        market.payments.groupBy("order_id")
+        .agg(F.count("*").alias("payment_rows"), total_cents("payment_value").alias("cents"))
+        .join(market.orders.withColumn("is_known", F.lit(True)), "order_id", "left")
+        .groupBy(treatment.alias("treatment"))
+        .agg(F.sum("payment_rows").alias("payment_rows"), F.sum("cents").alias("cents"))
+    )
+    return treatments.select(
+        "treatment",
+        "payment_rows",
+        to_reais("cents").alias("payment_value"),
+        percent("cents", grand_total("cents")).alias("gmv_pct"),
+    )
+
+
+def repeated_row_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of the revenue in payments and in items comes from exact copies of a row.
+
+    The reports count every row, so this is their overstatement if the copies are export errors.
+    """
+    raw = Marketplace.of(spark, source).raw
+
+    def impact(table: str, amount: str) -> DataFrame:
+        rows = raw[table]
+        copies = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+        surplus = F.col("_copies") - 1
+        all_cents, surplus_cents = (total(to_cents(amount) * n) for n in (surplus + 1, surplus))
+        return copies.agg(
+            F.lit(table).alias("table_name"),
+            total(surplus).alias("repeated_rows"),
+            to_reais(all_cents).alias("revenue"),
+            to_reais(surplus_cents).alias("repeated_revenue"),
+            percent(surplus_cents, all_cents).alias("repeated_pct"),
+        )
+
+    return stacked(impact(table, amount) for table, amount in AMOUNTS.items())
+
+
 def with_broken_rules(orders: DataFrame, rules: Rules) -> DataFrame:
     """Add to raw orders ``broken_rules``, the list of checks that each one fails."""
     parsed = {f"_{name}": parse_time(name, rules.time_format) for name in ORDER_TIMES}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quitanda.functions import business
 from quitanda.functions.numbers import percent, to_reais, total, total_cents
+from quitanda.functions.times import month_of, month_start, months_apart
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.joins import lookup
 from quitanda.operators.ordering import SortedGroups, Sum, row_number
+from quitanda.schemas import PURCHASED_AT
 
 
 def category_scorecard(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,3 +112,23 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
     sellers = market.sellers.select("seller_id").distinct().join(per_seller, "seller_id", "left")
     return sellers.na.fill(0, [name for name in per_seller.columns if name != "mean_score"])
+
+
+def seller_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's sellers with a sale: new, kept from the month before, or back after a gap."""
+    market = Marketplace.of(spark, source)
+    months = market.orders.select("order_id", month_start(PURCHASED_AT).alias("month"))
+    active = lookup(market.items, months, "order_id").select("seller_id", "month").dropna()
+    # The window sees one row per calendar month, however much a seller sells.
+    previous = F.lag("month").over(Window.partitionBy("seller_id").orderBy("month"))
+    return (
+        active.distinct()
+        .withColumn("gap", months_apart(previous, "month"))
+        .groupBy(month_of("month").alias("ano_mes"))
+        .agg(
+            F.count("*").alias("active_sellers"),
+            F.count_if(F.isnull("gap")).alias("new_sellers"),
+            F.count_if(F.col("gap") == 1).alias("kept_sellers"),
+            F.count_if(F.col("gap") > 1).alias("returned_sellers"),
+        )
+    )

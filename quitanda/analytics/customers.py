@@ -52,6 +52,31 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def returning_buyer_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's buyers and revenue, and how much of both is from people who bought before it."""
+    market = Marketplace.of(spark, source)
+    spending = (
+        purchases(market)
+        .join(market.order_payments, "order_id", "left")
+        .groupBy(PERSON, month_start(PURCHASED_AT).alias("month"))
+        .agg(total("paid_cents").alias("cents"))
+    )
+    # The window sees one row per calendar month, however many orders a person places.
+    is_returning = F.col("month") > F.min("month").over(Window.partitionBy(PERSON))
+    returning_cents = total(F.when(F.col("is_returning"), F.col("cents")))
+    return (
+        spending.withColumn("is_returning", is_returning)
+        .groupBy(month_of("month").alias("ano_mes"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if("is_returning").alias("returning_buyers"),
+            to_reais(F.sum("cents")).alias("revenue"),
+            to_reais(returning_cents).alias("returning_revenue"),
+            percent(returning_cents, F.sum("cents")).alias("returning_pct"),
+        )
+    )
+
+
 def repurchase_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every repeat order with its place in the buyer's history and the days since their last."""
     orders = purchases(Marketplace.of(spark, source)).select(PERSON, "order_id", PURCHASED_AT)

@@ -91,6 +91,25 @@ def delivery_stage_times(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def order_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each month's orders got: approved, handed over, delivered, or abandoned on the way.
+
+    An order has passed a step if it has that step's time or has passed a later one, so a gap in the
+    record does not look like a lost order. An abandoned order counts for the steps that it passed.
+    """
+    market = Marketplace.of(spark, source)
+    delivered = F.isnotnull(DELIVERED_AT) | is_delivered(market.rules)
+    handed_over = delivered | F.isnotnull(HANDED_OVER_AT)
+    months = market.orders.groupBy("ano_mes").agg(
+        F.count("*").alias("placed"),
+        F.count_if(handed_over | F.isnotnull(APPROVED_AT)).alias("approved"),
+        F.count_if(handed_over).alias("handed_over"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(is_abandoned(market.rules)).alias("abandoned"),
+    )
+    return months.where(F.col("ano_mes").isNotNull())
+
+
 def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders were undelivered, and how many of those overdue, at the end of each day.
 

@@ -82,16 +82,24 @@ def orders_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def enriched_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The stage's output, all derived from the cleaned tables."""
+def enriched_tables(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> dict[str, DataFrame]:
+    """The stage's output, all derived from the cleaned tables. With a ``folder``, as stored there.
+
+    The delivered and master tables then start from the stored orders, so that the times are parsed
+    and the median lag is found only once.
+    """
     market = Marketplace.of(spark, source)
-    return {
-        "orders": market.repaired_orders,
-        "items": market.items,
-        "products": enriched_products(spark, market),
-        "delivered": delivered_table(spark, market),
-        "mestre": master_table(spark, market),
-    }
+
+    def keep(**tables: DataFrame) -> dict[str, DataFrame]:
+        return tables if folder is None else store_tables(spark, tables, folder, "enrichment")
+
+    products = enriched_products(spark, market)
+    base = keep(orders=market.repaired_orders, items=market.items, products=products)
+    delivered = enrichment.measure_deliveries(base["orders"].drop("ano_mes"), market.rules)
+    master = enrichment.master_table(delivered, market.reviews, market.customers)
+    return {**base, **keep(delivered=delivered, mestre=master)}
 
 
 def enrich_dataset(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
@@ -102,9 +110,7 @@ def enrich_dataset(spark: SparkSession, source: Source, folder: str | None = Non
     and counted as stored.
     """
     market = Marketplace.of(spark, source)
-    tables = enriched_tables(spark, market)
-    if folder is not None:
-        tables = store_tables(spark, tables, folder, "enrichment")
+    tables = enriched_tables(spark, market, folder)
     checks = {
         "orders": F.count_distinct("ano_mes"),
         "items": F.count_if("frete_alto"),

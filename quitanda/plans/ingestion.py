@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.profiling import column_profile, row_profile
 from quitanda.schemas import EXPORTS, SCHEMAS, TRANSLATION, InputError
+from quitanda.session import run_together
 from quitanda.sources.csv import read_csv
 from quitanda.sources.parquet import store_tables
 
@@ -33,16 +35,17 @@ def load_exports(
     if unknown:
         raise InputError(f"Unknown tables {', '.join(unknown)}; expected {', '.join(EXPORTS)}")
 
-    tables, problems = {}, []
-    for name in EXPORTS:
+    def load(name: str) -> DataFrame | InputError:
         path = f"{folder}/{file_names.get(name, f'{name}.csv')}"
         try:
             if name == TRANSLATION:
-                tables[name] = _read_translation(spark, path)
-            else:
-                tables[name] = read_csv(spark, path, SCHEMAS[name], split_files=split_files)
+                return _read_translation(spark, path)
+            return read_csv(spark, path, SCHEMAS[name], split_files=split_files)
         except InputError as problem:
-            problems.append(str(problem))
+            return problem
+
+    tables = run_together(spark, {name: partial(load, name) for name in EXPORTS})
+    problems = [str(table) for table in tables.values() if isinstance(table, InputError)]
     if problems:
         raise InputError("\n".join(problems))
     return tables

@@ -14,8 +14,9 @@ from quitanda.plans.export import write_reports
 from quitanda.plans.ingestion import load_exports
 from quitanda.plans.reports import build_reports
 from quitanda.schemas import SCHEMAS
-from quitanda.session import run_together
-from quitanda.sources.parquet import materialized, store_tables
+from quitanda.session import run_together, shared_folder
+from quitanda.sources.files import draft_folder
+from quitanda.sources.parquet import store_tables
 
 
 def run_job(
@@ -41,16 +42,12 @@ def run_job(
     if tables_folder is None:
         exports = {name: table.select(SCHEMAS[name].required) for name, table in exports.items()}
     # The CSV text is parsed once. From Parquet, each report then reads only its own columns.
-    parsing = {name: partial(materialized, table, name) for name, table in exports.items()}
-    market = Marketplace(run_together(spark, parsing), rules)
-
-    def publish_reports() -> dict[str, DataFrame]:
-        return write_reports(spark, build_reports(spark, market), output_folder)
-
-    def publish_tables() -> dict[str, DataFrame]:
-        prepared = {**enriched_tables(spark, market), "reviews": market.reviews}
-        return store_tables(spark, prepared, tables_folder, "enrichment")
-
-    if tables_folder is None:
-        return publish_reports()
-    return run_together(spark, {"reports": publish_reports, "tables": publish_tables})["reports"]
+    with draft_folder(spark, shared_folder(spark)) as parsed:
+        market = Marketplace(store_tables(spark, exports, parsed, "ingestion"), rules)
+        reports = build_reports(spark, market)
+        steps = {"reports": partial(write_reports, spark, reports, output_folder)}
+        if tables_folder is not None:
+            reviews = {"reviews": market.reviews}
+            steps["reviews"] = partial(store_tables, spark, reviews, tables_folder, "cleaning")
+            steps["tables"] = partial(enriched_tables, spark, market, tables_folder)
+        return run_together(spark, steps)["reports"]

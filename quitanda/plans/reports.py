@@ -8,6 +8,7 @@ grouping value is null are left out, and ties are ordered by that value.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from quitanda.operators.aggregates import (
     value_counts,
 )
 from quitanda.plans import summaries
+from quitanda.session import run_together
 
 
 def gmv_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -219,9 +221,12 @@ REPORTS = {
 
 
 def build_reports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """All reports by export name, over one set of cleaned and enriched tables."""
+    """All reports by export name, over one set of cleaned and enriched tables.
+
+    Planning a report can list files and sample join keys, so all are planned side by side.
+    """
     market = Marketplace.of(spark, source)
-    return {name: report(spark, market) for name, report in REPORTS.items()}
+    return run_together(spark, {n: partial(report, spark, market) for n, report in REPORTS.items()})
 
 
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:

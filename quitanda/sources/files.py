@@ -30,13 +30,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without the hidden ones; none if the folder is absent."""
+def children(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not _is_hidden(name))
+    return sorted(name for name in names if with_hidden or not _is_hidden(name))
 
 
 def claim(spark: SparkSession, path: str, job: str) -> None:
@@ -49,7 +49,7 @@ def claim(spark: SparkSession, path: str, job: str) -> None:
     marker = posixpath.join(folder, f"_{name}.job")
     system, location = _resolve(spark, marker)
     is_own = system.exists(location) and read_text(spark, marker) == job
-    for child in children(spark, path):
+    for child in children(spark, path, with_hidden=not is_own):
         if not (is_own and re.fullmatch(r"part-.*|\w+=.*", child)):
             raise FileExistsError(f"Will not replace {path}: the {job} job did not write {child}")
     if not is_own:

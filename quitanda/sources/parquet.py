@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,12 @@ class ParquetTables(Mapping[str, DataFrame]):
         self._spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

@@ -185,3 +185,10 @@ def test_no_sheet_is_replaced_until_all_are_ready(spark, tmp_path):
 
     write_sheets(spark, {"a": spark.range(2)}, f"{tmp_path}/")
     assert published() == {"a.csv": "id\n0\n1\n", "b.csv": "id\n0\n"}
+
+
+def test_folder_with_only_hidden_files_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / ".settings").write_text("kept")
+    with pytest.raises(FileExistsError, match=".settings"):
+        write_csv(spark.range(1), str(tmp_path), "test")
+    assert (tmp_path / ".settings").read_text() == "kept"

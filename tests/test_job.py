@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from quitanda import InputError, Marketplace, Rules
+from quitanda.analytics.audits import gmv_bridge
 from quitanda.cli import main
 from quitanda.operators.profiling import column_profile
 from quitanda.plans import enrichment, quality, reports
 from quitanda.plans.ingestion import ingest, load_exports, table_sizes
 from quitanda.plans.job import run_job
+from quitanda.session import shared_folder
 from quitanda.sources import files
 from quitanda.streaming.payments import stream_payment_mix
 from tests.support import rows_of, stopping_once
@@ -184,6 +186,14 @@ def test_job_can_store_the_tables_behind_the_reports(spark, exports, tmp_path):
     assert rows == dict(orders=7, items=6, products=3, reviews=10, delivered=5, mestre=7)
     repaired = stored["mestre"].where("order_id = 'o3'").select("order_approved_at", "review_score")
     assert rows_of(repaired) == [(datetime(2018, 9, 1, 1, 30), 1)] * 2
+    assert not files.exists(spark, f"{shared_folder(spark)}/_draft-*")
+
+
+def test_bridge_leads_from_the_gross_value_to_the_monthly_report(spark, market):
+    assert sorted(rows_of(gmv_bridge(spark, market))) == [
+        ("outside_period", 2, 110.0, 22.0),
+        ("reported", 5, 390.0, 78.0),
+    ]
 
 
 def test_cleaning_never_replaces_the_raw_tables(spark, exports, tmp_path):
