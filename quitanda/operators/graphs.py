@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quitanda.operators.joins import HotKeys, is_small, lookup
 from quitanda.session import checkpointed
-from quitanda.sources.parquet import materialized
+from quitanda.sources.parquet import WorkTables, materialized
 
 # Spark plans again after every shuffle, so long chains of iterations are cut.
 _SHUFFLES_PER_CHECKPOINT = 4
@@ -33,19 +33,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant factor on average, so even a long chain takes logarithmically many steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialized(edges.select("a", "b"), "edges")
-    merges = []
-    while not merges or not edges.isEmpty():
-        merged = materialized(_merge_into_neighbours(edges, step=len(merges)), "merges")
-        merges.append(merged)
-        edges = materialized(_contract(edges, merged), "edges")
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.toDF("component", "final")
-        resolved = lookup(merged, later, "component", "left")
-        components = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    with WorkTables() as work:
+        edges = work.add(edges.select("a", "b"), "edges")
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(work.add(_merge_into_neighbours(edges, step=len(merges)), "merges"))
+            spent, edges = edges, work.add(_contract(edges, merges[-1]), "edges")
+            work.release(spent)
+
+        components = merges.pop()
+        for merged in reversed(merges):
+            resolved = lookup(merged, components.toDF("component", "final"), "component", "left")
+            final = F.coalesce("final", "component")
+            components = resolved.select("node", final.alias("component"))
+        return materialized(components, "components")
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
@@ -71,8 +72,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 class _SparseMatrix:
     """Entries (``source``, ``target``, ``weight``), laid out once for many multiplications."""
 
-    def __init__(self, entries: DataFrame) -> None:
-        stored = materialized(entries, "matrix")
+    def __init__(self, entries: DataFrame, work: WorkTables) -> None:
+        stored = work.add(entries, "matrix")
         self._hubs = HotKeys.find(stored, "source")
         if is_small(stored):
             self._entries = F.broadcast(stored)
@@ -80,6 +81,7 @@ class _SparseMatrix:
             keys = self._hubs.join_columns
             arranged = self._hubs.salted(stored).repartition(*keys).sortWithinPartitions(*keys)
             self._entries = arranged.persist()
+            work.callback(arranged.unpersist)
             # Once the cache is filled Spark knows its layout, and only the vectors are shuffled.
             self._entries.count()
 
@@ -91,9 +93,6 @@ class _SparseMatrix:
             .agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
         )
 
-    def release(self) -> None:
-        self._entries.unpersist()
-
 
 def pagerank(
     nodes: DataFrame, factors: Sequence[DataFrame], iterations: int, damping: float
@@ -106,16 +105,13 @@ def pagerank(
     """
     start = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", F.lit(start).alias("score"))
-    matrices = [_SparseMatrix(entries) for entries in factors]
-    interval = max(_SHUFFLES_PER_CHECKPOINT // len(matrices), 1)
-    try:
+    interval = max(_SHUFFLES_PER_CHECKPOINT // len(factors), 1)
+    with WorkTables() as work:
+        matrices = [_SparseMatrix(entries, work) for entries in factors]
         for iteration in range(1, iterations + 1):
             for matrix in matrices:
                 scores = matrix.times(scores)
             scores = scores.withColumn("score", (1 - damping) * start + damping * F.col("score"))
             if iteration % interval == 0 or iteration == iterations:
                 scores = checkpointed(scores)
-    finally:
-        for matrix in matrices:
-            matrix.release()
     return scores

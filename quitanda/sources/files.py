@@ -24,6 +24,12 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it, in a form that other file system clients take as well."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names anything."""
     system, location = _resolve(spark, pattern)
@@ -53,7 +59,7 @@ def claim(spark: SparkSession, path: str, job: str) -> None:
         if not (is_own and re.fullmatch(r"part-.*|\w+=.*", child)):
             raise FileExistsError(f"Will not replace {path}: the {job} job did not write {child}")
     if not is_own:
-        _write_text(spark, marker, job)
+        write_bytes(spark, marker, job.encode(), overwrite=True)
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
@@ -90,17 +96,23 @@ def parquet_fields(spark: SparkSession, path: str) -> list[str]:
     return [line.strip() for line in lines[1:-1]]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
     system, location = _resolve(spark, path)
-    with closing(system.create(location)) as stream:
-        stream.write(text.encode())
+    with closing(system.create(location, overwrite)) as stream:
+        stream.write(content)
 
 
 def _draft_path(folder: str) -> str:
@@ -110,7 +122,7 @@ def _draft_path(folder: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It never replaces another."""
     draft = _draft_path(posixpath.dirname(path))
-    _write_text(spark, draft, text)
+    write_bytes(spark, draft, text.encode())
     system, target = _resolve(spark, path)
     if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"Another writer has created {path}")

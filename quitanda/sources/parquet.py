@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.schemas import SCHEMAS, InputError
-from quitanda.session import run_together, work_folder
+from quitanda.session import run_together, shared_folder, work_folder
 from quitanda.sources import files
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -94,11 +95,34 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     Like a checkpoint, this cuts the lineage and survives the loss of executors. Unlike one, it lets
     later steps skip columns and tells their joins the table's true size.
     """
-    path = work_folder(df.sparkSession, purpose)
+    return _written(df, work_folder(df.sparkSession, purpose))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables(ExitStack):
+    """Materialized tables that last until they are released, or until the end of a block."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def add(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``df`` once into a new folder, and return it as stored."""
+        spark, holder = df.sparkSession, self.enter_context(ExitStack())
+        folder = holder.enter_context(files.draft_folder(spark, shared_folder(spark)))
+        table = _written(df, f"{folder}/{purpose}")
+        self._folders[table] = holder
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``add`` returned, once nothing will read it again."""
+        self._folders.pop(table).close()
+
+
 def store_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, job: str
 ) -> dict[str, DataFrame]:

@@ -38,7 +38,10 @@ AS_IF_HUGE = {
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as sf0.01."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{scale}"
 
 
 def arrow_table(name: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
