@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 
 from quitanda.llm.arrays import binary_array, bytes_of, lengths_of, list_array, offsets_of
-from quitanda.llm.words import WordCache, Words
+from quitanda.llm.words import WordCache
 
 # The pattern by which byte-level tokenizers split a text before they merge its bytes.
 _SPLIT = regex.compile(
@@ -21,8 +21,8 @@ _SPLIT = regex.compile(
 )
 # Whether the pattern splits at a place depends on at most four characters to either side.
 _SPLIT_CONTEXT_BYTES = 16
-# It always splits before these characters, if a visible one comes first.
-WORD_SEPARATORS = b" \n"
+# It always splits before these spaces after a visible character, and these marks after a letter.
+WORD_CUTS = {"spaces": b" \n", "marks": b".,;:!?"}
 # Vocabulary files write these bytes as themselves, and the others as the characters from 256 on.
 _VISIBLE_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
@@ -41,7 +41,7 @@ def is_plain_byte_bpe(tokenizer: dict) -> bool:
         and not tokenizer.get("normalizer")
         and not any(map(model.get, extras))
         and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-        and not any(regex.search(r"\s", token["content"]) for token in added)
+        and not any(regex.search(r"[\s.,;:!?]", token["content"]) for token in added)
     )
 
 
@@ -69,12 +69,11 @@ class ByteBpe:
         spelling |= {i: name.encode() for name, i in self._specials.items()}
         self._tokens = pa.array([spelling.get(i, b"") for i in range(max(spelling) + 2)])
         self._lengths = lengths_of(self._tokens)
-        self._cache = WordCache(lambda words: (self._encode(word).tobytes() for word in words))
+        self._cache = WordCache(lambda words: map(self._encode, words), **WORD_CUTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. The name of a special token in a text becomes its id."""
-        words = Words.with_spaces(texts, WORD_SEPARATORS)
-        return list_array(*words.token_ids(self._cache.values(words)))
+        return list_array(*self._cache.apply(texts))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped and broken characters replaced."""

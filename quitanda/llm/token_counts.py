@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from quitanda.llm.arrays import sums_between
 from quitanda.llm.frames import text_or_empty
 from quitanda.llm.tasks import SharedVocabulary, sliced_udf
-from quitanda.llm.words import WordCache, Words
+from quitanda.llm.words import WordCache
 
 # How pieces spell a space, and how much less than the worst piece an unknown character scores.
 _SPACE = "▁"
@@ -64,7 +64,7 @@ class UnigramCounter:
         # If no piece reaches into the next word, every path breaks there and words count alone.
         spans_words = any(" " in piece.lstrip(" ") for piece in self._pieces.keys())
         self._counts_by_word = " " in self._pieces and not spans_words
-        self._cache = WordCache(lambda words: map(self._best_count, words))
+        self._cache = WordCache(lambda words: ([self._best_count(word)] for word in words))
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> UnigramCounter:
@@ -81,9 +81,7 @@ class UnigramCounter:
         normalised = [self._normalise(text).replace(_SPACE, " ") for text in texts.to_pylist()]
         if not self._counts_by_word:
             return pa.array(map(self._best_count, normalised), pa.int64())
-        words = Words.with_spaces(pa.array(normalised, pa.large_string()))
-        counts = np.array(self._cache.values(words), np.int64)
-        return pa.array(sums_between(counts[words.codes], words.offsets))
+        return pa.array(sums_between(*self._cache.apply(pa.array(normalised, pa.large_string()))))
 
     def _best_count(self, text: str) -> int:
         scores, counts, after_unknown = [0.0], [0], False

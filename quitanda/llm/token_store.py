@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -26,11 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quitanda.llm.arrays import binary_array, lengths_of, offsets_of
-from quitanda.llm.byte_bpe import WORD_SEPARATORS, is_plain_byte_bpe
+from quitanda.llm.byte_bpe import WORD_CUTS, is_plain_byte_bpe
 from quitanda.llm.frames import text_or_empty
 from quitanda.llm.tasks import SharedVocabulary, ship_library, slices
 from quitanda.llm.token_shards import ShardReader, ShardWriter
-from quitanda.llm.words import WordCache, Words
+from quitanda.llm.words import WordCache
 from quitanda.session import shuffle_partitions
 from quitanda.sources import files
 
@@ -139,19 +138,18 @@ class _LibraryEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._encodes_by_word = is_plain_byte_bpe(json.loads(content))
-        self._cache = WordCache(self._packed)
+        self._cache = WordCache(self._ids, **WORD_CUTS, slot_bits=21)
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._encodes_by_word:
-            return [np.frombuffer(ids, np.int32) for ids in self._packed(texts.to_pylist())]
-        words = Words.with_spaces(texts, WORD_SEPARATORS)
-        ids, offsets = words.token_ids(self._cache.values(words))
+            return [np.array(ids, np.int32) for ids in self._ids(texts.to_pylist())]
+        ids, offsets = self._cache.apply(texts)
         return np.split(ids, offsets[1:-1])
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return [encoding.ids for encoding in encodings]
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from typing import Generic, TypeVar
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quitanda.llm.arrays import binary_array, bytes_of, lengths_of, offsets_of
+from quitanda.llm.arrays import binary_array, bytes_of, lengths_of, offsets_of, ranges
 
-T = TypeVar("T")
-
-_CACHED_WORDS = 2**18
-_LONGEST_CACHED_WORD = 48
+# Words of up to this many bytes are cached. A word is its own key, as three 64-bit numbers.
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
+_KEY_FACTORS = np.random.default_rng(0).integers(2**64, size=3, dtype=np.uint64) | 1
+_VALUES_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
@@ -31,52 +31,83 @@ class Words:
     def between_spaces(cls, texts: pa.Array) -> Words:
         """The runs between white space. A text without any counts as one empty word."""
         lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-        return cls._of(lists.flatten(), offsets_of(lengths_of(lists)))
+        encoded = lists.flatten().dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(lengths_of(lists)))
 
-    @classmethod
-    def with_spaces(cls, texts: pa.Array, separators: bytes = b" ") -> Words:
-        """UTF-8 words that keep the white space before them, and so add up to the texts.
 
-        A word begins at each of the ASCII ``separators`` that follows a visible character.
-        """
+class WordCache:
+    """Applies a tokenizer word by word, and remembers its answers in a table of fixed size.
+
+    ``compute`` gives a list of integers for each word. A word keeps the white space before it: one
+    begins at each of the ASCII ``spaces`` that follows a visible character, and at each of the
+    ``marks`` that follows a Latin letter. The tokenizer must never look across such a cut.
+    """
+
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Iterable[Sequence[int]]],
+        spaces: bytes = b" ",
+        marks: bytes = b"",
+        slot_bits: int = 20,
+    ) -> None:
+        self._compute = compute
+        self._spaces = np.isin(np.arange(256), list(spaces))
+        self._cutters = np.isin(np.arange(256), list(spaces + marks))
+        self._shift = 64 - slot_bits
+        # A slot holds a key, and then where that word's values begin and how many they are.
+        self._slots = np.zeros((2**slot_bits, 4), np.uint64)
+        self._values = np.empty(_VALUES_PER_SLOT * len(self._slots), np.int32)
+        self._used = 0
+
+    def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The integers of all the words in order, and the offsets between the texts."""
         data, offsets = bytes_of(texts)
-        found = np.flatnonzero(np.logical_or.reduce([data == byte for byte in separators]))
-        last, second, third = (data[np.maximum(found - back, 0)] for back in (1, 2, 3))
+        cuts = self._cuts(data, offsets)
+        keys, is_short = _keys(data, cuts), np.diff(cuts) <= _KEY_BYTES
+        slots = (keys @ _KEY_FACTORS >> self._shift).view(np.int64)
+        held = self._slots.take(slots, axis=0)
+        is_known = np.logical_and.reduce([is_short, *(held[:, n] == keys[:, n] for n in range(3))])
+        places, missing = held[:, 3].astype(np.int64), np.flatnonzero(~is_known)
+
+        new = binary_array(data, cuts).take(missing).dictionary_encode()
+        computed = list(self._compute(new.dictionary.cast(pa.large_string()).to_pylist()))
+        places[missing] = self._append(computed)[new.indices.to_numpy()]
+        kept = missing[is_short[missing]]
+        self._slots[slots[kept]] = np.column_stack([keys[kept], places[kept].view(np.uint64)])
+
+        counts = places & 0xFFFFFFFF
+        values = self._values[ranges(places >> 32, counts)]
+        if self._used > _VALUES_PER_SLOT * len(self._slots):
+            self._slots[:], self._used = 0, 0
+        return values, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        found = np.flatnonzero(self._cutters.take(data))
+        last, second, third = (data.take(found - back, mode="clip") for back in (1, 2, 3))
         # All white space beyond ASCII is encoded with one of these leading bytes.
         may_follow_space = (last <= 0x20) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
+        # From À to ÿ, only × and ÷ are no letters.
+        folded = last | 0x20
+        follows_letter = (folded - ord("a") < 26) | ((second == 0xC3) & (folded != 0xB7))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[found[~may_follow_space]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return cls._of(binary_array(data, cuts), np.searchsorted(cuts, offsets))
-
-    @classmethod
-    def _of(cls, words: pa.Array, offsets: np.ndarray) -> Words:
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
-
-    def token_ids(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of the texts, from the packed 32-bit ids of each distinct word."""
-        data, bounds = bytes_of(pa.array(packed, pa.large_binary()).take(self.codes))
-        return data.view(np.int32), bounds[self.offsets] // 4
-
-
-class WordCache(Generic[T]):
-    """Remembers what ``compute`` gives for a bounded number of short words."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]]) -> None:
-        self._compute = compute
-        self._known: dict[bytes, T] = {}
-
-    def values(self, words: Words) -> list[T]:
-        """The value of each distinct word."""
-        keys = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([keys[p].decode() for p in missing])):
-            values[place] = value
-            if len(keys[place]) <= _LONGEST_CACHED_WORD:
-                self._known[keys[place]] = value
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words tend to be met early, so the oldest entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        return values
+        is_cut[found] = np.where(self._spaces.take(data[found]), ~may_follow_space, follows_letter)
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _append(self, lists: list[Sequence[int]]) -> np.ndarray:
+        """Store lists, and return the start and the length of each as the halves of one number."""
+        counts = np.fromiter(map(len, lists), np.int64)
+        bounds = self._used + offsets_of(counts)
+        if bounds[-1] > len(self._values):
+            self._values = np.pad(self._values, (0, bounds[-1] - len(self._values)))
+        self._values[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(lists), np.int32)
+        self._used = bounds[-1]
+        return bounds[:-1] << 32 | counts
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The start of each word. UTF-8 has no byte 255, so inverted bytes differ from the padding."""
+    padded = np.pad(~data, (0, _KEY_BYTES))
+    windows = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))
+    keys = windows[cuts[:-1]].view(np.uint64).reshape(-1, 3)
+    return keys & _KEY_MASKS.take(np.diff(cuts), axis=0, mode="clip")
