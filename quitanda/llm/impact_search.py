@@ -5,9 +5,10 @@ values and one for its negative values. A list is cut into segments of equal qua
 size of the value rounded up.
 
 A query is evaluated score-at-a-time (Anh and Moffat, "Pruned query evaluation using pre-computed
-impacts", 2006): it takes the segments that can raise a score in descending order of what they add.
-It stops only when all remaining segments together could not lift an unseen vector to the k-th best
-exact score. The vectors whose upper bound still reaches that score are then rescored exactly.
+impacts", 2006): it takes the segments in descending order of their impact times the query's weight,
+and adds up an upper bound of each score. It stops only when all remaining segments together could
+not lift an unseen vector to the k-th best exact score. The vectors whose bound still reaches that
+score are then rescored exactly.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _RESCORED_SHARE = 0.25
 
 _SHARD = (
     "shard long, ids array<long>, vectors array<long>, postings array<int>,"
-    " dimensions array<int>, impacts array<long>, lengths array<int>"
+    " dimensions array<int>, lows array<long>, highs array<long>, lengths array<int>"
 )
 
 
@@ -129,14 +130,16 @@ def _dealt(
 class _Shard:
     """Vectors in order of their ids, and their positions as ``postings``, segment by segment.
 
-    A segment has one entry in ``dimensions``, in the signed ``impacts`` and in ``lengths``.
+    A segment has one entry in ``dimensions`` and in ``lengths``, and the range of its values in
+    ``lows`` and ``highs``.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     postings: np.ndarray
     dimensions: np.ndarray
-    impacts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     lengths: np.ndarray
 
     @classmethod
@@ -144,12 +147,13 @@ class _Shard:
         positions, dimensions = (axis.astype(np.int32) for axis in vectors.nonzero())
         values = vectors[positions, dimensions]
         step = np.abs(values).max(initial=0) // _IMPACT_LEVELS + 1
-        impacts = np.sign(values) * ((np.abs(values) - 1) // step + 1) * step
+        impacts = np.sign(values) * ((np.abs(values) - 1) // step + 1)
         order = np.lexsort((-np.abs(impacts), impacts < 0, dimensions))
         dimensions, impacts = dimensions[order], impacts[order]
         firsts = np.flatnonzero(np.diff(dimensions, prepend=-1) | np.diff(impacts, prepend=0))
         lengths = np.diff(firsts, append=len(order)).astype(np.int32)
-        return cls(ids, vectors, positions[order], dimensions[firsts], impacts[firsts], lengths)
+        lows, highs = (end.reduceat(values[order], firsts) for end in (np.minimum, np.maximum))
+        return cls(ids, vectors, positions[order], dimensions[firsts], lows, highs, lengths)
 
     @classmethod
     def from_row(cls, row: pa.Table) -> _Shard:
@@ -163,8 +167,9 @@ class _Shard:
         """The positions of all vectors that cannot be proven to be outside the best ``k``."""
         count = len(self.ids)
         possible = np.arange(count)
-        gains = query[self.dimensions] * self.impacts.astype(np.float64)
-        order = np.argsort(-gains)[: np.count_nonzero(gains > 0)]
+        weights = query[self.dimensions].astype(np.float64)
+        gains = np.maximum(weights * self.lows, weights * self.highs)
+        order = np.argsort(-np.abs(gains))[: np.count_nonzero(gains)]
         if count <= k or not len(order):
             return possible
 
