@@ -118,6 +118,11 @@ class WorkTables(ExitStack):
         self._folders[table] = holder
         return table
 
+    def cached(self, df: DataFrame) -> DataFrame:
+        """Keep ``df`` on the executors instead, without files. Lost parts are computed again."""
+        self.callback(df.unpersist)
+        return df.persist()
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that ``add`` returned, once nothing will read it again."""
         self._folders.pop(table).close()

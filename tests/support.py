@@ -139,3 +139,17 @@ def stopping_once(module, name: str, call: int = 1, after: bool = False) -> Iter
 
     with mock.patch.object(module, name, stop_or_call):
         yield
+
+
+@contextmanager
+def recording(owner, name: str) -> Iterator[list[tuple]]:
+    """Collect the arguments and the result of each call of a function or method."""
+    function, calls = getattr(owner, name), []
+
+    def record(*arguments):
+        result = function(*arguments)
+        calls.append((arguments, result))
+        return result
+
+    with mock.patch.object(owner, name, record):
+        yield calls
