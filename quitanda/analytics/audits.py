@@ -122,7 +122,7 @@ def repeated_row_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_broken_rules(orders: DataFrame, rules: Rules) -> DataFrame:
     """Add to raw orders ``broken_rules``, the list of checks that each one fails."""
-    parsed = {f"_{name}": parse_time(name, rules.time_format) for name in ORDER_TIMES}
+    parsed = {f"_{name}": parse_time(name, rules.format_of(name)) for name in ORDER_TIMES}
     time = {name: F.col(f"_{name}") for name in ORDER_TIMES}
     checks = {
         "unreadable_time": any_of(F.isnotnull(name) & time[name].isNull() for name in ORDER_TIMES),

@@ -163,7 +163,7 @@ def late_delivery_causes(spark: SparkSession, source: Source) -> DataFrame:
     its items, the carrier if it did not, and unknown if either time is missing.
     """
     market = Marketplace.of(spark, source)
-    limit = F.max(parse_time("shipping_limit_date", market.rules.time_format))
+    limit = F.max(parse_time("shipping_limit_date", market.rules.format_of("shipping_limit_date")))
     limits = market.items.groupBy("order_id").agg(limit.alias("limit"))
     missed_limit = F.col(HANDED_OVER_AT) > F.col("limit")
     cause = F.when(missed_limit, "seller").when(~missed_limit, "carrier").otherwise("unknown")

@@ -46,12 +46,6 @@ def _add_export_arguments(command: argparse.ArgumentParser, output: str) -> None
         metavar="TABLE=FILE",
         help="read a table from this file, folder or wildcard instead of TABLE.csv",
     )
-    command.add_argument(
-        "--whole-files",
-        dest="split_files",
-        action="store_false",
-        help="never share a file between tasks, as some unquoted fields hold quotes",
-    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,7 +84,6 @@ def _run(options: argparse.Namespace) -> None:
         options.output,
         rules=options.rules,
         file_names=dict(options.file),
-        split_files=options.split_files,
         tables_folder=options.tables,
     )
     for name in reports:
@@ -98,8 +91,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    reading = dict(options.file), options.split_files
-    profile = ingest(build_session(), options.input, options.output, *reading)
+    profile = ingest(build_session(), options.input, options.output, dict(options.file))
     print(profile.orderBy("table_name", "column_name").toPandas().to_string(index=False))
 
 

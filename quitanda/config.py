@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from quitanda.schemas import TIME_COLUMNS
+
 
 @dataclass(frozen=True)
 class ComplaintRule:
@@ -60,8 +62,8 @@ class Rules:
     untranslated_category: str = "uncategorized"
     unexplained_reason: str = "Outros / Sem detalhe suficiente"
 
-    # A Spark datetime pattern, for exports whose times are not yyyy-MM-dd HH:mm:ss.
-    time_format: str | None = None
+    # For times that are not yyyy-MM-dd HH:mm:ss: a Spark datetime pattern, or one per column name.
+    time_format: str | Mapping[str, str] | None = None
 
     # The reporting period, both months included.
     first_month: str = "2017-01"
@@ -85,6 +87,14 @@ class Rules:
                 raise ValueError(f"A month is written yyyy-MM, not {month!r}")
         if self.first_month > self.last_month:
             raise ValueError(f"The period {self.first_month} to {self.last_month} is empty")
+        if isinstance(self.time_format, Mapping):
+            for column in self.time_format.keys() - set(TIME_COLUMNS):
+                raise ValueError(f"{column} is none of the time columns {', '.join(TIME_COLUMNS)}")
+
+    def format_of(self, column: str) -> str | None:
+        """The pattern of one column's times; None for standard ones."""
+        formats = self.time_format
+        return formats.get(column) if isinstance(formats, Mapping) else formats
 
     @classmethod
     def from_mapping(cls, changes: Mapping) -> Rules:

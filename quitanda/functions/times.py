@@ -32,7 +32,7 @@ def parse_time(column: str, time_format: str | None = None) -> Column:
     if time_format is None:
         return F.expr(_STANDARD_TIME.format(text=column))
     pattern = F.lit(time_format)
-    is_readable = F.try_to_timestamp(column, pattern).isNotNull()
+    is_readable = F.year(F.try_to_timestamp(column, pattern)).between(1, 9999)
     return F.when(is_readable, F.to_timestamp_ntz(column, pattern))
 
 

@@ -86,7 +86,8 @@ class OrderTable:
         return self.stored.read().select(*ORDER_COLUMNS)
 
     def _month(self, purchase: str = PURCHASED_AT) -> Column:
-        return F.coalesce(month_of(parse_time(purchase, self._rules.time_format)), F.lit(_NO_MONTH))
+        month = month_of(parse_time(purchase, self._rules.format_of(PURCHASED_AT)))
+        return F.coalesce(month, F.lit(_NO_MONTH))
 
 
 def distinct_months(df: DataFrame, *months: Column) -> list[str]:

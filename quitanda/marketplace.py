@@ -149,7 +149,7 @@ class Marketplace:
     def orders_between(self, first: date, last: date) -> DataFrame:
         """The ``orders`` bought from one day to another, both included."""
         orders = self.raw[schemas.ORDERS]
-        if self.rules.time_format is not None:
+        if self.rules.format_of(PURCHASED_AT) is not None:
             return self.orders.where(day_of(PURCHASED_AT).between(first, last))
         # Standard times sort as text, and a filter on the text lets Parquet skip row groups.
         purchase, end = F.col(PURCHASED_AT), last + timedelta(days=1)

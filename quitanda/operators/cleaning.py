@@ -22,7 +22,7 @@ from quitanda.schemas import APPROVED_AT, ORDER_TIMES, PURCHASED_AT
 def parse_order_times(orders: DataFrame, rules: Rules) -> DataFrame:
     """Turn the order times that are still text into timestamps; unreadable ones become null."""
     texts = [name for name, kind in orders.dtypes if name in ORDER_TIMES and kind == "string"]
-    return orders.withColumns({name: parse_time(name, rules.time_format) for name in texts})
+    return orders.withColumns({name: parse_time(name, rules.format_of(name)) for name in texts})
 
 
 def approval_lag(orders: DataFrame) -> DataFrame:

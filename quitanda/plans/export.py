@@ -27,7 +27,7 @@ def write_reports(
 
     def read_back(name: str) -> DataFrame:
         schema = TableSchema(dict(reports[name].dtypes))
-        return read_csv(spark, f"{folder}/{name}.csv", schema, missing_tokens=(), split_files=False)
+        return read_csv(spark, f"{folder}/{name}.csv", schema, missing_tokens=(), in_order=True)
 
     write_sheets(spark, reports, folder)
     return run_together(spark, {name: partial(read_back, name) for name in reports})

@@ -9,26 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quitanda.config import Rules
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
+from quitanda.operators.cleaning import parse_order_times
 from quitanda.operators.profiling import column_profile, row_profile
-from quitanda.schemas import EXPORTS, SCHEMAS, TRANSLATION, InputError
+from quitanda.schemas import EXPORTS, ORDERS, SCHEMAS, TRANSLATION, InputError
 from quitanda.session import run_together
 from quitanda.sources.csv import read_csv
 from quitanda.sources.parquet import store_tables
 
 
 def load_exports(
-    spark: SparkSession,
-    folder: str,
-    file_names: Mapping[str, str] | None = None,
-    split_files: bool = True,
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
     """Open the eight CSV exports of a folder as typed tables, by table name.
 
     A table is read from ``NAME.csv`` unless ``file_names`` gives it another file, folder or
     wildcard. One ``InputError`` lists every missing file and required column. See ``read_csv`` for
-    how fields are read and for ``split_files``.
+    how fields are read.
     """
     file_names = file_names or {}
     unknown = sorted(set(file_names) - set(EXPORTS))
@@ -40,7 +39,7 @@ def load_exports(
         try:
             if name == TRANSLATION:
                 return _read_translation(spark, path)
-            return read_csv(spark, path, SCHEMAS[name], split_files=split_files)
+            return read_csv(spark, path, SCHEMAS[name])
         except InputError as problem:
             return problem
 
@@ -54,24 +53,33 @@ def load_exports(
 def _read_translation(spark: SparkSession, path: str) -> DataFrame:
     """Later lines of this hand-kept file correct earlier ones. It need not number them itself."""
     schema = replace(SCHEMAS[TRANSLATION], optional=("line_no",))
-    lines = read_csv(spark, path, schema, split_files=False)
+    lines = read_csv(spark, path, schema, in_order=True)
     if "line_no" in lines.columns:
         return lines
     return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
 
 
+def import_orders(spark: SparkSession, path: str, time_formats: Mapping[str, str]) -> DataFrame:
+    """An order export as the typed order table, each time read by its own column's pattern.
+
+    A time is null unless its whole field fits the pattern, and parts that the pattern lacks are
+    zero. A column without a pattern holds standard times. Nothing is repaired.
+    """
+    orders = read_csv(spark, path, SCHEMAS[ORDERS])
+    return parse_order_times(orders, Rules(time_format=time_formats))
+
+
 def ingest(
     spark: SparkSession,
     input_folder: str,
     tables_folder: str | None = None,
     file_names: Mapping[str, str] | None = None,
-    split_files: bool = True,
 ) -> DataFrame:
     """Load the exports and report each column's rows, nulls and exact number of distinct values.
 
     With a ``tables_folder``, the tables are stored there as Parquet, ready for any query.
     """
-    tables = load_exports(spark, input_folder, file_names, split_files)
+    tables = load_exports(spark, input_folder, file_names)
     if tables_folder is not None:
         tables = store_tables(spark, tables, tables_folder, "ingestion")
     return column_profile(tables)

@@ -25,7 +25,6 @@ def run_job(
     output_folder: str,
     rules: Rules = Rules(),
     file_names: Mapping[str, str] | None = None,
-    split_files: bool = True,
     tables_folder: str | None = None,
 ) -> dict[str, DataFrame]:
     """Ingest, clean, enrich, report and export. Returns the written reports by export name.
@@ -36,9 +35,9 @@ def run_job(
 
     Missing files and columns, and unreadable numbers, stop the job before it touches the output.
     A rerun, also after a stop midway, replaces the earlier output. See ``load_exports`` for
-    ``file_names`` and ``split_files``.
+    ``file_names``.
     """
-    exports = load_exports(spark, input_folder, file_names, split_files)
+    exports = load_exports(spark, input_folder, file_names)
     if tables_folder is None:
         exports = {name: table.select(SCHEMAS[name].required) for name, table in exports.items()}
     # The CSV text is parsed once. From Parquet, each report then reads only its own columns.

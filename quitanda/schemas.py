@@ -28,6 +28,10 @@ ORDER_STEPS = (PURCHASED_AT, APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT)
 ORDER_TIMES = (*ORDER_STEPS, ESTIMATED_AT)
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIMES)
 
+# All columns that hold times as text.
+REVIEW_TIMES = ("review_creation_date", "review_answer_timestamp")
+TIME_COLUMNS = (*ORDER_TIMES, "shipping_limit_date", *REVIEW_TIMES)
+
 # The numeric columns of a product, as the export spells them.
 PRODUCT_MEASURES = (
     "product_name_lenght",

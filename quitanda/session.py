@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -12,6 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SETTINGS = {
@@ -56,6 +58,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting, such as ``128MB`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -81,7 +89,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions at once, so the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = {

@@ -6,8 +6,10 @@ import codecs
 import csv
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +50,16 @@ DIALECT = {
 }
 
 _BYTE_ORDER_MARK = "\ufeff"
-_LONGEST_HEADER = 64 * 1024
+_USUAL_HEADER_BYTES = 4096
+# The column in which Spark keeps the text of a record that has too few or too many fields.
+_ODD_RECORD = "_odd_record"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
+# The parser ends records at LF, and leaves the CR before it in an unquoted last field.
+_WITHOUT_RETURN = r"""
+    IF({is_last} AND endswith({field}, '\r')
+        AND NOT (contains({field}, ',') OR contains({field}, '\n')),
+        left({field}, length({field}) - 1), {field})
+"""
 # Enough optional digits for the smallest double.
 _NO_EXPONENT = "0.0" + "#" * 339
 
@@ -68,12 +79,24 @@ class Header:
 
 
 def read_header(spark: SparkSession, path: str) -> Header:
-    """The header of the CSV file, folder or wildcard at ``path``."""
-    file = files.first_data_file(spark, path)
-    if file is None:
+    """The header of the CSV file, folder or wildcard at ``path``. All its files must agree."""
+    paths = list(files.data_files(spark, path))
+    if not paths:
         raise InputError(f"There is no CSV file at {path}")
-    start = files.read_start(spark, file, _LONGEST_HEADER)
-    line, line_end = re.match(rb"([^\r\n]*)(\r\n|\n|\r)?", start).groups(b"\n")
+    first = _header_of(spark, paths[0])
+    with ThreadPoolExecutor() as pool:
+        for file, other in zip(paths[1:], pool.map(partial(_header_of, spark), paths[1:])):
+            if (other.line, other.line_end[-1]) != (first.line, first.line_end[-1]):
+                raise InputError(f"{file} has another header than {paths[0]}")
+    return first
+
+
+def _header_of(spark: SparkSession, file: str) -> Header:
+    for size in (_USUAL_HEADER_BYTES * 16**step for step in count()):
+        found = re.match(rb"([^\r\n]*)(\r\n|\n|\r)?", files.read_start(spark, file, size))
+        if found.end() < size:
+            break
+    line, line_end = found.groups(b"\n")
     return Header(line.decode("utf-8-sig"), line_end.decode(), line.startswith(codecs.BOM_UTF8))
 
 
@@ -83,22 +106,27 @@ def read_csv(
     schema: TableSchema,
     *,
     missing_tokens: tuple[str, ...] = MISSING_TOKENS,
-    split_files: bool = True,
+    in_order: bool = False,
 ) -> DataFrame:
     """Read CSV into a typed table, binding the declared columns by their header names.
 
-    Declared columns come first and extra ones follow as text. Empty fields and ``missing_tokens``
-    become null; all other text is kept exactly. A missing file or required column raises
-    ``InputError`` at once. An unreadable number, a record with the wrong number of fields or a file
-    with another header stops the job that meets it, rather than turning into wrong figures.
+    Declared columns come first and extra ones follow as text. Empty fields, ``missing_tokens`` and
+    the fields left off the end of a record become null; all other text is kept exactly. LF and
+    CR LF both end a record, also within one file, and a quote inside an unquoted field is text.
+    So a CR at the very end of a record's last value is dropped, unless that value spans lines or
+    holds a comma.
 
-    A file that would hold up the job is shared between tasks. That needs every field that holds a
-    quote to be quoted; pass ``split_files=False`` for files where this is not so.
+    A missing file or required column, or a file with another header, raises ``InputError`` at once.
+    An unreadable number or a record with too many fields stops the job that meets it, rather than
+    turning into wrong figures.
+
+    A file that would hold up the job is shared between tasks, which gives the same rows in another
+    order. ``in_order`` is for small files whose order matters.
     """
     header = read_header(spark, path)
     schema.require(header.names, path)
-    split = split_files and csv_records.has_oversized_file(spark, path)
-    fields = _read_fields(spark, path, header, split)
+    oversized = None if in_order else csv_records.oversized_files(spark, path)
+    fields = _tidied(_read_fields(spark, path, header, oversized))
     # Data frame exports often start with an index column that has no name.
     fields = fields.toDF(*(name or "_unnamed" for name in header.names))
     declared = [name for name in schema.types if name in fields.columns]
@@ -108,22 +136,33 @@ def read_csv(
     return fields.select([_typed(name, kind, missing) for name, kind in kinds.items()])
 
 
-def _read_fields(spark: SparkSession, path: str, header: Header, split: bool) -> DataFrame:
-    as_text = TableSchema(dict.fromkeys(header.names, "string")).ddl
-    options = {**DIALECT, "mode": "FAILFAST"}
-    if split:
-        lines = csv_records.read_lines(spark, path, header.line_end)
-        if not lines.where(F.col("flips") == 1).isEmpty():
-            records = csv_records.join_records(lines, header.line, header.line_end)
-            return records.select(F.inline(F.array(F.from_csv("text", as_text, options))))
-    return spark.read.options(**options).csv(
-        path,
-        as_text,
-        header=True,
-        enforceSchema=False,
-        multiLine=not split,
-        lineSep=header.line_end,
-    )
+def _read_fields(
+    spark: SparkSession, path: str, header: Header, oversized: Column | None
+) -> DataFrame:
+    as_text = TableSchema(dict.fromkeys([*header.names, _ODD_RECORD], "string")).ddl
+    options = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _ODD_RECORD}
+    line_end = header.line_end[-1]
+    reader = spark.read.options(**options, header=True, multiLine=True, lineSep=line_end)
+    whole = reader.csv(path, as_text)
+    if oversized is None:
+        return whole
+    records = csv_records.read_records(spark, path, oversized, header.line, line_end)
+    shared = records.select(F.inline(F.array(F.from_csv("text", as_text, options))))
+    return shared.union(whole.where(~oversized))
+
+
+def _tidied(fields: DataFrame) -> DataFrame:
+    """Skip blank lines and line ends, and refuse records with more fields than the header has."""
+    names = [f"field_{position}" for position in range(len(fields.columns) - 1)]
+    text = F.col(_ODD_RECORD)
+    is_too_long = text.rlike(rf"\A(?:{_FIELD},){{{len(names)}}}")
+    problem = F.concat(F.lit("A record has more fields than the header: "), text)
+    is_blank = ~F.concat_ws("", names[0], text).rlike(r"[^ \t\r\n]")
+    is_kept = F.when(text.isNull(), True).when(is_too_long, F.raise_error(problem))
+    records = fields.toDF(*names, _ODD_RECORD).where(is_kept.otherwise(~is_blank))
+    ends = [*(f"{_ODD_RECORD} IS NOT NULL AND {after} IS NULL" for after in names[1:]), "TRUE"]
+    values = (_WITHOUT_RETURN.format(field=name, is_last=end) for name, end in zip(names, ends))
+    return records.selectExpr(*values)
 
 
 def _typed(name: str, kind: str, missing: Column) -> Column:

@@ -1,103 +1,141 @@
 """Reading one huge CSV file with many tasks, although its quoted fields span lines.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot tell
-whether it is inside quotes. Counting tells: a line ends inside a field exactly if an odd number of
-quotes has come before. So the file is read as plain lines, in blocks, and a small table of the
-blocks' quote counts lets each block put its own records together.
+whether it is inside quotes. But each line can say how it would end in either case. So the file is
+read as plain lines, in blocks, and a small table of what each block does to the quoting lets each
+block put its own records together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quitanda.operators.joins import is_small
+from quitanda.session import byte_setting
 
-# Whole fields, then a quoted field that is still open.
+# Whole fields, then a quoted field that is still open. Only a field's first character opens it.
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|[^",]*+),)*+{_OPEN_FIELD}\z'
+_ENDS_INSIDE_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
+# These formats can only be decompressed from their start.
+_UNSPLITTABLE = r"\.(?:gz|gzip|deflate|lz4|snappy|zst|zstd)$"
 
-def has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether one file is so large that the other tasks would wait for the one reading it."""
+
+def oversized_files(spark: SparkSession, path: str) -> Column | None:
+    """A filter for the files so large that all other tasks would wait; None if there are none."""
     listing = spark.read.format("binaryFile").load(path)
     if is_small(listing):
-        return False
-    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
-    block = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return largest > max(block, 2 * total / spark.sparkContext.defaultParallelism)
-
-
-def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each line's ``file``, ``block``, ``position`` and ``text``, and if it ``flips`` quoting."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep=line_end).select(
+        return None
+    can_split = ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    size = F.col("_metadata.file_size")
+    largest, total = listing.agg(F.max(F.when(can_split, size)), F.sum(size)).first()
+    block = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    bound = max(block, 2 * total // spark.sparkContext.defaultParallelism)
+    return can_split & (size > bound) if (largest or 0) > bound else None
+
+
+def read_records(
+    spark: SparkSession, path: str, chosen: Column, header: str, line_end: str
+) -> DataFrame:
+    """The ``text`` of each record in the chosen files, without headers and blank lines."""
+    lines = spark.read.text(path, lineSep=line_end).where(chosen)
+    lines = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
-        (quotes % 2).alias("flips"),
     )
+    if _has_simple_lines(lines, header):
+        records = lines.where((F.col("block") > 0) | ~_reads(header))
+    else:
+        records = _join_records(lines, line_end)
+    return records.select("text").where(F.col("text").rlike(r"[^ \t\r]"))
 
 
-def _block_table(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a field, and numbers for the records at its two edges.
+def _reads(header: str) -> Column:
+    return F.col("text").isin(header, f"{header}\r")
+
+
+def _ends_inside(starts_inside: bool) -> Column:
+    """1 if a line that starts so ends inside a quoted field, else 0."""
+    text = F.concat(F.lit('"'), "text") if starts_inside else F.col("text")
+    has_quote = F.col("text").contains('"')
+    return F.when(has_quote, text.rlike(_ENDS_INSIDE_FIELD)).otherwise(starts_inside).cast("int")
+
+
+def _has_simple_lines(lines: DataFrame, header: str) -> bool:
+    """Whether every line is a record, and each file's first block has the header once, on top."""
+    on_top = F.when(F.col("block") == 0, F.col("position"))
+    as_header = F.when(_reads(header), on_top)
+    is_simple = (F.max(_ends_inside(False)) == 0) & F.max(as_header).eqNullSafe(F.min(on_top))
+    return lines.groupBy("file").agg(is_simple.alias("simple")).where("NOT simple").isEmpty()
+
+
+def _so_far(window: WindowSpec) -> dict[str, Column]:
+    """What all steps up to this one do to the quoting, in the terms that describe one step.
 
-    A block's last record has the same number as the piece of it that the next block starts with.
+    A step ends inside a field if ``base + flips`` is odd. Without a ``base``, its start stands in.
     """
+    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.sum("flips").over(window)
+    base = F.last(F.col("base") + F.col("flips") + flips, ignorenulls=True).over(window)
+    return {"all_flips": flips, "last_base": base}
+
+
+def _block_table(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` a field, and in which block that record ``began``."""
+    blocks = lines.groupBy("file", "block").agg(
+        F.max("all_flips").alias("flips"),
+        F.max_by("last_base", "position").alias("base"),
+        F.min("from_inside").alias("never_closes"),
+    )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(F.sum("flips").alias("flips"))
-    blocks = blocks.withColumn("starts_inside", (F.sum("flips").over(in_file) - F.col("flips")) % 2)
+    ends_inside = (F.coalesce("last_base", F.lit(0)) + F.col("all_flips")) % 2
+    blocks = blocks.withColumns(_so_far(in_file))
+    blocks = blocks.withColumn("starts_inside", F.lag(ends_inside, 1, 0).over(in_file))
     # A block without a record of its own only carries on the one before.
-    begins_record = ((F.col("starts_inside") == 0) | (F.col("flips") > 0)).cast("int")
-    last = F.sum(begins_record).over(in_file)
+    with_record = F.when(F.col("starts_inside") * F.col("never_closes") == 0, F.col("block"))
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     return blocks.select(
-        "file", "block", "starts_inside", (last - begins_record).alias("head"), last.alias("tail")
+        "file", "block", "starts_inside", F.max(with_record).over(earlier).alias("began")
     )
 
 
-def _fail(problem: str) -> Column:
-    return F.raise_error(F.concat("file", F.lit(f" {problem}: "), "text"))
-
-
-def join_records(lines: DataFrame, header: str, line_end: str) -> DataFrame:
-    """The ``text`` of each record. Headers are checked and dropped, and so are blank lines."""
+def _join_records(lines: DataFrame, line_end: str) -> DataFrame:
     block = Window.partitionBy("file", "block").orderBy("position")
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    # Everything below starts from this one shuffle, so the files are read only once.
+    lines = (
+        lines.repartition("file", "block")
+        .withColumns({"from_outside": _ends_inside(False), "from_inside": _ends_inside(True)})
+        .withColumns({"flips": outside * (1 - inside), "base": F.when(outside == inside, inside)})
+        .withColumns(_so_far(block))
+    )
+    ends_record = 1 - (F.coalesce("last_base", "starts_inside") + F.col("all_flips")) % 2
     whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends_inside = (F.col("starts_inside") + F.sum("flips").over(so_far)) % 2
-    ends_record = 1 - F.col("ends_inside")
+    continues = F.coalesce(1 - F.lag("ends_record").over(block), "starts_inside") == 1
     # The broadcast table has one row per block.
     marked = (
         lines.join(F.broadcast(_block_table(lines)), ["file", "block"])
-        .withColumn("ends_inside", ends_inside)
+        .withColumn("ends_record", ends_record)
         .withColumns(
             {
-                "continues": F.col("ends_inside") != F.col("flips"),
-                "record": F.sum(ends_record).over(so_far) - ends_record,
-                "records": F.sum(ends_record).over(whole),
+                "is_piece": continues | (F.col("ends_record") == 0),
+                "record": F.sum("ends_record").over(block) - F.col("ends_record"),
+                "records": F.sum("ends_record").over(whole),
             }
         )
     )
+    data = marked.where((F.col("block") > 0) | (F.col("record") > 0))
 
-    is_header = (F.col("block") == 0) & (F.col("record") == 0)
-    from_outside = F.concat(F.when(F.col("continues"), '"').otherwise(""), "text")
-    is_stray = (F.col("ends_inside") == 1) & ~from_outside.rlike(_ENDS_INSIDE_FIELD)
-    data = marked.where(
-        F.when(is_header & (F.col("text") != header), _fail("has another header"))
-        .when(is_stray, _fail("cannot be split, as an unquoted field holds a quote"))
-        .otherwise(~is_header)
-    )
-
-    is_piece = F.col("continues") | (F.col("ends_inside") == 1)
+    # The unfinished record at a block's end has no number, and nor have its pieces in later blocks.
     is_head = (F.col("record") == 0) & (F.col("starts_inside") == 1)
-    is_inner = ~is_head & (F.col("record") < F.col("records"))
-    edge = F.when(is_head, F.col("head")).otherwise(F.col("tail"))
+    number = F.when(~is_head & (F.col("record") < F.col("records")), F.col("record"))
     pieces = F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"]
     joined = (
-        data.where(is_piece)
-        .groupBy("file", edge, F.when(is_inner, F.col("record")))
+        data.where("is_piece")
+        .groupBy("file", F.when(is_head, F.col("began")).otherwise(F.col("block")), number)
         .agg(F.array_join(pieces, line_end).alias("text"))
     )
-    single = data.where(~is_piece & (F.col("text") != ""))
-    return single.select("text").unionByName(joined.select("text"))
+    return data.where("NOT is_piece").select("text").unionByName(joined.select("text"))

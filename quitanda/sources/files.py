@@ -62,8 +62,8 @@ def claim(spark: SparkSession, path: str, job: str) -> None:
         write_bytes(spark, marker, job.encode(), overwrite=True)
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """One non-empty file among those that Spark would read for a file, folder or wildcard."""
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The non-empty files that Spark would read for a file, folder or wildcard."""
     system, location = _resolve(spark, pattern)
 
     def files_among(statuses) -> Iterator[str]:
@@ -74,7 +74,12 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
             elif status.getLen() > 0 and not _is_hidden(status.getPath().getName()):
                 yield status.getPath().toString()
 
-    return next(files_among(system.globStatus(location) or ()), None)
+    return files_among(system.globStatus(location) or ())
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """One of the ``data_files``, if there is any."""
+    return next(data_files(spark, pattern), None)
 
 
 def read_start(spark: SparkSession, path: str, size: int) -> bytes:

@@ -63,7 +63,7 @@ def start_complaint_reasons(
     reviews: DataFrame, folder: str, rules: Rules = Rules(), interval: str | None = None
 ) -> StreamingQuery:
     """Keep the complaints per reason stored in ``folder``, for the week from each midnight."""
-    answered = parse_time("review_answer_timestamp", rules.time_format)
+    answered = parse_time("review_answer_timestamp", rules.format_of("review_answer_timestamp"))
     weeks = (
         complaints(reviews, rules)
         .withColumn("answered", answered)

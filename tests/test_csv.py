@@ -12,7 +12,7 @@ import pytest
 from quitanda import InputError
 from quitanda.schemas import TableSchema
 from quitanda.session import settings
-from quitanda.sources.csv import MISSING_TOKENS, read_csv, write_csv, write_sheets
+from quitanda.sources.csv import MISSING_TOKENS, read_csv, read_header, write_csv, write_sheets
 from tests.support import assert_same_rows, plan_text, rows_of
 
 SCHEMA = TableSchema({"id": "int", "title": "string", "text": "string"})
@@ -83,13 +83,55 @@ def test_large_file_without_line_breaks_is_split_without_a_shuffle(
         assert_same_rows(rows_of(table), as_read(rows))
 
 
-def test_stray_quote_stops_a_split_read_but_not_a_whole_one(spark, tmp_path):
-    path = tmp_path / "t.csv"
-    path.write_text("id,title,text\n" + '1,tela,de 5"\n' * 50)
-    with settings(spark, in_blocks(100)):
-        assert rows_of(read_csv(spark, str(path), SCHEMA, split_files=False))[49][2] == 'de 5"'
-        with pytest.raises(Exception, match="cannot be split"):
-            read_csv(spark, str(path), SCHEMA).collect()
+# Records as they stand in a file, each with the row that it means.
+IRREGULAR = [
+    ('1,TV 42" quebrada,fim', (1, 'TV 42" quebrada', "fim")),
+    ('2,tela,de 5"', (2, "tela", 'de 5"')),
+    ('3,"a\r\nb","c\nd"', (3, "a\r\nb", "c\nd")),
+    ('4,de 5","e\r\n\r\n""f"",\ng\r"', (4, 'de 5"', 'e\r\n\r\n"f",\ng\r')),
+    ("5,curto", (5, "curto", None)),
+    ("6", (6, None, None)),
+    ('7,"a, b,\nc, d"', (7, "a, b,\nc, d", None)),
+    ("8, a , b ", (8, " a ", " b ")),
+    (",", (None, None, None)),
+    ("", None),
+    ("  ", None),
+]
+
+
+@pytest.mark.parametrize("with_breaks", [True, False])
+@pytest.mark.parametrize("changes", [{}, in_blocks(97)], ids=["whole", "in blocks"])
+def test_irregular_files_give_the_same_rows_at_every_size(spark, tmp_path, changes, with_breaks):
+    records = [record for record in IRREGULAR if with_breaks or "\n" not in record[0]] * 12
+    line_ends = random.Random(0).choices(("\n", "\r\n"), k=len(records))
+    body = "".join(text + line_end for (text, _), line_end in zip(records, line_ends)).encode()
+    (tmp_path / "a.csv").write_bytes(b"id,title,text\n" + body)
+    (tmp_path / "b.csv").write_bytes(b"id,title,text\r\n" + body)
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"id,title,text\n" + body, compresslevel=0))
+    with settings(spark, changes):
+        table = read_csv(spark, str(tmp_path), SCHEMA)
+        assert ("FileScan text" in plan_text(table)) == bool(changes)
+        assert_same_rows(rows_of(table), 3 * [row for _, row in records if row])
+        assert table.count() == 3 * sum(row is not None for _, row in records)
+
+
+def test_large_compressed_file_is_left_to_one_streaming_parser(spark, tmp_path):
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b'id,title,text\n1,"a\nb",c\n'))
+    with settings(spark, in_blocks(8)):
+        table = read_csv(spark, str(tmp_path), SCHEMA)
+        assert "Exchange" not in plan_text(table) and rows_of(table) == [(1, "a\nb", "c")]
+
+
+def test_records_of_a_split_file_come_from_one_scan(spark, tmp_path):
+    path = write_with_python(tmp_path / "t.csv", garbled_rows(60))
+    with settings(spark, {**in_blocks(500), "spark.sql.adaptive.enabled": "false"}):
+        assert plan_text(read_csv(spark, path, SCHEMA)).count("FileScan text") == 1
+
+
+def test_header_is_read_to_its_end(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b"x" * 70_000 + b",id,title,text\r\n")
+    header = read_header(spark, str(tmp_path))
+    assert (header.names[1:], header.line_end) == (list(SCHEMA.types), "\r\n")
 
 
 def test_only_whole_tokens_are_missing_values(spark, tmp_path):
@@ -126,7 +168,7 @@ def test_files_with_different_headers_are_never_mixed(spark, tmp_path, changes):
 @pytest.mark.parametrize("changes", [{}, in_blocks(8)])
 def test_record_with_an_unquoted_comma_is_not_cut_short(spark, tmp_path, changes):
     (tmp_path / "t.csv").write_text('id,title,text\n\n1,a,"b\nc"\n2,bom, mas caro,fim\n')
-    with settings(spark, changes), pytest.raises(Exception, match="MALFORMED"):
+    with settings(spark, changes), pytest.raises(Exception, match="more fields than the header"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
 
 
