@@ -33,7 +33,7 @@ def deliveries_by_month(raw_orders: DataFrame, rules: Rules) -> DataFrame:
 
 
 class DeliveryReport:
-    """The report, stored with one part per month. ``refreshed`` marks the months redone."""
+    """The report, stored with one part per month. ``refreshed`` marks the changed months."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()) -> None:
         self.stored = VersionedTable(spark, path)
@@ -54,19 +54,19 @@ class DeliveryReport:
         changes = materialized(latest_changes(updates).select(*ORDER_COLUMNS), "changes")
         exported = orders.select(*ORDER_COLUMNS)
         replaced = exported.join(changes, "order_id", "left_semi")
-        month = month_of(parse_time(PURCHASED_AT, self._rules.time_format))
-        touched = replaced.unionByName(changes).select(month.alias("ano_mes"))
+        month = month_of(parse_time(PURCHASED_AT, self._rules.format_of(PURCHASED_AT)))
+        touched = distinct_months(replaced.unionByName(changes), month)
         # A month redone before may hold an order that a newer change has moved on.
-        redone_before = self.stored.read().where("refreshed").select("ano_mes")
-        months = distinct_months(touched.union(redone_before), F.col("ano_mes"))
+        redone_before = distinct_months(self.stored.read().where("refreshed"), F.col("ano_mes"))
+        months = sorted({*touched, *redone_before})
         if not months:
             return months
-        if self._rules.time_format is None:
+        if self._rules.format_of(PURCHASED_AT) is None:
             # Changes concern recent months, and a filter on the text lets Parquet skip older ones.
             exported = exported.where(F.col(PURCHASED_AT) >= months[0])
         current = exported.join(changes, "order_id", "left_anti").unionByName(changes)
         report = deliveries_by_month(current, self._rules).where(F.col("ano_mes").isin(months))
-        redone = report.withColumn("refreshed", F.lit(True))
+        redone = report.withColumn("refreshed", F.col("ano_mes").isin(touched))
         self.stored.replace_parts(redone, F.col("ano_mes"), dropped=months)
         return months
 

@@ -92,6 +92,20 @@ def test_refresh_takes_an_order_out_of_a_month_that_an_earlier_change_put_it_in(
     assert rows_of(report.stored.read()) == [("2018-08", 1, 0, 0, True)]
 
 
+def test_two_refreshes_equal_a_fresh_build_flags_included(spark, tmp_path):
+    exported, first = orders(spark, {"a": JUNE, "b": JULY}), change(spark, 1, 5, "a", JULY)
+    both = first.union(change(spark, 2, 6, "a", AUGUST))
+    for name, feeds in {"twice": (first, both), "fresh": (both,)}.items():
+        report = DeliveryReport(spark, str(tmp_path / name))
+        report.start(exported)
+        for feed in feeds:
+            report.refresh(exported, feed)
+        assert sorted(rows_of(report.stored.read())) == [
+            ("2018-07", 1, 0, 0, False),
+            ("2018-08", 1, 0, 0, True),
+        ]
+
+
 def test_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
