@@ -43,7 +43,7 @@ def product_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named by its smallest product id. A product without links is a group of its own.
     """
     baskets = _product_baskets(spark, source)
-    components = materialized(connected_components(baskets.links()), "components")
+    components = connected_components(baskets.links())
     groups = components.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

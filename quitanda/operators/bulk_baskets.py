@@ -17,11 +17,9 @@ from quitanda.functions.numbers import total
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.graphs import both_directions, ordered_ends
 from quitanda.operators.joins import HotKeys, lookup, tiled_join
+from quitanda.operators.twins import find_twins
 from quitanda.sources.parquet import materialized
 
-# An item in more bulk baskets than this stands for itself, so no row holds a long list of them.
-_LONGEST_TWIN_KEY = 32
-
 
 class BulkBaskets:
     """Large baskets, given as stored, distinct rows of ``basket``, ``item`` and basket ``size``."""
@@ -43,9 +41,12 @@ class BulkBaskets:
             {
                 "rarer": F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")),
                 "item": F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")),
+                "baskets": F.least("baskets_a", "baskets_b"),
             }
         )
-        probes = probes.join(self.members.select(F.col("item").alias("rarer"), "basket"), "rarer")
+        places = lookup(self.members, self._twins.select("item", "baskets"), "item")
+        places = places.select(F.col("item").alias("rarer"), "basket", "baskets")
+        probes = tiled_join(probes.drop("baskets_a", "baskets_b"), places, "rarer", "baskets")
         hubs = HotKeys.find(both_directions(pairs).withColumnRenamed("a", "item"), "item")
         hits = hubs.salted(probes).join(hubs.copied(self.members), ["basket", *hubs.join_columns])
         return (
@@ -56,11 +57,13 @@ class BulkBaskets:
 
     def repeated_pairs(self) -> DataFrame:
         """The pairs ``a`` < ``b`` that are ``together`` in several baskets. Twins come twice."""
-        pairs = self._repeated_representatives()
+        pairs = stored = materialized(self._repeated_representatives(), "representative-pairs")
         sizes = self._twins.where(F.col("item") == F.col("twin")).select("twin", "twins")
+        for end in ("a", "b"):
+            pairs = lookup(pairs, sizes.toDF(end, f"twins_{end}"), end, keys_from=stored)
         for end in ("a", "b"):
             items = self._twins.select("twin", "twins", F.col("item").alias(end))
-            sized = pairs.withColumnRenamed(end, "twin").join(sizes, "twin")
+            sized = pairs.withColumnsRenamed({end: "twin", f"twins_{end}": "twins"})
             pairs = tiled_join(sized, items, "twin", "twins").drop("twin", "twins")
         return pairs.where(F.col("a") != F.col("b")).select(*ordered_ends("a", "b"), "together")
 
@@ -87,26 +90,8 @@ class BulkBaskets:
 
     @cached_property
     def _twins(self) -> DataFrame:
-        """One row per ``item``.
-
-        It has the item's number of ``baskets``, its ``anchor`` as size and basket, and its
-        representative ``twin`` with the number of ``twins`` that this stands for.
-        """
-        items = self.members.groupBy("item").agg(
-            F.count("*").alias("baskets"),
-            F.max(F.struct("size", "basket")).alias("anchor"),
-        )
-        in_few = items.where(F.col("baskets") <= _LONGEST_TWIN_KEY).select("item")
-        lists = (
-            lookup(self.members, in_few, "item")
-            .groupBy("item")
-            .agg(F.sort_array(F.collect_list("basket")).alias("list"))
-        )
-        key = F.to_json(F.struct("list", F.when(F.isnull("list"), F.col("item")).alias("alone")))
-        keyed = items.join(lists, "item", "left").withColumn("key", key).drop("list")
-        keyed = materialized(keyed, "twin-keys")
-        groups = keyed.groupBy("key").agg(F.min("item").alias("twin"), F.count("*").alias("twins"))
-        return materialized(lookup(keyed, groups, "key").drop("key"), "twins")
+        """The rows of ``find_twins``, with each item's ``anchor`` as size and basket."""
+        return find_twins(self.members, F.max(F.struct("size", "basket")).alias("anchor"))
 
     @cached_property
     def _representatives(self) -> DataFrame:

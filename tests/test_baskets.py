@@ -9,10 +9,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quitanda import Marketplace
+from quitanda.analytics.joint_purchases import product_centrality, product_groups
+from quitanda.operators import bulk_baskets, twins
 from quitanda.operators.baskets import Baskets
 from quitanda.operators.graphs import connected_components, pagerank
-from quitanda.session import settings
-from tests.support import AS_IF_HUGE, assert_same_rows, rows_of
+from quitanda.schemas import ITEMS
+from quitanda.session import settings, shared_folder
+from quitanda.sources import files
+from quitanda.sources.parquet import materialized
+from tests.support import AS_IF_HUGE, assert_same_rows, recording, rows_of
 
 
 def awkward_baskets() -> dict[str, set[str]]:
@@ -84,6 +90,39 @@ def test_huge_overlapping_baskets_are_not_expanded(spark):
     }
 
 
+def test_many_copies_of_a_huge_order_cost_no_pairs(spark):
+    items = spark.range(40 * 5000).selectExpr(
+        "string(id % 40) AS order_id",
+        "string(id div 40) AS product_id",
+        "1d AS price",
+        "1d AS freight_value",
+    )
+    market = Marketplace({ITEMS: items})
+    with recording(bulk_baskets, "tiled_join") as joins:
+        groups = product_groups(spark, market).groupBy("group_id", "group_size").count()
+        central = product_centrality(spark, market, iterations=2).toPandas()
+    assert rows_of(groups) == [("0", 5000, 5000)]
+    assert list(central.neighbours) == [4999] * 5000
+    assert list(central.score) == pytest.approx([1 / 5000] * 5000)
+    assert joins and all(joined.count() <= 40 for _, joined in joins)
+
+
+def test_items_with_one_digest_are_twins_only_if_their_baskets_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(twins, "_digest", lambda: F.count("*"))
+    baskets = {"a": "12", "b": "12", "c": "13", "d": "123", "e": "123", "f": "3"}
+    rows = [(basket, item) for item in baskets for basket in baskets[item]]
+    members = materialized(spark.createDataFrame(rows, "basket string, item string"), "test")
+    found = rows_of(twins.find_twins(members).select("item", "twin", "twins"))
+    assert sorted(found) == list(zip("abcdef", "abcddf", (1, 1, 1, 2, 2, 1)))
+
+
+def test_components_leave_only_their_result_behind(spark):
+    before = set(files.children(spark, shared_folder(spark), with_hidden=True))
+    components = connected_components(spark.range(6).selectExpr("id AS a", "id + 1 AS b"))
+    (left,) = set(files.children(spark, shared_folder(spark), with_hidden=True)) - before
+    assert left.startswith("components") and components.count() == 7
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     dice = random.Random(0)
     edges = [(n, n + 1) for n in range(1000)]
