@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,17 @@ from quitanda.marketplace import Marketplace, Source
 from quitanda.models import DEFAULT_SPLIT
 from quitanda.sources.parquet import materialized
 
-# The model knows at most this many terms, the most common ones, which bounds its size.
-_VOCABULARY = 2**18
+# Every term is hashed to one of this many weights, which fixes the model's size.
+_WEIGHTS = 2**18
+_CREATED_AT = "review_creation_date"
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add ``terms``: the message's words and word pairs. Pairs tell 'no defect' from 'defect'."""
+def _with_features(reviews: DataFrame) -> DataFrame:
+    """Add ``features``: all the words and word pairs. Pairs tell 'no defect' from 'defect'."""
     worded = reviews.withColumn("words", words(without_accents("review_comment_message")))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    return paired.withColumn("terms", F.array_union("words", "pairs"))
+    hashing = HashingTF(numFeatures=_WEIGHTS, binary=True, inputCol="terms", outputCol="features")
+    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
 def predict_bad_review(
@@ -33,25 +35,22 @@ def predict_bad_review(
 ) -> DataFrame:
     """For each message from ``split`` on, how likely its wording makes a score of 1 or 2.
 
-    The vocabulary and the logistic regression are fitted on the earlier reviews only.
+    The logistic regression is fitted on the earlier reviews only, and on every term that they hold.
     """
     market = Marketplace.of(spark, source)
     reviews = market.reviews.where(F.col("review_score").between(1, 5) & has_message(market.rules))
-    reviews = _with_terms(reviews.withColumn("is_bad", F.col("review_score") <= 2))
-    created = day_of(parse_time("review_creation_date", market.rules.time_format))
-    training = reviews.where(created < split).select("terms", F.col("is_bad").cast("double"))
+    reviews = _with_features(reviews.withColumn("is_bad", F.col("review_score") <= 2))
+    created = day_of(parse_time(_CREATED_AT, market.rules.format_of(_CREATED_AT)))
+    training = reviews.where(created < split).select("features", F.col("is_bad").cast("double"))
     training = materialized(training, "review-terms")
     scored = reviews.where(created >= split)
 
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, minDF=2
-    ).fit(training)
     usual = training.agg(F.avg("is_bad")).first()[0] or 0.0
     probability = F.lit(usual)
-    if vocabulary.vocabulary and 0 < usual < 1:
+    if 0 < usual < 1:
         learner = LogisticRegression(
             labelCol="is_bad", regParam=0.001, standardization=False, maxIter=40, tol=1e-3
         )
-        scored = learner.fit(vocabulary.transform(training)).transform(vocabulary.transform(scored))
+        scored = learner.fit(training).transform(scored)
         probability = vector_to_array("probability")[1]
     return scored.select("review_id", "order_id", "is_bad", probability.alias("bad_probability"))

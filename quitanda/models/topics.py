@@ -9,31 +9,23 @@ scaled word counts capture exactly that.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Interaction,
-    Normalizer,
-    StandardScaler,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.business import is_complaint
 from quitanda.functions.text import without_accents, words
 from quitanda.marketplace import Marketplace, Source
-from quitanda.operators.aggregates import stacked, top_k, value_counts
+from quitanda.operators.aggregates import stacked, value_counts
+from quitanda.operators.spectral import with_components
 from quitanda.sources.parquet import materialized
 
-# Themes are learned from this many words, the most common ones, which bounds the model's size.
-_VOCABULARY = 1000
+# Every word is hashed to one of this many columns, which fixes the model's size.
+_COLUMNS = 2**16
 _WORDS_PER_LABEL = 8
 # The share of the mean word frequency that is added to every word's.
 _RARE_WORD_DAMPING = 0.3
@@ -57,59 +49,53 @@ def _worded_complaints(market: Marketplace) -> DataFrame:
     return materialized(complaints, "complaint-terms")
 
 
-def _clustered(complaints: DataFrame, frequencies: Mapping[str, int], topics: int) -> DataFrame:
-    """Add ``topic`` to complaints that each have a word of the vocabulary."""
+def _clustered(complaints: DataFrame, topics: int) -> DataFrame:
+    """Add ``topic`` to complaints that each have a word."""
+    hashed = F.transform("terms", lambda word: F.pmod(F.xxhash64(word), F.lit(_COLUMNS)))
+    rows = complaints.withColumn("columns", hashed)
+    counts = value_counts(rows, F.explode("columns"), "column", "count").toArrow()
+    used, frequencies = (column.to_numpy() for column in counts.columns)
     # Common words and long messages count for less. The added means keep rare words and one-phrase
     # messages from forming themes of their own.
-    uses = sum(frequencies.values())
-    floor = _RARE_WORD_DAMPING * uses / len(frequencies)
-    weights = Vectors.dense([(frequency + floor) ** -0.5 for frequency in frequencies.values()])
-    damped = complaints.withColumn("damping", (F.size("terms") + uses / complaints.count()) ** -0.5)
-    embedding = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "counts"),
-            Interaction(inputCols=["counts", "damping"], outputCol="damped"),
-            ElementwiseProduct(scalingVec=weights, inputCol="damped", outputCol="scaled"),
-            PCA(k=min(topics - 1, len(frequencies)), inputCol="scaled", outputCol="projected"),
-            StandardScaler(withMean=True, withStd=False, inputCol="projected", outputCol="centred"),
-            Normalizer(inputCol="centred", outputCol="features"),
-        ]
-    )
-    points = embedding.fit(damped).transform(damped)
+    scales = np.zeros(_COLUMNS)
+    scales[used] = (frequencies + _RARE_WORD_DAMPING * frequencies.mean()) ** -0.5
+    mean_length = int(frequencies.sum()) / complaints.count()
+    rows = rows.withColumn("weight", (F.size("terms") + mean_length) ** -0.5)
+
+    placed = with_components(rows, scales, topics - 1)
+    placed = placed.select(*complaints.columns, array_to_vector("components").alias("centred"))
+    points = Normalizer(inputCol="centred", outputCol="features").transform(placed)
+    points = materialized(points.drop("centred"), "complaint-points")
     clusters = KMeans(k=topics, seed=0, maxIter=50, tol=0.01, predictionCol="topic").fit(points)
-    return materialized(clusters.transform(points).select(*complaints.columns, "topic"), "topics")
+    return clusters.transform(points).drop("features")
 
 
-def _labels(clustered: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _labels(clustered: DataFrame) -> DataFrame:
     """Each ``topic`` with the ``topic_words`` that are both frequent in it and particular to it."""
     said = clustered.select("topic", F.explode("terms").alias("word"))
-    counts = said.where(F.col("word").isin(vocabulary)).groupBy("topic", "word").count()
     own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    # A topic's list has at most one entry per word of the vocabulary.
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return (
-        counts.withColumn("rank", -F.col("count") * own_share)
-        .groupBy("topic")
-        .agg(F.array_join(F.slice(ranked, 1, _WORDS_PER_LABEL), " ").alias("topic_words"))
-    )
+    counts = said.groupBy("topic", "word").count().withColumn("merit", F.col("count") * own_share)
+    # Spark trims each task to the limit before this window's shuffle.
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("merit"), "word"))
+    best = counts.withColumn("place", place).where(F.col("place") <= _WORDS_PER_LABEL)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(ranked, " ").alias("topic_words"))
 
 
 def complaint_topics(spark: SparkSession, source: Source, topics: int = 6) -> DataFrame:
     """Each complaint with its main theme, ``topic``, and that theme's typical ``topic_words``.
 
-    Both are null for a message that has none of the commonly used words.
+    Both are null only for a message without words, not counting stop words and very short ones.
     """
     if topics < 2:
         raise ValueError("It takes at least two topics to tell complaints apart")
     complaints = _worded_complaints(Marketplace.of(spark, source))
-    counts = value_counts(complaints, F.explode("terms"), "word", "count").where("count > 1")
-    frequencies = dict(top_k(counts, "count", "word", _VOCABULARY).collect())
-    if not frequencies:
+    has_word = F.size("terms") > 0
+    if complaints.where(has_word).isEmpty():
         no_topic = {"topic": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
         return complaints.drop("terms").withColumns(no_topic)
 
-    has_known_word = F.exists("terms", lambda word: word.isin(list(frequencies)))
-    clustered = _clustered(complaints.where(has_known_word), frequencies, topics)
+    clustered = _clustered(complaints.where(has_word), topics)
     # The broadcast table has one row per topic.
-    labelled = clustered.join(F.broadcast(_labels(clustered, list(frequencies))), "topic")
-    return stacked([complaints.where(~has_known_word), labelled]).drop("terms")
+    labelled = clustered.join(F.broadcast(_labels(clustered)), "topic")
+    return stacked([complaints.where(~has_word), labelled]).drop("terms")
