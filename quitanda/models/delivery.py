@@ -23,7 +23,7 @@ from quitanda.marketplace import Marketplace, Source
 from quitanda.models import DEFAULT_SPLIT
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.joins import lookup
-from quitanda.schemas import ESTIMATED_AT, PRODUCTS, PURCHASED_AT
+from quitanda.schemas import DELIVERED_AT, ESTIMATED_AT, PRODUCTS, PURCHASED_AT
 from quitanda.sources.parquet import materialized
 
 FEATURES = (
@@ -183,7 +183,10 @@ def predict_lead_time(
 def open_order_risk(spark: SparkSession, source: Source) -> DataFrame:
     """The risk of arriving late of every order still under way, learned from all deliveries."""
     market = Marketplace.of(spark, source)
-    under_way = market.orders.where(is_open(market.rules) & F.isnotnull(PURCHASED_AT))
+    # An order with a delivery time has arrived, whatever its status says.
+    under_way = market.orders.where(
+        is_open(market.rules) & F.isnotnull(PURCHASED_AT) & F.isnull(DELIVERED_AT)
+    )
     orders = stacked([_timed_deliveries(market), under_way])
     examples = delivery_examples(market, orders, F.col("lead_time_dias").isNotNull())
     scored = _fit_and_score(examples, F.col("entregue_atrasado").cast("double"), "binomial")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.numbers import total
@@ -22,6 +22,9 @@ from quitanda.sources.parquet import materialized
 # Half-lives in days. Volume moves faster than the split between states.
 _VOLUME_HALF_LIFE = 56
 _SHARE_HALF_LIFE = 180
+# The trend is halved for a history whose equal weekdays lie this many days from their mean, and
+# counts more and more as the history grows.
+_TREND_DOUBT_DAYS = 7
 
 
 def _weight(start: date, half_life: int) -> Column:
@@ -45,12 +48,12 @@ def _national_model(history: DataFrame, start: date) -> DataFrame:
         return F.try_divide(F.sum(weight * value), F.sum(weight))
 
     orders, day = F.col("orders"), F.datediff("purchase_date", F.lit(start)).cast("double")
-    slope = F.try_divide(
-        mean(day * orders) - mean(day) * mean(orders), mean(day * day) - mean(day) * mean(day)
-    )
-    # Over fewer than four weeks, the weekly rhythm would pass for a trend.
-    slope = F.coalesce(F.when(F.count("*") >= 28, slope), F.lit(0.0))
     weekday = F.weekday("purchase_date")
+    # Only equal weekdays are compared, so the weekly rhythm cannot pass for a trend.
+    alike = Window.partitionBy(weekday)
+    usual_day = F.try_divide(F.sum(F.col("weight") * day).over(alike), F.sum("weight").over(alike))
+    days, offset = days.withColumn("offset", day - usual_day), F.col("offset")
+    slope = mean(offset * orders) / (mean(offset * offset) + _TREND_DOUBT_DAYS**2)
     factors = [F.try_divide(mean(orders, weekday == number), mean(orders)) for number in range(7)]
     return days.agg(
         F.struct(

@@ -1,13 +1,15 @@
 """Which products to offer each buyer next.
 
-Products that people buy close together in their histories are related. As with words in a text,
-each purchase is compared with its few neighbours, so a reseller's long history counts in full and
-still costs the same per purchase as anybody's.
-
-A product's score for a buyer is the best of its chance with anybody and its chance next to each
-product that they own. Every such source keeps a list of offers, best first. A buyer who owns n
-products finds their exact top k among the first k + n places of their lists, so nobody is compared
-with the whole catalogue.
+Two products are related by the number of buyers who have both, however far apart they bought them.
+A product's score for a buyer is the best of its chance with anybody and its chance beside each
+product that they own. The result is that of scoring the whole catalogue for everybody, without
+doing so:
+
+* Products with exactly the same buyers are twins. They score alike and are owned together, so one
+  stands for all until the offers are written out.
+* Every source of scores keeps a list of offers, best first. A buyer reads one page of each of their
+  lists, and reads on only where the list could still beat the last of their best offers (Fagin,
+  Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001).
 """
 
 from __future__ import annotations
@@ -18,98 +20,107 @@ from pyspark.sql import functions as F
 from quitanda.analytics.customers import PERSON
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
-from quitanda.operators.graphs import both_directions, ordered_ends
+from quitanda.operators.baskets import Baskets
+from quitanda.operators.graphs import both_directions
 from quitanda.operators.joins import lookup
-from quitanda.operators.ordering import SortedGroups, Sum, row_number
-from quitanda.schemas import PURCHASED_AT
-from quitanda.sources.parquet import materialized
+from quitanda.operators.ordering import Neighbour, SortedGroups, row_number
+from quitanda.operators.twins import find_twins
+from quitanda.sources.parquet import WorkTables, materialized
 
-# Two products of a history are neighbours if they are at most this many places apart.
-CONTEXT = 4
 # A product's buyers are pooled with this many average ones, so that a few cannot mislead.
 PRIOR_BUYERS = 50
 
-# Lists are fetched in pages. The first has this many places, and each one after doubles the length.
-_FIRST_PAGE = 16
+_PAGE = 16
 
 
 def purchase_histories(market: Marketplace) -> DataFrame:
-    """Each ``buyer`` and ``product`` once, with its ``step`` in the order of first purchase and the
-    number of products ``owned``."""
-    orders = market.with_customer(market.orders, PERSON).select("order_id", PERSON, PURCHASED_AT)
-    firsts = (
-        lookup(market.items.where(F.col("product_id").isNotNull()), orders, "order_id")
-        .groupBy(F.col(PERSON).alias("buyer"), F.col("product_id").alias("product"))
-        .agg(F.min(PURCHASED_AT).alias("bought_at"))
-    )
-    in_order = SortedGroups.of(firsts, by=["buyer"], order=["bought_at", "product"])
-    histories = in_order.with_columns(step=row_number(), owned=Sum(F.lit(1), "group")).rows()
-    return materialized(histories.drop("bought_at"), "histories")
-
-
-def _neighbours(histories: DataFrame) -> DataFrame:
-    """Products ``a`` < ``b`` that are neighbours for several buyers, and for how many."""
-    steps_on = F.sequence(F.col("step") + 1, F.least(F.col("step") + CONTEXT, F.col("owned")))
-    earlier = histories.where(F.col("step") < F.col("owned")).select(
-        "buyer", F.col("product").alias("earlier"), F.explode(steps_on).alias("step")
-    )
-    pairs = earlier.join(histories, ["buyer", "step"]).groupBy(*ordered_ends("earlier", "product"))
-    return pairs.count().where(F.col("count") > 1)
-
-
-def _offer_lists(histories: DataFrame) -> DataFrame:
-    """Each ``source`` product's list of offers: ``product``, ``score`` and ``place``.
+    """Each ``buyer`` and ``product`` once."""
+    orders = market.with_customer(market.orders, PERSON).select("order_id", PERSON)
+    bought = lookup(market.items.where(F.col("product_id").isNotNull()), orders, "order_id")
+    return bought.select(PERSON, "product_id").toDF("buyer", "product").distinct()
+
+
+def _page_key(page: Column) -> Column:
+    return F.concat_ws(":", page, "source").alias("page_key")
+
+
+def _offer_pages(baskets: Baskets, work: WorkTables) -> DataFrame:
+    """The lists by ``page_key``: each page's ``offers``, and the ``following`` one if there is any.
 
     The list with a null source is for anybody: all products by their share of buyers.
     """
-    people = histories.agg(F.count_if(F.col("step") == 1)).scalar()
-    products = histories.groupBy("product").agg(F.count("*").alias("buyers"))
-    products = materialized(products.withColumn("share", F.col("buyers") / people), "shares")
-
-    pairs = both_directions(materialized(_neighbours(histories), "neighbours"))
+    products = baskets.baskets_per_item().toDF("product", "buyers")
+    products = work.add(products.withColumn("share", F.col("buyers") / baskets.count()), "shares")
+    pairs = both_directions(work.add(baskets.repeated_pairs(), "pairs"))
     pairs = pairs.withColumnsRenamed({"a": "source", "b": "product"})
     related = lookup(pairs, products.select(F.col("product").alias("source"), "buyers"), "source")
     related = lookup(related, products.drop("buyers"), "product", keys_from=pairs)
     # Any two products meet once by chance, so the first meeting is not counted.
-    pooled = F.col("count") - 1 + PRIOR_BUYERS * F.col("share")
+    pooled = F.col("together") - 1 + PRIOR_BUYERS * F.col("share")
     related = related.withColumn("score", pooled / (F.col("buyers") + PRIOR_BUYERS))
     offers = [
         related.where(F.col("score") > F.col("share")).select("source", "product", "score"),
         products.select("product", F.col("share").alias("score")),
     ]
     ranked = SortedGroups.of(stacked(offers), by=["source"], order=[F.desc("score"), "product"])
-    return materialized(ranked.with_columns(place=row_number()).rows(), "offer-lists")
-
+    ranked = ranked.with_columns(place=row_number(), next=Neighbour(["product", "score"], "next"))
+    pages = ranked.rows().groupBy(_page_key(F.ceil(F.col("place") / _PAGE)))
+    offered = F.collect_list(F.struct("product", "score")).alias("offers")
+    return work.add(pages.agg(offered, F.max_by("next", "place").alias("following")), "pages")
 
-def _page_of(place: Column) -> Column:
-    return F.greatest(F.ceil(F.log2(place / _FIRST_PAGE)), F.lit(0))
 
-
-def _candidates(histories: DataFrame, count: int) -> DataFrame:
-    """The top of each of a buyer's lists, deep enough to hold ``count`` products new to them."""
-    anybody = histories.where(F.col("step") == 1).drop("product")
-    sources = stacked([histories.withColumnRenamed("product", "source"), anybody])
-    depth, page = F.col("owned") + count, F.concat_ws(":", "page", "source").alias("list_page")
-    requests = sources.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
-    lists = _offer_lists(histories).withColumn("page", _page_of(F.col("place")))
-    offers = lookup(
-        requests.select("buyer", "owned", page),
-        lists.select(page, "product", "score", "place"),
-        "list_page",
-    )
-    return offers.where(F.col("place") <= depth).select("buyer", "product", "score")
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    # Spark trims each task to the limit before this window's shuffle, so no buyer's list is large.
+    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "product"))
+    ranked = offers.select("buyer", place.alias("place"), "product", "score")
+    return ranked.where(F.col("place") <= count)
+
+
+def _read_pages(lists: DataFrame, pages: DataFrame, first: int, last: int) -> DataFrame:
+    """Those pages of each ``buyer``'s list from each ``source``."""
+    requests = lists.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return lookup(requests.select("*", _page_key(F.col("page"))), pages, "page_key")
+
+
+def _best_offers(histories: DataFrame, pages: DataFrame, count: int, work: WorkTables) -> DataFrame:
+    """Each buyer's best ``count`` offers. Every step reads twice as deep as the one before."""
+    anybody = histories.select("buyer").distinct()
+    lists = stacked([histories.withColumnRenamed("product", "source"), anybody])
+    found, done = [], 0
+    while not found or not lists.isEmpty():
+        first, done = done + 1, 2 * done + 1
+        read = _read_pages(lists, pages, first, done)
+        scores = (
+            stacked([read.select("buyer", F.inline("offers")), histories, *found[-1:]])
+            .groupBy("buyer", "product")
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        )
+        found.append(work.add(_best(scores.where("NOT is_owned"), count), "offers"))
+
+        last = found[-1].where(F.col("place") == count)
+        ahead = read.where((F.col("page") == done) & F.isnotnull("following"))
+        ahead = lookup(ahead.drop("offers"), last, "buyer", "left", keys_from=histories)
+        lead = F.col("following.score") - F.col("score")
+        wins_tie = (lead == 0) & (F.col("following.product") < F.col("product"))
+        promising = ahead.where(F.isnull("score") | (lead > 0) | wins_tie)
+        lists = work.add(promising.select("buyer", "source"), "lists")
+    return found[-1]
 
 
 def recommend_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """For every buyer, the ``count`` likeliest products that they have not bought, best first."""
-    histories = purchase_histories(Marketplace.of(spark, source))
-    scores = (
-        stacked([_candidates(histories, count), histories])
-        .groupBy("buyer", "product")
-        .agg(F.max("score").alias("score"), F.count("step").alias("bought"))
-        .where(F.col("bought") == 0)
-    )
-    # Spark trims each task to the limit before this window's shuffle, so no buyer's list is large.
-    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "product"))
-    ranked = scores.select("buyer", place, "product", "score")
-    return ranked.toDF(PERSON, "place", "product_id", "score").where(F.col("place") <= count)
+    with WorkTables() as work:
+        bought = work.add(purchase_histories(Marketplace.of(spark, source)), "histories")
+        twins = find_twins(bought.toDF("basket", "item")).withColumnRenamed("twin", "product")
+        chosen = twins.where(F.col("item") == F.col("product")).select("product")
+        baskets = Baskets(lookup(bought, chosen, "product"), "buyer", "product")
+        histories = baskets.members.select("basket", "item").toDF("buyer", "product")
+        offers = _best_offers(histories, _offer_pages(baskets, work), count, work)
+
+        # Twins tie, so only the first few of a class can be offered.
+        number = F.row_number().over(Window.partitionBy("product").orderBy("item"))
+        firsts = twins.withColumn("number", number).where(F.col("number") <= count)
+        firsts = firsts.groupBy("product").agg(F.collect_list("item").alias("items"))
+        offers = lookup(offers, firsts, "product").withColumn("product", F.explode("items"))
+        ranked = _best(offers, count).toDF(PERSON, "place", "product_id", "score")
+        return materialized(ranked, "offers")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quitanda import Marketplace, Rules
+from quitanda.functions.business import is_open
 from quitanda.models import recommendations
 from quitanda.models.delivery import open_order_risk, predict_late_delivery, predict_lead_time
 from quitanda.models.dissatisfaction import predict_bad_review
@@ -21,6 +24,7 @@ from quitanda.models.segments import customer_segments
 from quitanda.models.topics import complaint_topics
 from quitanda.schemas import (
     CUSTOMERS,
+    DELIVERED_AT,
     ITEMS,
     ORDER_STEPS,
     ORDERS,
@@ -97,12 +101,16 @@ def test_odd_orders_are_scored_without_their_outcomes(spark, odd_folder, model,
 def test_risk_of_orders_under_way_ranks_how_they_turn_out(spark):
     is_recent = (F.col(PURCHASED_AT) >= "2018-05") & (F.col("order_status") == "delivered")
     status = F.when(is_recent, "shipped").otherwise(F.col("order_status"))
-    market = with_table(spark, SAMPLE, ORDERS, lambda df: df.withColumn("order_status", status))
+    arrival = F.col(DELIVERED_AT)
+    not_arrived = {"order_status": status, DELIVERED_AT: F.when(is_recent, None).otherwise(arrival)}
+    market = with_table(spark, SAMPLE, ORDERS, lambda orders: orders.withColumns(not_arrived))
     risks = open_order_risk(spark, market).toPandas().set_index("order_id").late_probability
     outcomes = sql_rows(SAMPLE, f"SELECT order_id, entregue_atrasado FROM {SCORED}")
     was_late = pd.Series(dict(outcomes))
     assert risks.index.is_unique and risks.between(0, 1).all()
     assert area_under_roc(was_late, risks[was_late.index]) > 0.7
+    arrived = rows_of(market.orders.where(is_open(market.rules) & arrival.isNotNull()))
+    assert arrived and not {row[0] for row in arrived} & set(risks.index)
 
 
 def test_wording_gives_away_held_out_bad_reviews(spark):
@@ -153,6 +161,18 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert [rows[n].topic for n in sorted(rows)[150:]] == [None, None]
 
 
+def test_every_complaint_gets_a_theme_however_many_words_there_are(spark, tmp_path):
+    words = ["".join(letters) for letters in combinations("bcdfghjklmnpqrstvwxyz", 4)]
+    texts = [" ".join(words[start : start + 3]) for start in range(0, len(words), 3)] * 2
+    found = complaint_topics(spark, review_folder(tmp_path, [(1, t, "2018-01") for t in texts]))
+    assert len(words) > 5000 and found.dropna(subset=["topic", "topic_words"]).count() == len(texts)
+
+
+def test_a_single_one_word_complaint_gets_a_theme(spark, tmp_path):
+    found = complaint_topics(spark, review_folder(tmp_path, [(1, "quebrado", "2018-01")]))
+    assert rows_of(found.select("topic", "topic_words")) == [(0, "quebrado")]
+
+
 def test_topics_agree_with_keyword_reasons_that_they_never_saw(spark):
     reasons = {row[2]: row[3] for row in sql_rows(SAMPLE, statement("classify_complaints"))}
     found = complaint_topics(spark, SAMPLE).toPandas()
@@ -224,6 +244,17 @@ def test_forecast_learns_the_week_from_the_history_alone(spark, tmp_path):
         assert row.forecast_orders == pytest.approx(usual, abs=0.05)
 
 
+def test_forecast_takes_up_a_trend_smoothly_as_the_history_grows(spark, tmp_path):
+    def growth(days: int) -> float:
+        counts = {date(2018, 7, 31) - timedelta(age): 40 - age for age in range(days)}
+        orders = [("SP", day) for day, count in counts.items() for _ in range(count)]
+        found = forecast_daily_orders(spark, order_folder(tmp_path / str(days), orders)).collect()
+        forecast = {row.purchase_date.day: row.forecast_orders for row in found}
+        return (forecast[31] - forecast[3]) / 28
+
+    assert 0.4 < growth(27) < growth(28) < 0.65
+
+
 def test_forecast_from_a_single_day_is_finite(spark, tmp_path):
     found = forecast_daily_orders(spark, order_folder(tmp_path, [("SP", date(2018, 7, 31))]))
     assert [row.forecast_orders for row in found.collect()] == pytest.approx([1.0] * 31)
@@ -275,15 +306,12 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, odd_folder, changes):
         odd_folder,
         f"""SELECT customer_unique_id, product_id FROM ({statement("dated_orders")})
         JOIN order_items USING (order_id) WHERE customer_unique_id || product_id IS NOT NULL
-        GROUP BY ALL ORDER BY min({PURCHASED_AT}) NULLS FIRST, product_id""",
+        GROUP BY ALL""",
     ):
         histories[buyer].append(product)
     buyers = Counter(product for history in histories.values() for product in history)
     meetings = Counter(
-        frozenset((product, neighbour))
-        for history in histories.values()
-        for step, product in enumerate(history, 1)
-        for neighbour in history[step : step + recommendations.CONTEXT]
+        frozenset(pair) for history in histories.values() for pair in combinations(history, 2)
     )
 
     def score(product: str, history: list[str]) -> float:
@@ -299,6 +327,48 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, odd_folder, changes):
         assert_same_rows(rows_of(recommend_products(spark, odd_folder)), expected)
 
 
+def purchase_folder(tmp_path, histories: dict[str, list[str]]) -> str:
+    """One order for each buyer, holding their products."""
+    tables = {
+        CUSTOMERS: [{"customer_id": buyer, "customer_unique_id": buyer} for buyer in histories],
+        ORDERS: [{"order_id": buyer, "customer_id": buyer} for buyer in histories],
+        ITEMS: [{"order_id": b, "product_id": p} for b in histories for p in histories[b]],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def test_ends_of_a_long_order_are_related_however_its_products_are_named(spark, tmp_path):
+    scores = []
+    for name, numbers in {"rising": range(20), "mixed": [7 * n % 20 for n in range(20)]}.items():
+        kit = [f"p{number:02d}" for number in numbers]
+        histories = {f"other{n}": [f"q{n}"] for n in range(30)}
+        histories |= {"a": kit, "b": kit, "c": kit, "new": kit[:1]}
+        offers = recommend_products(spark, purchase_folder(tmp_path / name, histories), count=19)
+        offers = offers.where("customer_unique_id = 'new'").select("product_id", "score")
+        scores.append({kit.index(offered): score for offered, score in offers.collect()})
+    expected = dict.fromkeys(range(1, 20), (2 + 50 * 3 / 34) / 54)
+    assert scores == [pytest.approx(expected)] * 2
+
+
+def test_a_resellers_candidates_grow_like_their_history(spark, tmp_path):
+    catalogue = [f"p{number:03d}" for number in range(240)]
+    # Everything is related to everything, and the buyers of single products leave no twins.
+    histories = {f"single{number}": [item] for number, item in enumerate(catalogue)}
+    histories |= {"a": catalogue, "b": catalogue, "small": catalogue[1::8], "large": catalogue[::4]}
+    histories["rest"] = sorted({*catalogue} - {*histories["small"], *histories["large"]})
+    read = Counter()
+
+    def count_and_read(lists, *pages):
+        found = read_pages(lists, *pages)
+        read.update(dict(rows_of(found.groupBy("buyer").agg(F.sum(F.size("offers"))))))
+        return found
+
+    read_pages = recommendations._read_pages
+    with mock.patch.object(recommendations, "_read_pages", count_and_read):
+        recommend_products(spark, purchase_folder(tmp_path, histories))
+    assert 0 < read["large"] <= 2.2 * read["small"]
+
+
 @pytest.mark.parametrize(
     "model",
     [
