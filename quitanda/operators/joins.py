@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Literal
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions import or_false
-from quitanda.session import shuffle_partitions
+from quitanda.session import byte_setting, shuffle_partitions
 
 JoinType = Literal["inner", "left", "right"]
 
@@ -19,12 +20,13 @@ _DEFAULT_HOT_KEY_ROWS = 10_000
 
 # A key at the threshold is expected this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
-# Only the hottest keys are split. Any other has under 1/256 of the rows and is joined as usual.
-_MOST_HOT_KEYS = 256
 # Splits are hashed to tasks, so it takes several per task to load them evenly.
 _SPLITS_PER_TASK = 4
 _TILE_ROWS = 256
 
+# The hot values found in each table that is still in use, by key and settings.
+_hot_values: WeakKeyDictionary[DataFrame, dict[tuple, tuple]] = WeakKeyDictionary()
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether all the stored data that ``df`` reads is within Spark's broadcast threshold.
@@ -34,13 +36,23 @@ def is_small(df: DataFrame) -> bool:
     """
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _most_splits(df: DataFrame) -> int:
     return _SPLITS_PER_TASK * shuffle_partitions(df.sparkSession)
 
 
+def _sample_hot_values(facts: DataFrame, key: str, hot_rows: int, half_tasks: int) -> tuple:
+    fraction = min(_SAMPLE_HITS / hot_rows, 1.0)
+    sample = facts.select(key).sample(fraction, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_all"))
+    large = counts.where(F.col("hits") >= hot_rows * fraction)
+    # No more keys than this can each fill half a task, so none of them is missed.
+    top = large.orderBy(F.desc("is_all"), F.desc("hits")).take(1 + half_tasks)
+    return tuple(row[key] for row in top[1:] if row.hits * half_tasks >= top[0].hits)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a join key whose rows are spread over ``splits`` tasks instead of one."""
@@ -54,18 +66,17 @@ class HotKeys:
         """Find the keys that are large by themselves and would fill half a task or more.
 
         They are found in a sample, which only decides where a row is joined, never the result.
+        Each table is sampled once per key, however many joins ask.
         """
         if is_small(facts):
             return cls(key)
         spark = facts.sparkSession
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(_SAMPLE_HITS / hot_rows, 1.0)
-        sample = facts.select(key).sample(fraction, seed=0)
-        counts = sample.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_all"))
-        large = counts.where(F.col("hits") >= hot_rows * fraction)
-        top = large.orderBy(F.desc("is_all"), F.desc("hits")).take(1 + _MOST_HOT_KEYS)
-        half_tasks = 2 * shuffle_partitions(spark)
-        values = tuple(row[key] for row in top[1:] if row.hits * half_tasks >= top[0].hits)
+        question = key, hot_rows, 2 * shuffle_partitions(spark)
+        known = _hot_values.setdefault(facts, {})
+        if question not in known:
+            known[question] = _sample_hot_values(facts, *question)
+        values = known[question]
         return cls(key, values, _most_splits(facts) if values else 1)
 
     @property

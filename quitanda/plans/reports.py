@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quitanda.config import Rules
 from quitanda.functions import business, named
 from quitanda.functions.numbers import (
     mean_amount,
     rounded_percent,
     rounded_ratio,
+    to_cents,
     to_reais,
+    total,
     total_cents,
 )
 from quitanda.marketplace import Marketplace, Source
@@ -30,17 +34,42 @@ from quitanda.operators.aggregates import (
     top_k,
     value_counts,
 )
+from quitanda.operators.joins import lookup
 from quitanda.plans import summaries
-from quitanda.session import run_together
+from quitanda.schemas import ORDERS
+from quitanda.session import checkpointed, run_together
+
+_PAYMENT_TERMS = ("payment_type", "payment_installments")
+_PERSON = "customer_unique_id"
+
+
+def payment_amounts(payments: DataFrame) -> DataFrame:
+    """What the payment reports add up: ``rows``, the ``values`` among them, and their ``cents``.
+
+    The reports are the same for any sums of these by type and instalments.
+    """
+    return payments.select(
+        *_PAYMENT_TERMS,
+        F.lit(1).alias("rows"),
+        F.isnotnull("payment_value").cast("int").alias("values"),
+        to_cents("payment_value").alias("cents"),
+    )
 
 
 def gmv_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Report A: gross merchandise value, typical order values, and the marketplace's size."""
     market = Marketplace.of(spark, source)
+    # Payments without an order form a group too, so that one scan also gives the grand total.
+    orders = market.payments.groupBy("order_id").agg(total_cents("payment_value").alias("cents"))
+    orders = orders.withColumn("paid_cents", F.when(F.isnotnull("order_id"), F.col("cents")))
+    return _gmv_summary(market, orders, orders)
+
+
+def _gmv_summary(market: Marketplace, amounts: DataFrame, orders: DataFrame) -> DataFrame:
     return side_by_side(
-        summaries.payment_totals(spark, market).drop("transacoes"),
-        summaries.order_value_stats(spark, market),
-        summaries.distinct_counts(spark, market),
+        amounts.agg(to_reais(total("cents")).alias("GMV_total_R$")),
+        summaries.typical_order_values(orders),
+        summaries.distinct_counts(orders.sparkSession, market),
     )
 
 
@@ -68,18 +97,16 @@ def present_monthly_revenue(months: DataFrame) -> DataFrame:
 
 def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Report C: transactions, value and share of value by payment type."""
-    return present_payment_mix(totals_by_payment_type(Marketplace.of(spark, source).payments))
+    amounts = payment_amounts(Marketplace.of(spark, source).payments)
+    return present_payment_mix(totals_by_payment_type(amounts))
 
 
-def totals_by_payment_type(payments: DataFrame) -> DataFrame:
+def totals_by_payment_type(amounts: DataFrame) -> DataFrame:
     """Each ``payment_type`` with the count of its values, ``transacoes``, and their ``cents``."""
     return (
-        payments.where(F.col("payment_type").isNotNull())
+        amounts.where(F.col("payment_type").isNotNull())
         .groupBy("payment_type")
-        .agg(
-            F.count("payment_value").alias("transacoes"),
-            total_cents("payment_value").alias("cents"),
-        )
+        .agg(total("values").alias("transacoes"), total("cents").alias("cents"))
     )
 
 
@@ -97,20 +124,29 @@ def present_payment_mix(types: DataFrame) -> DataFrame:
 def credit_instalment_split(spark: SparkSession, source: Source) -> DataFrame:
     """Report D: card payments made at once against those made in instalments."""
     market = Marketplace.of(spark, source)
-    cards = market.payments.where(business.is_card_payment(market.rules))
-    return _ranked_shares(value_counts(cards, business.instalment_label(), "tipo", "transacoes"))
+    return _instalment_split(payment_amounts(market.payments), market.rules)
+
+
+def _instalment_split(amounts: DataFrame, rules: Rules) -> DataFrame:
+    cards = amounts.where(business.is_card_payment(rules))
+    kinds = cards.groupBy(business.instalment_label().alias("tipo"))
+    return _ranked_shares(kinds.agg(total("rows").alias("transacoes")))
 
 
 def long_receivables(spark: SparkSession, source: Source) -> DataFrame:
     """Report E: card payments in many instalments, and their share of all payments."""
     market = Marketplace.of(spark, source)
-    is_long = business.is_long_receivable(market.rules)
-    cents, count = total_cents(F.when(is_long, F.col("payment_value"))), F.count_if(is_long)
-    return market.payments.agg(
+    return _long_receivables(payment_amounts(market.payments), market.rules)
+
+
+def _long_receivables(amounts: DataFrame, rules: Rules) -> DataFrame:
+    is_long = business.is_long_receivable(rules)
+    cents, count = (total(F.when(is_long, F.col(name))) for name in ("cents", "rows"))
+    return amounts.agg(
         to_reais(cents).alias("valor_R$"),
-        rounded_percent(cents, total_cents("payment_value")).alias("pct_do_GMV"),
+        rounded_percent(cents, total("cents")).alias("pct_do_GMV"),
         count.alias("transacoes"),
-        rounded_percent(count, F.count("*")).alias("pct_transacoes"),
+        rounded_percent(count, total("rows")).alias("pct_transacoes"),
     )
 
 
@@ -170,14 +206,18 @@ def top_categories(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_purchase_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Report K: how many of the people who ordered did so more than once."""
     market = Marketplace.of(spark, source)
+    people = market.with_customer(market.orders, _PERSON).groupBy(_PERSON).agg(_is_repeat())
+    return _repeat_rate(people.withColumn("people", F.lit(1)))
+
+
+def _is_repeat() -> Column:
     # Comparing the extremes finds a second distinct order without the shuffle that counts them.
-    people = (
-        market.with_customer(market.orders, "customer_unique_id")
-        .groupBy("customer_unique_id")
-        .agg((F.min("order_id") < F.max("order_id")).alias("is_repeat"))
-    )
-    everyone, repeating = F.count("*"), F.count_if("is_repeat")
-    return people.agg(
+    return (F.min("order_id") < F.max("order_id")).alias("is_repeat")
+
+
+def _repeat_rate(counts: DataFrame) -> DataFrame:
+    everyone, repeating = total("people"), total(F.when(F.col("is_repeat"), F.col("people")))
+    return counts.agg(
         everyone.alias("total_clientes_unicos"),
         repeating.alias("clientes_com_recompra"),
         rounded_percent(repeating, everyone).alias("taxa_recompra_pct"),
@@ -220,13 +260,57 @@ REPORTS = {
 }
 
 
+def _payment_reports(market: Marketplace) -> list[DataFrame]:
+    """Reports A, C, D and E, from one stored row per payment type and number of instalments."""
+    sums = (F.sum(name).alias(name) for name in ("rows", "values", "cents"))
+    amounts = _small_table(payment_amounts(market.payments).groupBy(*_PAYMENT_TERMS).agg(*sums))
+    return [
+        _gmv_summary(market, amounts, market.order_payments),
+        present_payment_mix(totals_by_payment_type(amounts)),
+        _instalment_split(amounts, market.rules),
+        _long_receivables(amounts, market.rules),
+    ]
+
+
+def _buyer_reports(market: Marketplace) -> list[DataFrame]:
+    """Reports K and L, from one join that is reduced to a few stored rows per state."""
+    state, orders = "customer_state", market.raw[ORDERS]
+    groups = (
+        lookup(orders, market.customers.select("customer_id", _PERSON, state), "customer_id")
+        .groupingSets([[_PERSON], [state]], _PERSON, state)
+        .agg(_is_repeat(), F.count("*").alias("orders"))
+        .groupBy(F.col(state).alias("estado"), "is_repeat")
+    )
+    counts = _small_table(groups.agg(F.count(_PERSON).alias("people"), F.sum("orders").alias("n")))
+    states = counts.dropna(subset="estado").groupBy("estado").agg(total("n").alias("pedidos"))
+    return [_repeat_rate(counts), _ranked_shares(states)]
+
+
+def _small_table(report_rows: DataFrame) -> DataFrame:
+    """Stored once, and read as one partition, so that what follows needs no shuffle."""
+    return checkpointed(report_rows).coalesce(1)
+
+
+# The reports that share their pass over the data when all are built.
+_BUILT_TOGETHER = {
+    _payment_reports: (gmv_summary, payment_mix, credit_instalment_split, long_receivables),
+    _buyer_reports: (repeat_purchase_rate, orders_by_state),
+}
+
+
 def build_reports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """All reports by export name, over one set of cleaned and enriched tables.
 
-    Planning a report can list files and sample join keys, so all are planned side by side.
+    Planning a report can list files, sample join keys and add up what several reports share, so
+    all are planned side by side.
     """
     market = Marketplace.of(spark, source)
-    return run_together(spark, {n: partial(report, spark, market) for n, report in REPORTS.items()})
+    alone = [r for r in REPORTS.values() if r not in chain(*_BUILT_TOGETHER.values())]
+    jobs = {build: partial(build, market) for build in _BUILT_TOGETHER}
+    built = run_together(spark, jobs | {report: partial(report, spark, market) for report in alone})
+    for build, reports in _BUILT_TOGETHER.items():
+        built.update(zip(reports, built[build]))
+    return {name: built[report] for name, report in REPORTS.items()}
 
 
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:

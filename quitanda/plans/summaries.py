@@ -41,8 +41,12 @@ def order_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_value_stats(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the mean and the exact median of what was paid per order."""
-    totals = Marketplace.of(spark, source).order_payments
-    mean = mean_amount(F.sum("paid_cents"), F.count("*"))
+    return typical_order_values(Marketplace.of(spark, source).order_payments)
+
+
+def typical_order_values(totals: DataFrame) -> DataFrame:
+    """``order_value_stats`` from each order's ``paid_cents``. Nulls are skipped."""
+    mean = mean_amount(F.sum("paid_cents"), F.count("paid_cents"))
     return side_by_side(
         totals.agg(mean.alias("ticket_medio_R$")),
         median(totals, "paid_cents").select(to_reais(F.rint("median")).alias("ticket_mediana_R$")),

@@ -7,18 +7,20 @@ from types import SimpleNamespace
 
 import pytest
 
+from quitanda.operators import joins
 from quitanda.plans import reports
 from quitanda.registry import find_queries
 from quitanda.session import run_together, settings, shared_folder, work_folder
-from tests.support import plan_text, sample_folder
+from tests.support import plan_text, recording, sample_folder
+
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "10000",
+}
 
 
 def plan_of(spark, name: str) -> str:
-    at_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "10000",
-    }
-    with settings(spark, at_scale):
+    with settings(spark, AT_SCALE):
         result = find_queries()[name](spark, sample_folder("sf0.001"))
         return plan_text(result)
 
@@ -70,6 +72,28 @@ def test_no_report_broadcasts_a_table_that_failed_the_size_check(spark, name):
     assert "Broadcast" not in plan_of(spark, name)
 
 
+def scans_of(table: str, plan: str) -> int:
+    return len(re.findall(rf"FileScan parquet .*/{table}\.parquet", plan))
+
+
+def test_all_reports_share_their_scans_and_joins(spark):
+    with settings(spark, {**AT_SCALE, "spark.sql.adaptive.enabled": "false"}):
+        assert scans_of("order_payments", plan_of(spark, "gmv_summary")) == 1
+        with recording(reports, "checkpointed") as stored:
+            plans = plan_of(spark, "all_reports")
+        plans += "".join(plan_text(table) for (table,), _ in stored)
+    assert scans_of("order_payments", plans) == 2
+    assert len(re.findall(r"Join \[customer_id", plans)) == 1
+
+
+def test_hot_keys_are_sampled_once_and_none_is_missed(spark):
+    facts = spark.range(400 * 60).selectExpr("id % 400 AS key")
+    many_tasks = {**AT_SCALE, joins.HOT_KEY_ROWS: "10", "spark.sql.shuffle.partitions": "250"}
+    with settings(spark, many_tasks), recording(joins, "_sample_hot_values") as samples:
+        found = [joins.HotKeys.find(facts, "key") for _ in range(2)]
+    assert len(samples) == 1 and found[0] == found[1] and len(found[0].values) == 400
+
+
 def test_work_folders_are_new_and_shared(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
     assert first != second
