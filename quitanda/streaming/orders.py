@@ -11,7 +11,6 @@ from quitanda.functions import business
 from quitanda.functions.times import day_of, elapsed_days, parse_time
 from quitanda.incremental.orders import CHANGE_ORDER
 from quitanda.marketplace import Marketplace, Source
-from quitanda.operators.joins import lookup
 from quitanda.schemas import ESTIMATED_AT, ORDERS, PURCHASED_AT, UPDATES
 from quitanda.session import work_folder
 from quitanda.sources.versioned import VersionedTable
@@ -28,16 +27,14 @@ def start_daily_orders(
 
     A late order is added to the day on which it was bought, however long ago that is.
     """
-    day = day_of(parse_time(PURCHASED_AT, market.rules.time_format))
+    day = day_of(parse_time(PURCHASED_AT, market.rules.format_of(PURCHASED_AT)))
     states = market.customers.select("customer_id", "customer_state").dropna()
+    states = runtime.prepared(states.withColumnRenamed("customer_state", "estado"), "customer_id")
 
     def by_day(batch: DataFrame) -> DataFrame:
-        return (
-            lookup(batch, states, "customer_id")
-            .groupBy(day.alias("purchase_date"), F.col("customer_state").alias("estado"))
-            .agg(F.count("*").alias("pedidos"))
-            .where(F.col("purchase_date").isNotNull())
-        )
+        # Counting first leaves a hot customer one row per day.
+        days = batch.groupBy("customer_id", day.alias("purchase_date"))
+        return days.agg(F.count("*").alias("pedidos")).dropna().join(states, "customer_id")
 
     keys, needed = "purchase_date DATE, estado STRING", orders.select("customer_id", PURCHASED_AT)
     return runtime.accumulate_totals(needed, by_day, keys, ["pedidos"], folder, interval)
@@ -105,7 +102,7 @@ def read_tracked_orders(spark: SparkSession, folder: str, rules: Rules = Rules()
         "order_id",
         "latest.order_status",
         "latest.updated_at",
-        parse_time(f"latest.{ESTIMATED_AT}", rules.time_format).alias("estimated_at"),
+        parse_time(f"latest.{ESTIMATED_AT}", rules.format_of(ESTIMATED_AT)).alias("estimated_at"),
         "update_count",
     )
     is_late = business.is_late(elapsed_days("estimated_at", now), rules)

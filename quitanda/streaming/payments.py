@@ -19,7 +19,8 @@ def start_payment_mix(
     payments: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the transactions and cents of each payment type stored in ``folder``."""
-    return runtime.publish_totals(reports.totals_by_payment_type(payments), folder, interval)
+    totals = reports.totals_by_payment_type(reports.payment_amounts(payments))
+    return runtime.publish_totals(totals, folder, interval)
 
 
 def stream_payment_mix(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def start_monthly_revenue(
     amounts = payments.select("order_id", to_cents("payment_value").alias("cents"))
     amounts = runtime.combine(amounts.dropna(subset="order_id"), ["order_id"], ["cents"])
     new_orders = amounts.dropDuplicates(["order_id"]).select("order_id", F.lit(1).alias("pedidos"))
-    months = market.orders_in_period().select("order_id", "ano_mes")
+    months = runtime.prepared(market.orders_in_period().select("order_id", "ano_mes"), "order_id")
     sums = ("pedidos", "cents")
 
     def by_month(batch: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quitanda.session import settings, shuffle_partitions
+from quitanda.operators.joins import is_small
+from quitanda.session import checkpointed, settings, shuffle_partitions
 from quitanda.sources.versioned import VersionedTable
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -46,6 +47,19 @@ def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     return rows.mapInArrow(merge, rows.schema)
 
 
+def prepared(static: DataFrame, key: str) -> DataFrame:
+    """The static side of a stream's join, stored once, partitioned and sorted by the key.
+
+    Each batch then reads this narrow copy in place, and only the batch is shuffled.
+    """
+    spark = static.sparkSession
+    if is_small(static):
+        return F.broadcast(checkpointed(static))
+    # Only without adaptive execution does a checkpoint remember how its rows are laid out.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(static.repartition(key).sortWithinPartitions(key))
+
+
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
     if small_state:
         return {"spark.sql.shuffle.partitions": "1"}

@@ -8,8 +8,10 @@ import pytest
 
 from quitanda import InputError, Marketplace
 from quitanda.registry import find_queries
-from quitanda.schemas import ORDERS, PAYMENTS, REVIEWS, UPDATES
+from quitanda.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS, UPDATES
+from quitanda.session import settings
 from quitanda.sources import files
+from quitanda.sources.versioned import VersionedTable
 from quitanda.statements import statement
 from quitanda.streaming import runtime
 from quitanda.streaming.orders import read_tracked_orders, start_order_tracking
@@ -17,9 +19,12 @@ from quitanda.streaming.payments import stream_payment_mix
 from quitanda.streaming.reviews import stream_ingest_reviews
 from tests.odd_rows import odd_tables
 from tests.support import (
+    AS_IF_HUGE,
     add_file,
     arrow_table,
     assert_matches_sql,
+    plan_text,
+    recording,
     rows_of,
     stopping_once,
     write_tables,
@@ -63,6 +68,29 @@ def test_result_is_current_after_each_delivery_despite_stops(spark, tmp_path, na
     assert_matches_sql(query(spark, source, state), source, statement(name))
 
 
+@pytest.mark.parametrize(
+    "name, static, column",
+    [("stream_monthly_revenue", ORDERS, "ano_mes"), ("stream_daily_orders", CUSTOMERS, "estado")],
+)
+def test_static_side_is_read_once_and_no_batch_shuffles_it(
+    spark, tmp_path, monkeypatch, name, static, column
+):
+    source = write_tables(tmp_path, TABLES, files=3)
+    monkeypatch.setattr("quitanda.sources.parquet._BATCH_BYTES_PER_CORE", 1)
+    with settings(spark, AS_IF_HUGE), recording(VersionedTable, "overwrite") as writes:
+        assert_matches_sql(find_queries()[name](spark, source), source, statement(name))
+
+    plans = [plan_text(arguments[1]) for arguments, _ in writes]
+    joins = [plan.partition("Join")[2].splitlines() for plan in plans if "Join" in plan]
+    assert len(joins) == 3 and f"{static}.parquet" not in "".join(plans)
+    for lines in joins:
+        # The batch's side of the join comes first, behind colons. The static side follows it.
+        static_side = [line for line in lines[1:] if line.index("-") >= lines[1].index("-")]
+        static_side = [line for line in static_side if line[lines[1].index("-") - 1] != ":"]
+        assert "Scan ExistingRDD" in static_side[-1] and column in static_side[-1]
+        assert "Exchange" not in "".join(static_side)
+
+
 def test_ingest_drops_copies_across_runs_and_quarantines_the_rest(spark, tmp_path):
     source, state = write_tables(tmp_path / "in", {}), tmp_path / "state"
     for delivery in (0, 1, 0, 2):
