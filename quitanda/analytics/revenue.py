@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quitanda.functions.business import is_card_payment
+from quitanda.functions.business import is_card_payment, is_long_receivable
 from quitanda.functions.numbers import percent, to_cents, to_reais, total, total_cents
 from quitanda.functions.times import day_of, month_of, month_start
 from quitanda.marketplace import Marketplace, Source
@@ -15,7 +15,7 @@ from quitanda.operators.aggregates import calendar_days, stacked
 from quitanda.operators.joins import lookup
 from quitanda.schemas import PURCHASED_AT
 from quitanda.session import work_folder
-from quitanda.sources.parquet import store
+from quitanda.sources.parquet import materialized, store
 
 
 def _totals_per_order(*tables: DataFrame) -> DataFrame:
@@ -210,3 +210,40 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         issue.alias("issue"),
     )
     return balances.where(F.col("issue").isNotNull())
+
+
+def allocate_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """All that was paid, and the long receivables among it, by seller and category.
+
+    An order's payments are spread over its items by price plus freight, or equally if none has a
+    positive one. Payments without items go to the null seller and category, so no money is lost.
+    """
+    market = Marketplace.of(spark, source)
+    long_value = F.when(is_long_receivable(market.rules), F.col("payment_value"))
+    paid = market.payments.select(
+        "order_id", to_cents("payment_value").alias("paid"), to_cents(long_value).alias("long_paid")
+    )
+    price, freight = (F.coalesce(to_cents(name), F.lit(0)) for name in ("price", "freight_value"))
+    items = market.items.where(F.col("order_id").isNotNull())
+    items = items.withColumn("weight", F.greatest(price + freight, F.lit(0)))
+    # One aggregate brings each order's payments and weights together, however many they are.
+    orders = (
+        stacked([paid, items.select("order_id", "weight")])
+        .groupBy("order_id")
+        .agg(
+            total("paid").alias("paid"),
+            total("long_paid").alias("long_paid"),
+            F.sum("weight").alias("order_weight"),
+            F.count("weight").alias("items"),
+            F.bool_or(F.isnull("weight")).alias("has_payment"),
+        )
+    )
+    orders = materialized(orders.where("has_payment"), "paid-orders")
+
+    items = lookup(items, market.categories, "product_id", "left", keys_from=market.items)
+    share = F.coalesce(F.try_divide("weight", "order_weight"), 1 / F.col("items"))
+    shares = lookup(items, orders, "order_id", keys_from=market.items).withColumn("share", share)
+    unmatched = orders.where(F.col("items") == 0).withColumn("share", F.lit(1.0))
+    amounts = [to_reais(F.sum(F.col(n) * F.col("share"))).alias(n) for n in ("paid", "long_paid")]
+    receivers = "seller_id", F.col("category_en").alias("categoria")
+    return stacked([shares, unmatched]).groupBy(*receivers).agg(*amounts)

@@ -29,6 +29,8 @@ INEXACT = {
     for name, query in QUERIES.items()
     if query.__module__.startswith(("quitanda.models", "quitanda.analytics.estimates"))
 } - {"freight_cost_model"}
+# Its keys are numbered freely, so its own test module compares the rest with a statement.
+INEXACT.add("publish_star_schema")
 SORTED = {report.__name__ for report in REPORTS.values()} | {
     "orders_by_status",
     "orders_by_month",
