@@ -8,6 +8,8 @@ A short text is a tree of one leaf, and is encoded where it lies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from quitanda.llm.byte_bpe import ByteBpe
 from quitanda.llm.frames import text_or_empty
 from quitanda.llm.tasks import SharedVocabulary, sliced_udf
 
+_RESULT = "struct<ids: array<int>, decoded: string>"
+
 
 def encode(
     docs: DataFrame,
@@ -25,11 +29,13 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     leaf_bytes: int = 2**15,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row, its id and ``ids``: its whole text as the ``tokenizers`` library encodes it.
 
     ``tokenizer_path`` is a byte-level BPE ``tokenizer.json``. Nothing is added, padded or cut.
-    Texts over ``leaf_bytes`` are split, which never changes their ids.
+    Texts over ``leaf_bytes`` are split, which never changes their ids. A ``round_trip`` adds
+    ``decoded``, as ``decode`` would give it, without moving the ids to Python a second time.
 
     A null or empty text has no ids. Rows with a null or repeated id, and repeated rows, each get
     their own result. An empty table gives no rows, and other columns are ignored.
@@ -39,30 +45,39 @@ def encode(
     spark = docs.sparkSession
     tokenizer = SharedVocabulary(spark, tokenizer_path, ByteBpe)
 
+    def encode_leaves(leaves: pa.Array) -> pa.Array:
+        return tokenizer.get().encode(leaves)
+
     def concatenate(trees: pa.Array) -> pa.Array:
         leaves = ([leaf.values.to_numpy() for leaf in tree.values] for tree in trees)
         joined = list(map(tokenizer.get().concatenate, leaves))
         return list_array(np.concatenate(joined), offsets_of(list(map(len, joined))))
 
-    encoded = sliced_udf(spark, lambda texts: tokenizer.get().encode(texts), "array<int>")
-    concatenated = sliced_udf(spark, concatenate, "array<int>")
+    def result(ids_of: Callable[[pa.Array], pa.Array], column: str) -> Column:
+        def compute(values: pa.Array) -> pa.Array:
+            ids = ids_of(values)
+            decoded = tokenizer.get().decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return sliced_udf(spark, compute, _RESULT)(column).alias("result")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    short = texts.where(~is_long).select("id", encoded("text").alias("ids"))
+    short = texts.where(~is_long).select("id", result(encode_leaves, "text"))
 
     leaves = _leaves(texts.where(is_long), leaf_bytes).hint("rebalance", "id", "digest", "place")
     trees = (
-        leaves.withColumn("ids", encoded("text"))
+        leaves.withColumn("ids", sliced_udf(spark, encode_leaves, "array<int>")("text"))
         .groupBy("id", "digest")
         .agg(
             F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("leaves"),
             F.count_if(F.col("place") == 0).alias("rows"),
         )
     )
-    long = trees.select("id", concatenated("leaves.ids").alias("ids"), "rows")
+    long = trees.select("id", result(concatenate, "leaves.ids"), "rows")
     long = long.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
-    return short.union(long).withColumnRenamed("id", id_column)
+    rows = short.union(long).select(F.col("id").alias(id_column), "result.*")
+    return rows if round_trip else rows.drop("decoded")
 
 
 def decode(

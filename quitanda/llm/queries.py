@@ -68,7 +68,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth vector, the five others with the highest inner product in steps of 1/256."""
+    """For every fiftieth vector, the five others with the highest quantised inner product."""
     vectors = read_table(spark, folder, "embeddings")
     vectors = vectors.select("vec_id", quantised("embedding", 256).alias("embedding"))
     return ImpactIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
@@ -98,12 +98,11 @@ def token_store_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each document's ``ids``, their number, and the digest of the text that they decode to."""
-    path = tokenizer_file(BYTE_BPE)
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.encode(docs, tokenizer_file(BYTE_BPE), round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
