@@ -39,9 +39,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     ship_library(spark)
     with WorkTables() as work:
-        links = work.add(links.select("a", "b"), "links")
+        links = work.cached(links.select("a", "b"))
         if links.count() <= int(spark.conf.get(LINKS_PER_TASK, str(_DEFAULT_LINKS_PER_TASK))):
-            roots = links.coalesce(1).mapInArrow(_resolve, "id long, root long")
+            roots = links.repartition(1).mapInArrow(_resolve, "id long, root long")
         else:
             members = connected_components(links)
             smallest = members.groupBy("component").agg(F.min("node").alias("root"))

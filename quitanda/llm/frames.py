@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quitanda.operators.joins import HotKeys, JoinType
+
 # The session setting for the most rows of a table of ids that is broadcast, and its default.
 BROADCAST_IDS = "spark.quitanda.broadcastIds"
 _DEFAULT_BROADCAST_IDS = 1_000_000
@@ -30,10 +32,20 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def _are_few(ids: DataFrame) -> bool:
+    return ids.count() <= int(ids.sparkSession.conf.get(BROADCAST_IDS, str(_DEFAULT_BROADCAST_IDS)))
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """A stored table of a few fixed-width columns, marked for broadcast if its count allows.
+    """A stored or cached table of fixed-width columns, marked for broadcast if its count allows.
 
     That spares the texts it is joined with a shuffle. A longer table is joined as usual.
     """
-    most = int(ids.sparkSession.conf.get(BROADCAST_IDS, str(_DEFAULT_BROADCAST_IDS)))
-    return F.broadcast(ids) if ids.count() <= most else ids
+    return F.broadcast(ids) if _are_few(ids) else ids
+
+
+def lookup_ids(facts: DataFrame, ids: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
+    """Join such a table, of one row per key, to facts whose key may be hot."""
+    if _are_few(ids):
+        return facts.join(F.broadcast(ids), key, how)
+    return HotKeys.find(facts, key).join(facts, ids, how)

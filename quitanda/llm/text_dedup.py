@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.llm.components import smallest_reachable
-from quitanda.llm.frames import broadcast_if_few, text_or_empty, unused_name
+from quitanda.llm.frames import broadcast_if_few, lookup_ids, text_or_empty, unused_name
 from quitanda.llm.order_minhash import SKETCH, OrderMinHash
 from quitanda.llm.tasks import sliced_udf
-from quitanda.operators.joins import lookup
 from quitanda.sources.parquet import WorkTables, materialized
 
 # A text takes one place in a block, and one more for every so many k-mers.
@@ -105,7 +104,7 @@ class _Search:
         """Each ``id`` that has a duplicate, with the ``root`` of its class."""
         originals, copies = self._sketch()
         members = self._bucket_members(originals)
-        # The whole buckets that one text leads hold much the same texts, so they are checked as one.
+        # The whole buckets that one text leads hold much the same texts, and are checked as one.
         group = F.when(F.col("blocks") == 1, F.col("leader"))
         group = group.otherwise(F.xxhash64("bucket", _block("blocks")))
         seats = members.select(group.alias("group"), "id", F.col("id").alias("node"))
@@ -125,9 +124,9 @@ class _Search:
         sketches = self.texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
         sketches = self.work.add(sketches, "sketches")
         firsts = sketches.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("rows"))
-        firsts = self.work.add(firsts.where(F.col("rows") > 1).drop("rows"), "copied")
-        copies = lookup(sketches.select("digest", F.col("id").alias("a")), firsts, "digest")
-        copies = self.work.add(copies.where(F.col("a") != F.col("b")), "copies")
+        firsts = self.work.cached(firsts.where(F.col("rows") > 1).drop("rows"))
+        copies = lookup_ids(sketches.select("digest", F.col("id").alias("a")), firsts, "digest")
+        copies = self.work.cached(copies.where(F.col("a") != F.col("b")))
         later = broadcast_if_few(copies.select(F.col("a").alias("id"), "digest"))
         return sketches.join(later, ["id", "digest"], "anti"), copies.select("a", "b")
 
@@ -145,13 +144,13 @@ class _Search:
             .where(F.col("leader") != F.col("last"))
             .drop("last")
         )
-        return self.work.add(lookup(entries, shared, "bucket"), "members")
+        return self.work.add(lookup_ids(entries, self.work.cached(shared), "bucket"), "members")
 
     def _blocks(self, places: Column) -> Column:
         return F.ceil(places / self.block_size)
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
-        return self.texts.join(broadcast_if_few(self.work.add(rows, "candidates")), "id")
+        return self.texts.join(broadcast_if_few(self.work.cached(rows)), "id")
 
     def _verify(self, seats: DataFrame) -> DataFrame:
         """Links between the ``node``s of near duplicates whose ``id``s sit in one ``group``."""
@@ -167,15 +166,17 @@ class _Search:
         lists = lists.withColumn("size", F.size("kmers"))
         kmers = lists.select("id", "node", "size", F.explode("kmers").alias("kmer"))
         crossing = kmers.groupBy("kmer").agg((F.min("node") < F.max("node")).alias("crosses"))
-        counts = lookup(kmers, crossing.where("crosses"), "kmer").groupBy("id", "size").count()
+        crossing = self.work.cached(crossing.where("crosses").select("kmer"))
+        counts = lookup_ids(kmers, crossing, "kmer").groupBy("id", "size").count()
         enough = counts.where(F.col("count") >= F.floor(F.col("size") * self.method.similarity))
+        enough = broadcast_if_few(self.work.cached(enough.select("id")))
         return self.work.add(members.join(enough, "id", "semi"), "open")
 
     def _seats_across_blocks(self, members: DataFrame) -> DataFrame:
-        """Seat each block of a bucket with each block of its strays: those outside its main class."""
+        """Seat each block of a bucket with each block of those outside its main class."""
         classes = members.groupBy("bucket", "node").agg(F.sum("places").alias("places"))
         layout = classes.groupBy("bucket").agg(
-            F.max(F.struct("places", "node"))["node"].alias("main"),
+            F.max_by("node", F.struct("places", "node")).alias("main"),
             self._blocks(F.sum("places")).alias("blocks"),
             self._blocks(F.sum("places") - F.max("places")).alias("stray_blocks"),
         )
@@ -191,5 +192,5 @@ class _Search:
         )
         groups = F.when(F.col("node") == F.col("main"), hosting)
         groups = groups.otherwise(F.array_union(hosting, visiting))
-        laid_out = lookup(members, layout.where(F.col("stray_blocks") > 0), "bucket")
+        laid_out = lookup_ids(members, self.work.cached(layout.where("stray_blocks > 0")), "bucket")
         return laid_out.select(F.explode(groups).alias("group"), "id", "node")
