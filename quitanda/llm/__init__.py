@@ -1,4 +1,4 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library imports this package. ``queries`` applies each operator to stored tables.
+Nothing else in the library imports this package. ``queries`` applies it to stored tables.
 """

@@ -178,7 +178,7 @@ class _Cells:
 def _join_cells(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """For each tile, its linked points: ``id``, the ``links`` found there and a local ``root``.
 
-    A tile holds one block of a cell's residents as hosts, and one block of all its points as guests.
+    A tile has a block of a cell's residents as hosts, and a block of all its points as guests.
     """
     at_home = F.col("pivot") == F.col("home")
     stays = placed.withColumn("pivot", F.explode(F.array_append("visits", F.col("home"))))

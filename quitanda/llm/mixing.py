@@ -90,11 +90,12 @@ class Mixer:
 
     def _draw(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The rows' sizes, the sources' targets, and each ``unit`` that gets an ``extra`` copy."""
+        words = F.regexp_count(text_or_empty(self.text_column), F.lit(_WORD))
         sizes = docs.select(
             F.col(self.id_column).alias("id"),
             self._source().alias("source"),
             self._unit().alias("unit"),
-            F.regexp_count(text_or_empty(self.text_column), F.lit(_WORD)).cast("long").alias("size"),
+            words.cast("long").alias("size"),
         )
         sizes = materialized(sizes, "sizes")
         targets = materialized(self._targets(sizes), "targets")
@@ -123,9 +124,12 @@ class Mixer:
         # Sources fill up in this order. Were just those before a source full, the words per unit
         # of weight would be its level. No level exceeds the true one, and one of them equals it.
         filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-        before = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        words_left = F.sum(size).over(everything) * self.total_share - (F.sum(cap).over(before) - cap)
-        weight_left = F.sum(weight).over(everything) - (F.sum(weight).over(before) - weight)
+
+        def before(value: Column) -> Column:
+            return F.sum(value).over(filling) - value
+
+        words_left = F.sum(size).over(everything) * self.total_share - before(cap)
+        weight_left = F.sum(weight).over(everything) - before(weight)
         level = F.when(weight > 0, F.try_divide(words_left, weight_left)).otherwise(0.0)
         target = F.least(cap.cast("double"), weight * F.max("level").over(everything))
         sources = sources.withColumn("level", level).withColumn("target", target)
@@ -136,7 +140,7 @@ class Mixer:
 
     def _weight(self) -> Column:
         if isinstance(self.weights, Mapping):
-            named = [(_source_key(F.lit(name)), F.lit(float(w))) for name, w in self.weights.items()]
+            named = [(_source_key(F.lit(s)), F.lit(float(w))) for s, w in self.weights.items()]
             return F.coalesce(F.create_map(*chain(*named))[F.col("source")], F.lit(0.0))
         place = F.row_number().over(Window.orderBy("source")) - 1
         return F.lit([float(weight) for weight in self.weights])[place % len(self.weights)]

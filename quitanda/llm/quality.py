@@ -32,7 +32,7 @@ _LARGEST_STRENGTH = 256
 
 @dataclass(frozen=True)
 class QualityRanker:
-    """A fitted ranking. ``boundary`` is the strength that best parts its winners from its losers."""
+    """A fitted ranking. ``boundary`` is the strength that best parts winners from losers."""
 
     knots: np.ndarray
     weights: np.ndarray

@@ -65,8 +65,9 @@ _CODE_WORDS = """
     header here host identifier index insert instance internal invalid key length load local login
     manager message missing name number object options parameter password path placeholder private
     process production project provider public random read redacted refresh replace request required
-    resource response result sample secret security server service session settings signature storage
-    store string system test this token type update user username validate value variable with your
+    resource response result sample secret security server service session settings signature
+    storage store string system test this token type update user username validate value variable
+    with your
 """.split()
 
 
@@ -81,7 +82,7 @@ class Secret(NamedTuple):
 
 
 def common_identifiers(docs: DataFrame, size: int = 2048, text_column: str = "text") -> list[str]:
-    """A dictionary for ``SecretScanner``: the ``size`` names in most documents, of all documents."""
+    """A dictionary for ``SecretScanner``: the ``size`` names that the most documents use."""
     names = F.regexp_extract_all(text_or_empty(text_column), F.lit(_IDENTIFIER), 0)
     counts = docs.select(F.explode(F.array_distinct(names)).alias("name")).groupBy("name").count()
     top = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "name").take(size)
@@ -143,10 +144,12 @@ class SecretScanner:
         # A secret that is written twice must not explain itself.
         primer = around.replace(value, "").encode()
         compress = _compressor(tuple(self.identifiers)).compress
-        with_value, without = (
-            len(compress(b"%s\n%s\n%s" % (primer, tail, bytes(16)))) for tail in (value.encode(), b"")
-        )
-        return max(with_value - without, 0) / len(value)
+
+        def size_with(tail: str) -> int:
+            # The padding lets the compressor look for matches up to the tail's end.
+            return len(compress(b"\n".join([primer, tail.encode(), bytes(16)])))
+
+        return max(size_with(value) - size_with(""), 0) / len(value)
 
     def _secrets(self, text: str) -> Iterator[Secret]:
         covered = bytearray(len(text))

@@ -31,7 +31,7 @@ def with_masked_text(docs: DataFrame, text_column: str, replacement: Column) ->
 
 
 def summary(spans: str, kinds: Iterable[str], is_base: Callable[[Column], Column]) -> list[Column]:
-    """For an audit: ``n_KIND`` and ``base_sha256`` of the plain matches, and all ``spans`` as text."""
+    """``n_KIND`` and ``base_sha256`` of the plain matches, and all the ``spans`` as one text."""
     base = F.filter(spans, is_base)
 
     def count(kind: str) -> Column:

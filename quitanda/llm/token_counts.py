@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Mapping
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
