@@ -91,13 +91,13 @@ class OrderMinHash:
     """What makes two texts near duplicates, and how hard they are looked for.
 
     A text is the sequence of its k-mers: runs of ``words`` lower-cased words, or all its words if
-    it has fewer. Two texts are near duplicates if the edit similarity of these sequences,
-    1 - edits / longer length, is at least ``similarity``.
+    it has fewer. A repeated k-mer is a new one at each occurrence. Two texts are near duplicates if
+    they reach ``similarity`` both in content, as the Jaccard similarity of their k-mers, and in
+    order, as 1 - edits / longer length of the two sequences.
 
-    Each of the ``hashes`` hash functions picks a text's ``sampled`` smallest k-mers, a repeated
-    k-mer being a new one at each occurrence, and lists them in text order. Texts with an equal
-    list are candidates. With the defaults, a pair right at the threshold is missed about once in
-    1,000 times, and one at 0.9 less than once in a million.
+    Each of the ``hashes`` hash functions picks a text's ``sampled`` smallest k-mers and lists them
+    in text order. Texts with an equal list are candidates. With the defaults, a pair right at the
+    threshold is missed less than once in a million times, unless passages have been moved as well.
     """
 
     words: int = 5
@@ -151,12 +151,12 @@ class OrderMinHash:
                 yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
     def _spanning_links(self, nodes: np.ndarray, kmers: _Kmers) -> Iterator[tuple[int, int]]:
-        """Align only pairs that are not connected yet and share enough k-mers to succeed."""
+        """Align only pairs that are not connected yet and share enough k-mers."""
         sizes = np.diff(kmers.offsets)
         _, terms, holders = np.unique(kmers.labelled, return_inverse=True, return_counts=True)
         postings = np.repeat(np.arange(len(nodes)), sizes)[np.argsort(terms)]
         starts, frequencies = offsets_of(holders), holders[terms]
-        is_open = sums_between(frequencies == 1, kmers.offsets) <= self._allowed_edits(sizes)
+        is_open = sums_between(frequencies == 1, kmers.offsets) <= self._allowed(sizes)
         typical_first = np.argsort(-sums_between(frequencies, kmers.offsets) / sizes)
         probes, classes = typical_first[is_open[typical_first]], nodes.copy()
 
@@ -167,14 +167,15 @@ class OrderMinHash:
             is_open[probe] = False
             own, sequence = terms[kmers.span(probe)], kmers.plain[kmers.span(probe)]
             shared = np.bincount(postings[ranges(starts[own], holders[own])], minlength=len(nodes))
-            longer = np.maximum(sizes, sizes[probe])
-            limits = self._allowed_edits(longer)
-            for other in np.flatnonzero(is_open & (longer - shared <= limits)):
+            union = sizes + sizes[probe] - shared
+            limits = self._allowed(np.maximum(sizes, sizes[probe]))
+            for other in np.flatnonzero(is_open & (union - shared <= self._allowed(union))):
                 if classes[other] != classes[probe] and within_edits(
                     sequence, kmers.plain[kmers.span(other)], int(limits[other])
                 ):
                     classes[classes == classes[other]] = classes[probe]
                     yield nodes[probe], nodes[other]
 
-    def _allowed_edits(self, sizes: np.ndarray) -> np.ndarray:
+    def _allowed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of so many k-mers may differ."""
         return np.floor((1 - self.similarity) * sizes + 1e-6).astype(np.int64)

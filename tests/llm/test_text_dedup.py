@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -31,14 +32,17 @@ def kmers(text: str) -> np.ndarray:
     return np.array([hash(tuple(words[n : n + 5])) for n in range(max(len(words) - 4, 1))])
 
 
+def are_near(first: np.ndarray, second: np.ndarray) -> bool:
+    a, b = Counter(first), Counter(second)
+    if 5 * (a & b).total() < 4 * (a | b).total():
+        return False
+    return 5 * edit_distance(first, second) <= max(len(first), len(second))
+
+
 def plain_classes(texts: list[str]) -> dict[int, int]:
-    sequences = list(map(kmers, texts))
-    links = [
-        (a, b)
-        for (a, first), (b, second) in combinations(enumerate(sequences), 2)
-        if {*first} & {*second} and 5 * edit_distance(first, second) <= max(len(first), len(second))
-    ]
-    return smallest_linked(range(len(texts)), links)
+    sequences, ids = list(map(kmers, texts)), range(len(texts))
+    links = [(a, b) for a, b in combinations(ids, 2) if are_near(sequences[a], sequences[b])]
+    return smallest_linked(ids, links)
 
 
 def edited(dice: random.Random, items: list, edits: int) -> list:
@@ -56,7 +60,7 @@ def corpus() -> list[str]:
     def variant(text: str, edits: int) -> str:
         return " ".join(map(str, edited(dice, text.split(), edits)))
 
-    original, passage, chain = prose(dice, 90), prose(dice, 40), [prose(dice, 70)]
+    original, passage, chain = prose(dice, 160), prose(dice, 40), [prose(dice, 120)]
     for _ in range(7):
         chain.append(variant(chain[-1], 2))
     texts = [variant(original, dice.randrange(8)) for _ in range(30)] + chain
