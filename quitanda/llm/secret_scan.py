@@ -72,13 +72,16 @@ _CODE_WORDS = """
 
 
 class Secret(NamedTuple):
-    """A span in code points. The secret itself begins at ``value_start``, after any name."""
+    """A span in code points. The secret itself begins at ``value_start``, after any name.
+
+    A pattern's match is reported whatever its ``novelty``, so that is not measured.
+    """
 
     kind: str
     start: int
     end: int
     value_start: int
-    novelty: float
+    novelty: float | None = None
 
 
 def common_identifiers(docs: DataFrame, size: int = 2048, text_column: str = "text") -> list[str]:
@@ -158,7 +161,7 @@ class SecretScanner:
                 start, end = match.span(1)
                 if end - start >= shortest:
                     covered[start:end] = b"\1" * (end - start)
-                    yield Secret(kind, match.start(), end, start, self.novelty(text, start, end))
+                    yield Secret(kind, match.start(), end, start)
 
         for match in _CANDIDATE.finditer(text):
             start, end = match.span()
