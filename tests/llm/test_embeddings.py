@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
+from quitanda.llm import queries
 from quitanda.llm.embedding_dedup import embedding_duplicates
 from quitanda.llm.impact_search import ImpactIndex, _Shard, quantised
 from quitanda.session import settings
+from quitanda.statements import statement
 from tests.llm.support import smallest_linked, table, with_clashes
-from tests.support import AS_IF_HUGE, assert_same_rows, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, sample_folder
 
 LABELLED = "vec_id long, embedding array<double>, label int"
 INTEGERS = "vec_id long, embedding array<long>"
@@ -55,9 +58,9 @@ def test_empty_table_has_no_links_and_no_neighbours(spark):
     assert rows_of(ImpactIndex.build(one).search(nothing, 3)) == []
 
 
-def plain_top(vectors: dict[int, list[int]], queries: list[int], k: int) -> list[tuple]:
+def plain_top(vectors: dict[int, list[int]], asked: list[int], k: int) -> list[tuple]:
     found = []
-    for query in queries:
+    for query in asked:
         scores = {n: sum(x * y for x, y in zip(v, vectors[query])) for n, v in vectors.items()}
         best = sorted(vectors.keys() - {query}, key=lambda n: (-scores[n], n))[:k]
         found += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
@@ -92,3 +95,16 @@ def test_search_among_odd_vectors_returns_all_there_are(spark):
     usable = {1: [128, -1], 2: [-256], 3: [], -4: [25, 51, 76]}
     found = ImpactIndex.build(vectors).search(vectors, 5)
     assert_same_rows(rows_of(found), plain_top(usable, list(usable), 5))
+
+
+@pytest.mark.parametrize("query", [queries.duplicate_embeddings, queries.nearest_embeddings])
+def test_query_matches_its_statement(spark, tmp_path, query):
+    sample = queries.read_table(spark, sample_folder("sf0.001"), "embeddings")
+    # Each vector gets a copy that is shifted more or less, or that has null components.
+    shifted = "transform(embedding, x -> float(x + nullif(vec_id % 40, 7) / 1000))"
+    vectors = sample.union(sample.selectExpr("vec_id + 1001", shifted, "nullif(label, 3)"))
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/embeddings.parquet/part-*").create_view("embeddings")
+        expected = connection.sql(statement(query.__name__)).fetchall()
+    assert_same_rows(rows_of(query(spark, str(tmp_path))), expected)
