@@ -9,7 +9,8 @@ doing so:
   stands for all until the offers are written out.
 * Every source of scores keeps a list of offers, best first. A buyer reads one page of each of their
   lists, and reads on only where the list could still beat the last of their best offers (Fagin,
-  Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001).
+  Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001). That is one page per owned
+  product, unless a list begins with products that the buyer owns as well, which have to be passed.
 """
 
 from __future__ import annotations

@@ -350,23 +350,29 @@ def test_ends_of_a_long_order_are_related_however_its_products_are_named(spark,
     assert scores == [pytest.approx(expected)] * 2
 
 
-def test_a_resellers_candidates_grow_like_their_history(spark, tmp_path):
-    catalogue = [f"p{number:03d}" for number in range(240)]
-    # Everything is related to everything, and the buyers of single products leave no twins.
-    histories = {f"single{number}": [item] for number, item in enumerate(catalogue)}
-    histories |= {"a": catalogue, "b": catalogue, "small": catalogue[1::8], "large": catalogue[::4]}
-    histories["rest"] = sorted({*catalogue} - {*histories["small"], *histories["large"]})
-    read = Counter()
+def test_a_reseller_reads_a_page_per_product_and_more_only_to_pass_their_own(spark, tmp_path):
+    histories = {f"filler{number}": ["other"] for number in range(200)}
+    for shop in ("open", "crowded"):
+        # Everything is related to everything, and the buyers of single products leave no twins.
+        catalogue = [f"{shop}{number:03d}" for number in range(150)]
+        histories |= {f"single {item}": [item] for item in catalogue}
+        histories |= {f"{shop} a": catalogue, f"{shop} b": catalogue}
+        histories |= {f"{shop} 30": catalogue[:30], f"{shop} 60": catalogue[30:90]}
+    # A reseller's own purchases put their products at the head of each other's lists. In the open
+    # shop, twenty best-sellers are ahead of them.
+    histories |= {f"fan{n}": [f"open{130 + n % 20}"] for n in range(1000)}
+    read, read_pages = Counter(), recommendations._read_pages
 
     def count_and_read(lists, *pages):
         found = read_pages(lists, *pages)
         read.update(dict(rows_of(found.groupBy("buyer").agg(F.sum(F.size("offers"))))))
         return found
 
-    read_pages = recommendations._read_pages
     with mock.patch.object(recommendations, "_read_pages", count_and_read):
         recommend_products(spark, purchase_folder(tmp_path, histories))
-    assert 0 < read["large"] <= 2.2 * read["small"]
+    for owned in (30, 60):
+        assert read[f"open {owned}"] == 16 * (owned + 1)
+        assert read[f"crowded {owned}"] <= (2 * owned + 16) * (owned + 1)
 
 
 @pytest.mark.parametrize(
