@@ -20,8 +20,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranker rejects. Without both labels, all stay."""
-    docs = docs.select(COLUMNS)
-    classified = queries.fit_quality(docs, sf_dir).classify(docs)
+    classified = queries.fit_quality(spark, sf_dir).classify(docs.select(COLUMNS))
     return classified.where(F.col("predicted") == 1).select(COLUMNS)
 
 

@@ -38,9 +38,9 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def fit_quality(docs: DataFrame, folder: str) -> QualityRanker:
-    """The ranker for ``docs``, learned from the folder's labels that are not held out."""
-    labels = read_table(docs.sparkSession, folder, "labels")
+def fit_quality(spark: SparkSession, folder: str) -> QualityRanker:
+    """The ranker learned from the folder's documents and those labels that are not held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     return QualityRanker.from_labels(docs, labels.where(~is_held_out()))
 
 
@@ -57,7 +57,7 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and decision, and whether its label was held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    classified = fit_quality(docs, folder).classify(docs, keep_text=False)
+    classified = fit_quality(spark, folder).classify(docs, keep_text=False)
     return classified.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
