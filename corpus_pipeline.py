@@ -1,8 +1,9 @@
 """From raw documents to a mixed stream of token ids, in five stages of ``quitanda.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``. Odd rows are
-treated as each operator's docstring says, and further columns are left behind.
+that the stage before it kept. All but the last return the columns of ``documents``; further columns
+are left behind. Every stage reads whole texts of any length, passes a null ``lang`` or ``n_chars``
+on, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -19,30 +20,47 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality ranker rejects. Without both labels, all stay."""
+    """Drop the documents that the quality ranker rejects. Without both labels, all stay.
+
+    A null text is judged as the empty one. Equal texts share their fate whatever their ids, and
+    documents that tie at the cut stay.
+    """
     classified = queries.fit_quality(spark, sf_dir).classify(docs.select(COLUMNS))
     return classified.where(F.col("predicted") == 1).select(COLUMNS)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts form one group. Of rows that share an id one stays; without an id, all do.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars``. Documents without one stay as they are."""
+    """Mask every secret and correct ``n_chars``. Documents without one stay as they are.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     masked = SecretScanner(common_identifiers(docs)).redact(docs.select(COLUMNS))
     n_chars = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its weight. Copies keep their id."""
+    """Leave out and repeat documents until each source has its weight. Copies keep their id.
+
+    The null source is a source of its own. Repeated rows count again and are taken equally often.
+    A null or empty text is taken once for each whole epoch of its source.
+    """
     return queries.MIX.mix(docs.select(COLUMNS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and ``n_tokens``, and the digest of its decoded text."""
+    """Each row's ``doc_id``, ``ids`` and ``n_tokens``, and the digest of its decoded text.
+
+    A null or empty text has no ids, and each repeat of a row gets its own result.
+    """
     return queries.encode_and_decode(docs)
 
 
