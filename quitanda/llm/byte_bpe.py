@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from quitanda.llm.arrays import binary_array, bytes_of, lengths_of, list_array, offsets_of
 from quitanda.llm.words import WordCache
 
 # The pattern by which byte-level tokenizers split a text before they merge its bytes.
-_SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Whether the pattern splits at a place depends on at most four characters to either side.
 _SPLIT_CONTEXT_BYTES = 16
 # It always splits before these spaces after a visible character, and these marks after a letter.
@@ -27,6 +28,10 @@ WORD_CUTS = {"spaces": b" \n", "marks": b".,;:!?"}
 _VISIBLE_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
 _FIRST_WINDOW_TOKENS = 64
+# Up to this length, looking through a piece for its best merge is faster than keeping a heap.
+_SHORT_PIECE_BYTES = 64
+# Stands for the token beyond a piece's ends, and for the rank of a pair that does not merge.
+_NONE = 2**30 - 1
 
 
 def is_plain_byte_bpe(tokenizer: dict) -> bool:
@@ -41,7 +46,7 @@ def is_plain_byte_bpe(tokenizer: dict) -> bool:
         and not tokenizer.get("normalizer")
         and not any(map(model.get, extras))
         and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-        and not any(regex.search(r"[\s.,;:!?]", token["content"]) for token in added)
+        and not any(re.search(r"[\s.,;:!?]", token["content"]) for token in added)
     )
 
 
@@ -56,11 +61,15 @@ class ByteBpe:
         stand_ins = count(256)
         letters = [chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)) for byte in range(256)]
         self._byte_ids = [ids[letter] for letter in letters]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        self._ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self._merged = array("i", (ids[a + b] for a, b in pairs))
 
         self._specials = {added["content"]: added["id"] for added in tokenizer["added_tokens"]}
-        self._special = regex.compile(r"(\L<names>)", names=list(self._specials))
+        names = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._special = re.compile(f"({'|'.join(names) or '(?!)'})")
+        # Regular expression engines differ on which of the newest characters are letters.
+        self._splitter = Split(Regex(_SPLIT), "isolated")
         longest_special = max((len(name.encode()) for name in self._specials), default=0)
         self._margin = _SPLIT_CONTEXT_BYTES + longest_special
 
@@ -69,7 +78,7 @@ class ByteBpe:
         spelling |= {i: name.encode() for name, i in self._specials.items()}
         self._tokens = pa.array([spelling.get(i, b"") for i in range(max(spelling) + 2)])
         self._lengths = lengths_of(self._tokens)
-        self._cache = WordCache(lambda words: map(self._encode, words), **WORD_CUTS)
+        self._cache = WordCache(lambda words: map(self._encode, words), **WORD_CUTS, slot_bits=21)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. The name of a special token in a text becomes its id."""
@@ -101,7 +110,8 @@ class ByteBpe:
             start = self._character_edge(left, max(len(left) - reach, 0), -1)
             stop = self._character_edge(right, min(reach, len(right)), 1)
             old = np.concatenate([left[start:], right[:stop]])
-            new = np.array(self._encode(bytes_of(self._tokens.take(old))[0].tobytes().decode()))
+            window = bytes_of(self._tokens.take(old))[0].tobytes().decode()
+            new = np.array(self._encode(window), np.int32)
 
             before, after = offsets_of(self._lengths[old]), offsets_of(self._lengths[new])
             twins = np.searchsorted(after, before[:-1]).clip(max=len(new) - 1)
@@ -126,30 +136,47 @@ class ByteBpe:
             place += step
         return place
 
-    def _encode(self, text: str) -> array:
-        ids = array("i")
-        for part in self._special.split(text) if self._specials else [text]:
+    def _encode(self, text: str) -> list[int]:
+        if _LATIN_WORD.fullmatch(text) and not self._special.search(text):
+            return self._merge(text)
+        ids = []
+        for part in self._special.split(text):
             if part in self._specials:
                 ids.append(self._specials[part])
             else:
-                for piece in _SPLIT.findall(part):
-                    ids.extend(self._merge(piece.encode()))
+                for piece, _ in self._splitter.pre_tokenize_str(part):
+                    ids += self._merge(piece)
         return ids
 
-    def _merge(self, piece: bytes) -> list[int]:
-        """Merge neighbours by rank, leftmost first. A heap keeps long pieces near linear."""
-        merges, ids = self._merges, [None, *map(self._byte_ids.__getitem__, piece), None]
+    def _merge(self, piece: str) -> list[int]:
+        """Merge a piece's bytes by rank, leftmost first."""
+        ids = [_NONE, *map(self._byte_ids.__getitem__, piece.encode()), _NONE]
+        if len(ids) > _SHORT_PIECE_BYTES:
+            return self._merge_long(ids)
+        rank_of, merged = self._ranks.get, self._merged
+        ranks = [rank_of(a << 32 | b, _NONE) for a, b in pairwise(ids)]
+        while (rank := min(ranks)) != _NONE:
+            at = ranks.index(rank)
+            del ids[at], ranks[at]
+            ids[at] = token = merged[rank]
+            ranks[at - 1] = rank_of(ids[at - 1] << 32 | token, _NONE)
+            ranks[at] = rank_of(token << 32 | ids[at + 1], _NONE)
+        return ids[1:-1]
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same in near linear time, with a heap of pairs and links between the live tokens."""
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue = [(m, at) for at, m in enumerate(map(merges.get, zip(ids, ids[1:]))) if m]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            partner = after[at]
-            if merges.get((ids[at], ids[partner])) is merge:
-                ids[at], ids[partner] = merge[1], None
-                after[at] = after[partner]
+
+        def pair(at: int) -> tuple[int, int]:
+            return self._ranks.get(ids[at] << 32 | ids[after[at]], _NONE), at
+
+        queue = sorted(map(pair, range(len(ids) - 1)))
+        while queue[0][0] != _NONE:
+            rank, at = best = heapq.heappop(queue)
+            if pair(at) == best:
+                ids[at], ids[after[at]] = self._merged[rank], _NONE
+                after[at] = after[after[at]]
                 before[after[at]] = at
-                for first in (before[at], at):
-                    if merge := merges.get((ids[first], ids[after[first]])):
-                        heapq.heappush(queue, (merge, first))
-        return [token for token in ids if token is not None]
+                heapq.heappush(queue, pair(before[at]))
+                heapq.heappush(queue, pair(at))
+        return [token for token in ids if token != _NONE]

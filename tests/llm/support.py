@@ -29,7 +29,7 @@ AWKWARD = (
     *"aabcé1ß×  \n\t.,!?'\"",
     *("'s", "'ll", " the", "ing", "ção", "\r\n", "   ", "aaaaaaa", "0000", "====", "▁"),
     *(" ", "\u0085", " ", "　", "\x00", "\x1c", "́", "日本語", "😡", "\U00013000"),
-    *("<|endoftext|>", "<|endof", "<s>"),
+    *("<|endoftext|>", "<|endof", "<s>", "\u088f", "\U00011de0"),
 )
 
 
