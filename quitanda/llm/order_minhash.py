@@ -44,10 +44,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Kmers:
-    """The hashed k-mers of several texts in text order, plain and labelled by occurrence."""
+    """The hashed k-mers of several texts in text order, and how often each came before."""
 
     plain: np.ndarray
-    labelled: np.ndarray
+    occurrences: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -64,12 +64,17 @@ class _Kmers:
             windows = windows * _STEP + hashes[place : place + len(windows)]
         sizes = counts + padding - k + 1
         plain = windows[ranges(offsets_of(counts + padding)[:-1], sizes)]
-        return cls(plain, _mixed(plain + _mixed(_occurrences(plain, sizes))), offsets_of(sizes))
+        return cls(plain, _occurrences(plain, sizes), offsets_of(sizes))
 
     def texts(self, start: int, stop: int) -> _Kmers:
         span = slice(self.offsets[start], self.offsets[stop])
         offsets = self.offsets[start : stop + 1] - span.start
-        return _Kmers(self.plain[span], self.labelled[span], offsets)
+        return _Kmers(self.plain[span], self.occurrences[span], offsets)
+
+    def distinct(self) -> _Kmers:
+        is_new = self.occurrences == 0
+        offsets = offsets_of(is_new)[self.offsets]
+        return _Kmers(self.plain[is_new], self.occurrences[is_new], offsets)
 
     def span(self, text: int) -> slice:
         return slice(self.offsets[text], self.offsets[text + 1])
@@ -91,13 +96,14 @@ class OrderMinHash:
     """What makes two texts near duplicates, and how hard they are looked for.
 
     A text is the sequence of its k-mers: runs of ``words`` lower-cased words, or all its words if
-    it has fewer. A repeated k-mer is a new one at each occurrence. Two texts are near duplicates if
-    they reach ``similarity`` both in content, as the Jaccard similarity of their k-mers, and in
-    order, as 1 - edits / longer length of the two sequences.
-
-    Each of the ``hashes`` hash functions picks a text's ``sampled`` smallest k-mers and lists them
-    in text order. Texts with an equal list are candidates. With the defaults, a pair right at the
-    threshold is missed less than once in a million times, unless passages have been moved as well.
+    it has fewer. Two texts are near duplicates if they reach ``similarity`` both in order, as
+    1 - edits / longer length of the two sequences, and in content, as the Jaccard similarity of
+    their distinct k-mers. So neither shuffled passages nor a shared run of filler make duplicates.
+
+    Each of the ``hashes`` hash functions picks a text's ``sampled`` smallest k-mers, a repeated
+    k-mer being a new one at each occurrence, and lists them in text order. Texts with an equal list
+    are candidates. With the defaults, a pair of ordinary texts right at the threshold is missed
+    less than once in a million times; one with many repeats or moved passages, about once in 500.
     """
 
     words: int = 5
@@ -113,10 +119,11 @@ class OrderMinHash:
         """Each text's ``SKETCH``: a digest of all its k-mers, their number, and its buckets."""
         kmers = _Kmers.of(texts, self.words)
         starts, sizes = kmers.offsets[:-1], np.diff(kmers.offsets)
+        labelled = _mixed(kmers.plain + _mixed(kmers.occurrences))
         factors = _mixed(np.arange(1, self.hashes + 1, dtype=np.uint64) * _STEP) | 1
         buckets = np.tile(factors, (len(texts), 1))
         for bucket, factor in zip(buckets.T, factors):
-            ranks, picks = kmers.labelled * factor, []
+            ranks, picks = labelled * factor, []
             for _ in range(self.sampled):
                 lows = np.flatnonzero(ranks == np.minimum.reduceat(ranks, starts).repeat(sizes))
                 picks.append(lows[np.searchsorted(lows, starts)])
@@ -127,10 +134,10 @@ class OrderMinHash:
         columns = [pa.array(digests), pa.array(sizes), matrix_rows(buckets.view(np.int64))]
         return pa.StructArray.from_arrays(columns, ["digest", "kmers", "buckets"])
 
-    def labelled_kmers(self, texts: pa.Array) -> pa.Array:
-        """The hashes of each text's occurrence-labelled k-mers."""
-        kmers = _Kmers.of(texts, self.words)
-        return list_array(kmers.labelled.view(np.int64), kmers.offsets)
+    def distinct_kmers(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct k-mers."""
+        kmers = _Kmers.of(texts, self.words).distinct()
+        return list_array(kmers.plain.view(np.int64), kmers.offsets)
 
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links (``a``, ``b``) that connect all near duplicates within each list of ``members``.
@@ -152,12 +159,13 @@ class OrderMinHash:
 
     def _spanning_links(self, nodes: np.ndarray, kmers: _Kmers) -> Iterator[tuple[int, int]]:
         """Align only pairs that are not connected yet and share enough k-mers."""
-        sizes = np.diff(kmers.offsets)
-        _, terms, holders = np.unique(kmers.labelled, return_inverse=True, return_counts=True)
+        sets, lengths = kmers.distinct(), np.diff(kmers.offsets)
+        sizes = np.diff(sets.offsets)
+        _, terms, holders = np.unique(sets.plain, return_inverse=True, return_counts=True)
         postings = np.repeat(np.arange(len(nodes)), sizes)[np.argsort(terms)]
         starts, frequencies = offsets_of(holders), holders[terms]
-        is_open = sums_between(frequencies == 1, kmers.offsets) <= self._allowed(sizes)
-        typical_first = np.argsort(-sums_between(frequencies, kmers.offsets) / sizes)
+        is_open = sums_between(frequencies == 1, sets.offsets) <= self._allowed(sizes)
+        typical_first = np.argsort(-sums_between(frequencies, sets.offsets) / sizes)
         probes, classes = typical_first[is_open[typical_first]], nodes.copy()
 
         for probe in probes:
@@ -165,10 +173,10 @@ class OrderMinHash:
             if probe != probes[0] and classes[probe] == classes[probes[0]]:
                 continue
             is_open[probe] = False
-            own, sequence = terms[kmers.span(probe)], kmers.plain[kmers.span(probe)]
+            own, sequence = terms[sets.span(probe)], kmers.plain[kmers.span(probe)]
             shared = np.bincount(postings[ranges(starts[own], holders[own])], minlength=len(nodes))
             union = sizes + sizes[probe] - shared
-            limits = self._allowed(np.maximum(sizes, sizes[probe]))
+            limits = self._allowed(np.maximum(lengths, lengths[probe]))
             for other in np.flatnonzero(is_open & (union - shared <= self._allowed(union))):
                 if classes[other] != classes[probe] and within_edits(
                     sequence, kmers.plain[kmers.span(other)], int(limits[other])

@@ -160,9 +160,9 @@ class _Search:
 
     def _still_open(self, members: DataFrame) -> DataFrame:
         """The members that share enough k-mers with other classes to link with one of them."""
-        labelled = sliced_udf(self.texts.sparkSession, self.method.labelled_kmers, "array<long>")
+        distinct = sliced_udf(self.texts.sparkSession, self.method.distinct_kmers, "array<long>")
         texts = self._with_texts(members.select("id", "node").distinct())
-        lists = self.work.add(texts.select("id", "node", labelled("text").alias("kmers")), "kmers")
+        lists = self.work.add(texts.select("id", "node", distinct("text").alias("kmers")), "kmers")
         lists = lists.withColumn("size", F.size("kmers"))
         kmers = lists.select("id", "node", "size", F.explode("kmers").alias("kmer"))
         crossing = kmers.groupBy("kmer").agg((F.min("node") < F.max("node")).alias("crosses"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -33,8 +32,7 @@ def kmers(text: str) -> np.ndarray:
 
 
 def are_near(first: np.ndarray, second: np.ndarray) -> bool:
-    a, b = Counter(first), Counter(second)
-    if 5 * (a & b).total() < 4 * (a | b).total():
+    if 5 * len({*first} & {*second}) < 4 * len({*first, *second}):
         return False
     return 5 * edit_distance(first, second) <= max(len(first), len(second))
 
@@ -54,7 +52,7 @@ def edited(dice: random.Random, items: list, edits: int) -> list:
 
 
 def corpus() -> list[str]:
-    """A family of copies, a chain of them, texts that share a passage, and reordered texts."""
+    """A family of copies, a chain of them, shared passages and filler, and reordered texts."""
     dice = random.Random(1)
 
     def variant(text: str, edits: int) -> str:
@@ -68,6 +66,7 @@ def corpus() -> list[str]:
     first, second = prose(dice, 60), prose(dice, 60)
     texts += [f"{first} {second}", f"{second} {first}", original.upper().replace(" ", "\n ")]
     texts += ["spam " * 100, "spam " * 90, "spam " * 40, "one two", "one three", "One  two"]
+    texts += [f"{prose(dice, words)} {'of the ' * 150}" for words in (0, 20, 20)]
     dice.shuffle(texts)
     return texts
 
@@ -87,13 +86,16 @@ def test_banded_alignment_decides_like_the_full_table():
 def test_sketches_notice_order_and_repeats_but_not_their_batch():
     dice, method = random.Random(0), OrderMinHash(hashes=400)
     first, second = prose(dice, 500), prose(dice, 500)
-    texts = pa.array([f"{first} {second}", f"{second} {first}", "ab " * 400, "ab cd " + "ab " * 9])
+    texts = pa.array([f"{first} {second}", f"{second} {first}", "ab " * 404, "ab " * 204])
     sketches = method.sketch(texts).to_pylist()
     assert sketches == [method.sketch(texts[n : n + 1])[0].as_py() for n in range(len(texts))]
     # Three k-mers keep their order only if all lie in the same half.
     agreement = np.equal(sketches[0]["buckets"], sketches[1]["buckets"]).mean()
     assert agreement == pytest.approx(0.25, rel=0.3)
-    assert len(set(method.labelled_kmers(texts)[2].as_py())) == sketches[2]["kmers"] == 396
+    # Repeats are labelled, so a text's own words are sampled only in proportion to its filler.
+    padded = method.sketch(pa.array([f"{first} {'ab ' * 500}"]))[0].as_py()
+    agreement = np.equal(padded["buckets"], sketches[2]["buckets"]).mean()
+    assert agreement == pytest.approx(0.5**3, rel=0.4)
 
 
 @pytest.mark.parametrize(
