@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quitanda.llm.arrays import lengths_of, list_array, offsets_of, padded_matrix
 from quitanda.llm.components import merge_roots, smallest_reachable
+from quitanda.llm.frames import lookup_ids
 from quitanda.llm.tasks import ship_library, slices
 from quitanda.operators.joins import lookup
 from quitanda.session import shuffle_partitions
@@ -74,8 +75,8 @@ def embedding_duplicates(
     with WorkTables() as work:
         members = work.add(_usable(rows), "vectors")
         points = work.add(_distinct_points(members), "points")
-        placed = work.add(_placed(points, math.sqrt(2 - 2 * min_cosine)), "cells")
-        found = work.add(_join_cells(placed, min_cosine, tile_rows), "links")
+        placed = work.add(_placed(points, math.sqrt(2 - 2 * min_cosine), work), "cells")
+        found = work.add(_join_cells(placed, min_cosine, tile_rows, work), "links")
         linked = materialized(_linked_members(members, points, found), "duplicates")
     component = F.coalesce("root", "id")
     return rows.join(linked, "id", "left").select(
@@ -86,14 +87,18 @@ def embedding_duplicates(
     )
 
 
+def _digest(*columns: Column | str) -> Column:
+    """A 128-bit key."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    """One row for each id that can link. ``point`` is a 128-bit digest of its group and vector."""
+    """One row for each id that can link. ``point`` stands for its group and vector."""
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     rows = rows.dropna().where(is_finite & F.exists("vector", lambda x: x != 0))
-    group = F.concat_ws(":", F.size("vector"), "group").alias("group")
+    group = _digest(F.size("vector"), "group").alias("group")
     least = rows.groupBy("id").agg(F.min(F.struct(group, "vector")).alias("least"))
-    point = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "least")) for seed in (1, 2)))
-    return least.select("id", "least.*", point.alias("point"))
+    return least.select("id", "least.*", _digest("least").alias("point"))
 
 
 def _distinct_points(members: DataFrame) -> DataFrame:
@@ -123,17 +128,18 @@ def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * first[:, :width] @ second[:, :width].T, 0))
 
 
-def _placed(points: DataFrame, radius: float) -> DataFrame:
+def _placed(points: DataFrame, radius: float, work: WorkTables) -> DataFrame:
     """The points with their ``home`` cell and the cells of their ``visits``."""
     # More cells mean fewer comparisons in each, but more copies across their borders.
     cells = F.ceil(F.sqrt(F.count("*")) / 4).alias("cells")
     groups = points.groupBy("group").agg(cells, F.max(F.size("vector")).alias("width"))
+    groups = work.cached(groups)
     most_cells, width = groups.agg(F.max("cells"), F.max("width")).first()
     count = min(most_cells or 1, max(_PIVOT_NUMBERS // (width or 1), 1))
     sample = points.orderBy(F.xxhash64("point")).limit(count).select("vector").toArrow()
     pivots = _spread_out(_directions(sample["vector"]), radius)
     cutter = _Cells(points.sparkSession.sparkContext.broadcast(pivots), radius)
-    sized = lookup(points.drop("point"), groups.drop("width"), "group")
+    sized = lookup_ids(points.drop("point"), groups.drop("width"), "group")
     added = {"home": F.lit(0), "visits": F.lit(None).cast("array<int>")}
     return sized.mapInArrow(cutter.place, sized.withColumns(added).schema)
 
@@ -175,7 +181,9 @@ class _Cells:
         return points.append_column("visits", listed)
 
 
-def _join_cells(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+def _join_cells(
+    placed: DataFrame, min_cosine: float, tile_rows: int, work: WorkTables
+) -> DataFrame:
     """For each tile, its linked points: ``id``, the ``links`` found there and a local ``root``.
 
     A tile has a block of a cell's residents as hosts, and a block of all its points as guests.
@@ -202,7 +210,7 @@ def _join_cells(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFra
     as_guest = F.transform(every("host_blocks"), lambda hosts: tile(hosts, guest_block))
     as_host = F.transform(every("guest_blocks"), lambda guests: tile(host_block, guests))
     tiles = F.when(at_home, F.array_union(as_guest, as_host)).otherwise(as_guest)
-    seats = lookup(stays, blocks.where(F.col("host_blocks") > 0), "cell")
+    seats = lookup_ids(stays, work.cached(blocks.where(F.col("host_blocks") > 0)), "cell")
     seats = seats.select("*", F.inline(tiles)).select(
         *("cell", "hosts", "guests", "id", "copies", "vector", "home", "visits"),
         (at_home & (F.col("hosts") == host_block)).alias("is_host"),
