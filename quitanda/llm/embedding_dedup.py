@@ -36,6 +36,8 @@ from quitanda.operators.joins import lookup
 from quitanda.session import shuffle_partitions
 from quitanda.sources.parquet import WorkTables, materialized
 
+# Cells grow with their group until they have about this many residents, and then multiply.
+_CELL_ROWS = 2048
 # The broadcast pivots hold at most this many numbers. Beyond that, cells grow and are tiled.
 _PIVOT_NUMBERS = 2**20
 # The most products of two vectors that a task holds at once.
@@ -131,7 +133,7 @@ def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def _placed(points: DataFrame, radius: float, work: WorkTables) -> DataFrame:
     """The points with their ``home`` cell and the cells of their ``visits``."""
     # More cells mean fewer comparisons in each, but more copies across their borders.
-    cells = F.ceil(F.sqrt(F.count("*")) / 4).alias("cells")
+    cells = F.ceil(F.greatest(F.sqrt(F.count("*")) / 4, F.count("*") / _CELL_ROWS)).alias("cells")
     groups = points.groupBy("group").agg(cells, F.max(F.size("vector")).alias("width"))
     groups = work.cached(groups)
     most_cells, width = groups.agg(F.max("cells"), F.max("width")).first()
