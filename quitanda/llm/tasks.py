@@ -30,7 +30,8 @@ _LARGEST_VOCABULARY_BYTES = 2**26
 
 _LIBRARY = Path(__file__).parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-_loaded: dict[Callable, tuple[bytes, object]] = {}
+# By the loader's name, because each task may get its own copy of the function.
+_loaded: dict[str, tuple[bytes, object]] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -91,8 +92,8 @@ class SharedVocabulary(Generic[T]):
 
     def get(self) -> T:
         """What ``load`` makes of the file."""
-        digest, loaded = _loaded.get(self._load, (None, None))
+        digest, loaded = _loaded.get(self._load.__qualname__, (None, None))
         if digest != self._digest:
             loaded = self._load(self._content.value)
-            _loaded[self._load] = self._digest, loaded
+            _loaded[self._load.__qualname__] = self._digest, loaded
         return loaded

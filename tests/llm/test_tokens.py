@@ -14,13 +14,14 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import zstandard
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from quitanda.llm import bpe
 from quitanda.llm.byte_bpe import ByteBpe
 from quitanda.llm.queries import BYTE_BPE, PIECES
-from quitanda.llm.tasks import tokenizer_file
+from quitanda.llm.tasks import SharedVocabulary, tokenizer_file
 from quitanda.llm.token_counts import UnigramCounter, count_tokens
 from quitanda.llm.token_shards import DamagedShardError, ShardReader, ShardWriter
 from quitanda.llm.token_store import TokenStore
@@ -45,6 +46,13 @@ def own() -> ByteBpe:
     return ByteBpe(Path(BPE_PATH).read_bytes())
 
 
+def test_tasks_of_one_worker_share_a_loaded_vocabulary(spark):
+    shipped = cloudpickle.dumps(UnigramCounter.from_sentencepiece)
+    loaders = cloudpickle.loads(shipped), cloudpickle.loads(shipped)
+    first, second = (SharedVocabulary(spark, tokenizer_file(PIECES), load) for load in loaders)
+    assert first.get() is second.get()
+
+
 def test_a_tiny_cache_gives_every_word_its_own_answer():
     cache = WordCache(lambda words: [word.encode() for word in words], b" \n", b".,", slot_bits=6)
     for text in awkward_texts(300) + [f"{'x' * 24}{end} " * 2 for end in ("", "a", "b", "\0")]:
