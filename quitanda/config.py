@@ -87,8 +87,8 @@ class Rules:
                 raise ValueError(f"A month is written yyyy-MM, not {month!r}")
         if self.first_month > self.last_month:
             raise ValueError(f"The period {self.first_month} to {self.last_month} is empty")
-        if isinstance(self.time_format, Mapping):
-            for column in self.time_format.keys() - set(TIME_COLUMNS):
+        for column in self.time_format if isinstance(self.time_format, Mapping) else ():
+            if column not in TIME_COLUMNS:
                 raise ValueError(f"{column} is none of the time columns {', '.join(TIME_COLUMNS)}")
 
     def format_of(self, column: str) -> str | None:
