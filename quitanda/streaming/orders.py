@@ -28,13 +28,13 @@ def start_daily_orders(
     A late order is added to the day on which it was bought, however long ago that is.
     """
     day = day_of(parse_time(PURCHASED_AT, market.rules.format_of(PURCHASED_AT)))
-    states = market.customers.select("customer_id", "customer_state").dropna()
-    states = runtime.prepared(states.withColumnRenamed("customer_state", "estado"), "customer_id")
+    states = market.customers.select("customer_id", F.col("customer_state").alias("estado"))
+    with_state = runtime.static_join(states.dropna(), "customer_id")
 
     def by_day(batch: DataFrame) -> DataFrame:
         # Counting first leaves a hot customer one row per day.
         days = batch.groupBy("customer_id", day.alias("purchase_date"))
-        return days.agg(F.count("*").alias("pedidos")).dropna().join(states, "customer_id")
+        return with_state(days.agg(F.count("*").alias("pedidos")).dropna())
 
     keys, needed = "purchase_date DATE, estado STRING", orders.select("customer_id", PURCHASED_AT)
     return runtime.accumulate_totals(needed, by_day, keys, ["pedidos"], folder, interval)

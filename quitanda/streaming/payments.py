@@ -42,13 +42,14 @@ def start_monthly_revenue(
     amounts = payments.select("order_id", to_cents("payment_value").alias("cents"))
     amounts = runtime.combine(amounts.dropna(subset="order_id"), ["order_id"], ["cents"])
     new_orders = amounts.dropDuplicates(["order_id"]).select("order_id", F.lit(1).alias("pedidos"))
-    months = runtime.prepared(market.orders_in_period().select("order_id", "ano_mes"), "order_id")
+    months = market.orders_in_period().select("order_id", "ano_mes")
+    with_month = runtime.static_join(months, "order_id")
     sums = ("pedidos", "cents")
 
     def by_month(batch: DataFrame) -> DataFrame:
         per_order = batch.groupBy("order_id").agg(*(total(name).alias(name) for name in sums))
         # The state must see the whole batch, even if the join finds that it needs none of it.
-        return checkpointed(per_order).join(months, "order_id")
+        return with_month(checkpointed(per_order))
 
     changes = stacked([amounts, new_orders])
     return runtime.accumulate_totals(changes, by_month, "ano_mes STRING", sums, folder, interval)

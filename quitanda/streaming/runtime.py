@@ -47,17 +47,20 @@ def combine(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     return rows.mapInArrow(merge, rows.schema)
 
 
-def prepared(static: DataFrame, key: str) -> DataFrame:
-    """The static side of a stream's join, stored once, partitioned and sorted by the key.
+def static_join(static: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins each batch to a table that is stored once, laid out by the key.
 
-    Each batch then reads this narrow copy in place, and only the batch is shuffled.
+    A batch then reads this narrow copy in place, and only the batch is shuffled.
     """
-    spark = static.sparkSession
     if is_small(static):
-        return F.broadcast(checkpointed(static))
+        stored = F.broadcast(checkpointed(static))
+        return lambda batch: batch.join(stored, key)
+    partitions = shuffle_partitions(static.sparkSession)
     # Only without adaptive execution does a checkpoint remember how its rows are laid out.
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpointed(static.repartition(key).sortWithinPartitions(key))
+    with settings(static.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        stored = checkpointed(static.repartition(partitions, key).sortWithinPartitions(key))
+    # A stream has its own number of partitions, to which Spark might otherwise move the table.
+    return lambda batch: batch.repartition(partitions, key).join(stored, key)
 
 
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
