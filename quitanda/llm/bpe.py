@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.llm.arrays import list_array, offsets_of
+from quitanda.llm.arrays import binary_array, bytes_of, list_array, offsets_of, ranges
 from quitanda.llm.byte_bpe import ByteBpe
 from quitanda.llm.frames import text_or_empty
 from quitanda.llm.tasks import SharedVocabulary, sliced_udf
@@ -95,25 +95,21 @@ def decode(
 
 
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
-    """Each text's 2, 4, 8 or more equal parts by ``place``, with the ``digest`` of the whole."""
-    data, size, parts = F.col("data"), F.length("data").cast("long"), F.col("parts")
-
-    def cut(place: Column) -> Column:
-        """An even share of the bytes, moved on to where a character begins."""
-        share = F.floor(size * place / parts).cast("int")
-        choices = [(share + skip, F.substring(data, share + skip + 1, 1)) for skip in range(3)]
-        edges = [F.when(~byte.between(b"\x80", b"\xbf"), at) for at, byte in choices]
-        return F.coalesce(*edges, share + 3)
-
-    def leaf(place: Column) -> Column:
-        return F.substring(data, cut(place) + 1, cut(place + 1) - cut(place)).cast("string")
-
-    halvings = F.ceil(F.log2(F.octet_length("text") / leaf_bytes))
-    wholes = texts.select(
-        "id",
-        F.sha2("text", 256).alias("digest"),
-        F.col("text").cast("binary").alias("data"),
-        F.pow(2, halvings).cast("int").alias("parts"),
-    )
-    leaves = F.transform(F.sequence(F.lit(0), parts - 1), leaf)
-    return wholes.select("id", "digest", F.posexplode(leaves).alias("place", "text"))
+    """Each text's parts by ``place``, with the ``digest`` of the whole."""
+    # Spark's own substring would copy the whole text anew for each of its parts.
+    halved = sliced_udf(texts.sparkSession, lambda some: _halved(some, leaf_bytes), "array<string>")
+    wholes = texts.withColumn("digest", F.sha2("text", 256))
+    return wholes.select("id", "digest", F.posexplode(halved("text")).alias("place", "text"))
+
+
+def _halved(texts: pa.Array, leaf_bytes: int) -> pa.Array:
+    """The 2, 4, 8 or more equal parts of texts that are longer than a leaf."""
+    data, offsets = bytes_of(texts)
+    sizes = np.diff(offsets)
+    parts = 2 ** np.ceil(np.log2(sizes / leaf_bytes)).astype(np.int64)
+    owners, places = np.repeat(np.arange(len(texts)), parts), ranges(np.zeros_like(parts), parts)
+    cuts = offsets[owners] + sizes[owners] * places // parts[owners]
+    while (inside_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts += inside_character
+    leaves = binary_array(data, np.append(cuts, len(data))).cast(pa.string())
+    return pa.ListArray.from_arrays(pa.array(offsets_of(parts), pa.int32()), leaves)

@@ -190,3 +190,14 @@ def test_damage_is_noticed_and_spares_the_other_documents():
     for cut_short in (content[:-1], content[1:], b""):
         with pytest.raises(DamagedShardError):
             ShardReader(io.BytesIO(cut_short))
+
+
+@pytest.mark.parametrize("leaf_bytes", [16, 17, 100])
+def test_halving_gives_short_leaves_of_whole_characters_that_add_up_to_the_text(leaf_bytes):
+    texts = [*awkward_texts(90), "😡" * 99, "a" * (leaf_bytes + 1), "a" * 4 * leaf_bytes]
+    texts = [text for text in texts if len(text.encode()) > leaf_bytes]
+    trees = bpe._halved(pa.array(["skipped", *texts])[1:], leaf_bytes).to_pylist()
+    assert ["".join(leaves) for leaves in trees] == texts
+    assert all(len(leaves).bit_count() == 1 for leaves in trees)
+    assert all(0 < len(leaf.encode()) <= leaf_bytes + 3 for leaves in trees for leaf in leaves)
+    assert list(map(len, trees[-2:])) == [2, 4]
