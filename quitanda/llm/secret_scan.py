@@ -48,7 +48,8 @@ _SENSITIVE = (
     r"|session|cookie|://[^/\s:@]+:"
 )
 _IS_SENSITIVE = re.compile(_SENSITIVE, re.IGNORECASE)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}")
+# A candidate can only begin where its run begins. Saying so keeps long rows of dots linear.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}")
 # Arrow passes over the texts that can hold neither a pattern nor a candidate.
 _WORTH_SCANNING = rf"AKIA|[0-9a-f]{{16}}|(?is:{_SENSITIVE})(?s:.*)(?:[:=]|[A-Za-z0-9+/_.-]{{16}})"
 
