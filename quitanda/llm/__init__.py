@@ -1,4 +1,5 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library imports this package. ``queries`` applies it to stored tables.
+Every operator reads bytes that are not valid UTF-8 as the replacement character U+FFFD.
 """

@@ -15,8 +15,11 @@ _DEFAULT_BROADCAST_IDS = 1_000_000
 
 
 def text_or_empty(column: str) -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null counts as the empty text, and malformed UTF-8 as U+FFFD.
+
+    Spark passes malformed bytes along, but one of them would fail every attempt of a Python task.
+    """
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def unused_name() -> str:
