@@ -7,10 +7,15 @@ doing so:
 
 * Products with exactly the same buyers are twins. They score alike and are owned together, so one
   stands for all until the offers are written out.
-* Every source of scores keeps a list of offers, best first. A buyer reads one page of each of their
-  lists, and reads on only where the list could still beat the last of their best offers (Fagin,
-  Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001). That is one page per owned
-  product, unless a list begins with products that the buyer owns as well, which have to be passed.
+* Every source of scores keeps a list of offers, best first. A buyer with a short history can own
+  only a few entries of a list, so its head is enough. Their heads are merged within one row.
+* Any other buyer reads one page of each of their lists, and reads on only where the list could
+  still beat the last of their best offers (Fagin, Lotem and Naor, "Optimal aggregation algorithms
+  for middleware", 2001). That is one page per owned product, unless a list begins with products
+  that the buyer owns as well, which have to be passed.
+
+Purchases are counted and joined by codes, which are cheaper to shuffle than ids. An offer names its
+class of twins by ``products``: their first few ids in order, which also decide a tie.
 """
 
 from __future__ import annotations
@@ -19,64 +24,145 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.analytics.customers import PERSON
+from quitanda.functions import ColumnOrName, as_column
 from quitanda.marketplace import Marketplace, Source
 from quitanda.operators.aggregates import stacked
 from quitanda.operators.baskets import Baskets
+from quitanda.operators.codes import Codes
 from quitanda.operators.graphs import both_directions
 from quitanda.operators.joins import lookup
 from quitanda.operators.ordering import Neighbour, SortedGroups, row_number
 from quitanda.operators.twins import find_twins
+from quitanda.session import shuffle_partitions
 from quitanda.sources.parquet import WorkTables, materialized
 
 # A product's buyers are pooled with this many average ones, so that a few cannot mislead.
 PRIOR_BUYERS = 50
 
 _PAGE = 16
+# This only chooses how a buyer's lists are read. No result depends on it.
+_LONGEST_SHORT_HISTORY = 24
+
+
+def purchase_histories(
+    market: Marketplace, buyer: ColumnOrName = PERSON, product: ColumnOrName = "product_id"
+) -> DataFrame:
+    """Each ``buyer`` and ``product`` once, as their ids or as the given expressions of those."""
+    orders = market.with_customer(market.orders, PERSON).withColumn("buyer", as_column(buyer))
+    items = market.items.where(F.col("product_id").isNotNull())
+    items = items.select("order_id", as_column(product).alias("product"))
+    bought = lookup(items, orders.select("order_id", "buyer"), "order_id")
+    return bought.select("buyer", "product").distinct()
+
+
+def _catalogue(baskets: Baskets, twins: DataFrame, products: Codes, count: int) -> DataFrame:
+    """Each ``item`` that stands for a class, with its ``products``, ``buyers`` and ``share``."""
+    named = twins.join(products.table("item", "product"), "item")
+    # Twins tie, so only the first few of a class can be offered.
+    number = F.row_number().over(Window.partitionBy("twin").orderBy("product"))
+    firsts = named.withColumn("number", number).where(F.col("number") <= count)
+    firsts = firsts.groupBy("twin").agg(F.sort_array(F.collect_list("product")))
+    sold = baskets.baskets_per_item().toDF("item", "buyers")
+    sold = sold.withColumn("share", F.col("buyers") / baskets.count())
+    return sold.join(firsts.toDF("item", "products"), "item")
+
+
+def _related_offers(baskets: Baskets, catalogue: DataFrame, work: WorkTables) -> DataFrame:
+    """The ``products`` whose ``score`` beside a ``source`` is better than that with anybody."""
+    pairs = both_directions(work.add(baskets.repeated_pairs(), "pairs"))
+    pairs = pairs.withColumnsRenamed({"a": "source", "b": "item"})
+    related = lookup(pairs, catalogue.select(F.col("item").alias("source"), "buyers"), "source")
+    related = lookup(related, catalogue.drop("buyers"), "item", keys_from=pairs)
+    # Any two products meet once by chance, so the first meeting is not counted.
+    pooled = F.col("together") - 1 + PRIOR_BUYERS * F.col("share")
+    related = related.withColumn("score", pooled / (F.col("buyers") + PRIOR_BUYERS))
+    related = related.where(F.col("score") > F.col("share"))
+    return work.add(related.select("source", "products", "score"), "related")
+
+
+def _best(offers: DataFrame, count: int, per: str = "buyer") -> DataFrame:
+    # Spark trims each task to the limit before this window's shuffle, so no list is large.
+    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("score"), "products"))
+    ranked = offers.select(per, place.alias("place"), "products", "score")
+    return ranked.where(F.col("place") <= count)
+
+
+def _entry(score: Column) -> Column:
+    """An entry of a head. The score is negated, so that the best sorts first."""
+    return F.struct("products", (-score).alias("negated"))
+
+
+def _merge_heads(rows: DataFrame, count: int) -> DataFrame:
+    """The best offers in each ``buyer``'s ``entries``. One without a score marks an owned class."""
+    rows = rows.withColumn("entries", F.sort_array("entries"))
+
+    def is_best_of_class(entry: Column, index: Column) -> Column:
+        # The mark of an owned class sorts before its offers, and so hides them all.
+        before = F.get("entries", index - 1)
+        return entry.negated.isNotNull() & ~entry.products.eqNullSafe(before.products)
+
+    def written_out(entry: Column) -> Column:
+        negated = entry.negated.alias("negated")
+        return F.transform(entry.products, lambda product: F.struct(negated, product.alias("id")))
 
+    offers = F.flatten(F.transform(F.filter("entries", is_best_of_class), written_out))
+    best = F.posexplode(F.slice(F.sort_array(offers), 1, count)).alias("index", "offer")
+    rows = rows.select("buyer", best)
+    return rows.select("buyer", F.col("index") + 1, "offer.id", -F.col("offer.negated"))
 
-def purchase_histories(market: Marketplace) -> DataFrame:
-    """Each ``buyer`` and ``product`` once."""
-    orders = market.with_customer(market.orders, PERSON).select("order_id", PERSON)
-    bought = lookup(market.items.where(F.col("product_id").isNotNull()), orders, "order_id")
-    return bought.select(PERSON, "product_id").toDF("buyer", "product").distinct()
+
+def _offers_from_heads(
+    members: DataFrame, names: DataFrame, catalogue: DataFrame, related: DataFrame, count: int
+) -> DataFrame:
+    """The result for short histories.
+
+    Among the first ``count + size`` entries of a list, ``count`` are new to a buyer who owns
+    ``size`` classes, so no later entry can be among their best.
+    """
+    depth, needed = count + _LONGEST_SHORT_HISTORY, count + F.col("size").cast("int")
+    # Each list is led by the mark of its own source, which its readers own.
+    marks = catalogue.select(F.col("item").alias("source"), "products", F.lit(0).alias("place"))
+    placed = F.collect_list(F.struct("place", _entry(F.col("score")).alias("entry")))
+    heads = stacked([marks, _best(related, depth, per="source")]).groupBy("source")
+    heads = materialized(heads.agg(F.sort_array(placed)["entry"]).toDF("item", "entries"), "heads")
+    top = catalogue.orderBy(F.desc("share"), "products").limit(depth)
+    placed = F.collect_list(F.struct(-F.col("share"), _entry(F.col("share")).alias("entry")))
+    best_sellers = materialized(top.agg(F.sort_array(placed)["entry"].alias("entries")), "heads")
+
+    def with_heads(rows: DataFrame) -> DataFrame:
+        rows = lookup(rows, heads, "item", keys_from=members)
+        return rows.withColumn("entries", F.slice("entries", 1, needed))
+
+    # The buyer of a single product goes to its list, which then need not be shuffled to them.
+    single = with_heads(members.where(F.col("size") == 1).join(names, "basket"))
+    several = with_heads(members.where(F.col("size") > 1))
+    # Heads repeat and compress well, so Spark would make too few tasks of them by their bytes.
+    several = several.repartition(shuffle_partitions(members.sparkSession), "basket")
+    several = several.groupBy("basket", "size").agg(
+        F.flatten(F.collect_list("entries")).alias("entries")
+    )
+    rows = stacked([single, several.join(names, "basket")])
+    entries = F.concat("entries", F.slice(best_sellers.scalar(), 1, needed))
+    return _merge_heads(rows.withColumn("entries", entries), count)
 
 
 def _page_key(page: Column) -> Column:
     return F.concat_ws(":", page, "source").alias("page_key")
 
 
-def _offer_pages(baskets: Baskets, work: WorkTables) -> DataFrame:
+def _offer_pages(catalogue: DataFrame, related: DataFrame, work: WorkTables) -> DataFrame:
     """The lists by ``page_key``: each page's ``offers``, and the ``following`` one if there is any.
 
     The list with a null source is for anybody: all products by their share of buyers.
     """
-    products = baskets.baskets_per_item().toDF("product", "buyers")
-    products = work.add(products.withColumn("share", F.col("buyers") / baskets.count()), "shares")
-    pairs = both_directions(work.add(baskets.repeated_pairs(), "pairs"))
-    pairs = pairs.withColumnsRenamed({"a": "source", "b": "product"})
-    related = lookup(pairs, products.select(F.col("product").alias("source"), "buyers"), "source")
-    related = lookup(related, products.drop("buyers"), "product", keys_from=pairs)
-    # Any two products meet once by chance, so the first meeting is not counted.
-    pooled = F.col("together") - 1 + PRIOR_BUYERS * F.col("share")
-    related = related.withColumn("score", pooled / (F.col("buyers") + PRIOR_BUYERS))
-    offers = [
-        related.where(F.col("score") > F.col("share")).select("source", "product", "score"),
-        products.select("product", F.col("share").alias("score")),
-    ]
-    ranked = SortedGroups.of(stacked(offers), by=["source"], order=[F.desc("score"), "product"])
-    ranked = ranked.with_columns(place=row_number(), next=Neighbour(["product", "score"], "next"))
+    offers = [related, catalogue.select("products", F.col("share").alias("score"))]
+    ranked = SortedGroups.of(stacked(offers), by=["source"], order=[F.desc("score"), "products"])
+    ranked = ranked.with_columns(place=row_number(), next=Neighbour(["products", "score"], "next"))
     pages = ranked.rows().groupBy(_page_key(F.ceil(F.col("place") / _PAGE)))
-    offered = F.collect_list(F.struct("product", "score")).alias("offers")
+    offered = F.collect_list(F.struct("products", "score")).alias("offers")
     return work.add(pages.agg(offered, F.max_by("next", "place").alias("following")), "pages")
 
 
-def _best(offers: DataFrame, count: int) -> DataFrame:
-    # Spark trims each task to the limit before this window's shuffle, so no buyer's list is large.
-    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "product"))
-    ranked = offers.select("buyer", place.alias("place"), "product", "score")
-    return ranked.where(F.col("place") <= count)
-
-
 def _read_pages(lists: DataFrame, pages: DataFrame, first: int, last: int) -> DataFrame:
     """Those pages of each ``buyer``'s list from each ``source``."""
     requests = lists.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -85,15 +171,15 @@ def _read_pages(lists: DataFrame, pages: DataFrame, first: int, last: int) -> Da
 
 def _best_offers(histories: DataFrame, pages: DataFrame, count: int, work: WorkTables) -> DataFrame:
     """Each buyer's best ``count`` offers. Every step reads twice as deep as the one before."""
-    anybody = histories.select("buyer").distinct()
-    lists = stacked([histories.withColumnRenamed("product", "source"), anybody])
+    anybody, owned = histories.select("buyer").distinct(), histories.select("buyer", "products")
+    lists = stacked([histories.select("buyer", "source"), anybody])
     found, done = [], 0
     while not found or not lists.isEmpty():
         first, done = done + 1, 2 * done + 1
         read = _read_pages(lists, pages, first, done)
         scores = (
-            stacked([read.select("buyer", F.inline("offers")), histories, *found[-1:]])
-            .groupBy("buyer", "product")
+            stacked([read.select("buyer", F.inline("offers")), owned, *found[-1:]])
+            .groupBy("buyer", "products")
             .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         )
         found.append(work.add(_best(scores.where("NOT is_owned"), count), "offers"))
@@ -102,26 +188,46 @@ def _best_offers(histories: DataFrame, pages: DataFrame, count: int, work: WorkT
         ahead = read.where((F.col("page") == done) & F.isnotnull("following"))
         ahead = lookup(ahead.drop("offers"), last, "buyer", "left", keys_from=histories)
         lead = F.col("following.score") - F.col("score")
-        wins_tie = (lead == 0) & (F.col("following.product") < F.col("product"))
+        wins_tie = (lead == 0) & (F.col("following.products") < F.col("products"))
         promising = ahead.where(F.isnull("score") | (lead > 0) | wins_tie)
         lists = work.add(promising.select("buyer", "source"), "lists")
     return found[-1]
 
 
+def _offers_from_pages(
+    members: DataFrame, names: DataFrame, catalogue: DataFrame, related: DataFrame, count: int
+) -> DataFrame:
+    """The result for histories of any length, each of which is spread over the tasks."""
+    with WorkTables() as work:
+        # Stored apart, these rows show the joins their true size, which is mostly small.
+        members = work.add(members, "long-baskets")
+        histories = lookup(lookup(members, names, "basket"), catalogue, "item", keys_from=members)
+        histories = histories.select("buyer", F.col("item").alias("source"), "products")
+        histories = work.add(histories, "long-histories")
+        sources = work.add(histories.select("source").distinct(), "sources")
+        pages = _offer_pages(catalogue, lookup(related, sources, "source"), work)
+        offers = _best_offers(histories, pages, count, work)
+        offers = offers.withColumn("products", F.explode("products"))
+        return materialized(_best(offers, count), "offers")
+
+
 def recommend_products(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """For every buyer, the ``count`` likeliest products that they have not bought, best first."""
+    market, count = Marketplace.of(spark, source), max(count, 0)
+    buyers, products = Codes.of(market.customers, PERSON), Codes.of(market.items, "product_id")
     with WorkTables() as work:
-        bought = work.add(purchase_histories(Marketplace.of(spark, source)), "histories")
-        twins = find_twins(bought.toDF("basket", "item")).withColumnRenamed("twin", "product")
-        chosen = twins.where(F.col("item") == F.col("product")).select("product")
-        baskets = Baskets(lookup(bought, chosen, "product"), "buyer", "product")
-        histories = baskets.members.select("basket", "item").toDF("buyer", "product")
-        offers = _best_offers(histories, _offer_pages(baskets, work), count, work)
-
-        # Twins tie, so only the first few of a class can be offered.
-        number = F.row_number().over(Window.partitionBy("product").orderBy("item"))
-        firsts = twins.withColumn("number", number).where(F.col("number") <= count)
-        firsts = firsts.groupBy("product").agg(F.collect_list("item").alias("items"))
-        offers = lookup(offers, firsts, "product").withColumn("product", F.explode("items"))
-        ranked = _best(offers, count).toDF(PERSON, "place", "product_id", "score")
-        return materialized(ranked, "offers")
+        bought = purchase_histories(market, buyers.code(), products.code())
+        bought = work.add(bought.toDF("basket", "item"), "histories")
+        twins = find_twins(bought)
+        others = twins.where(F.col("item") != F.col("twin")).select("item", "twin")
+        chosen = lookup(bought, work.add(others, "twins"), "item", "left").where(F.isnull("twin"))
+        baskets = Baskets(chosen, "basket", "item")
+        catalogue = work.add(_catalogue(baskets, twins, products, count), "catalogue")
+        related = _related_offers(baskets, catalogue, work)
+
+        names, is_short = buyers.table("basket", "buyer"), F.col("size") <= _LONGEST_SHORT_HISTORY
+        short, long = baskets.members.where(is_short), baskets.members.where(~is_short)
+        parts = [_offers_from_heads(short, names, catalogue, related, count)]
+        if not long.isEmpty():
+            parts.append(_offers_from_pages(long, names, catalogue, related, count))
+        return stacked(part.toDF(PERSON, "place", "product_id", "score") for part in parts)

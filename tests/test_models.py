@@ -22,6 +22,7 @@ from quitanda.models.freight import freight_cost_model
 from quitanda.models.recommendations import recommend_products
 from quitanda.models.segments import customer_segments
 from quitanda.models.topics import complaint_topics
+from quitanda.operators import codes
 from quitanda.schemas import (
     CUSTOMERS,
     DELIVERED_AT,
@@ -38,6 +39,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_matches_sql,
     assert_same_rows,
+    recording,
     rows_of,
     sample_folder,
     sql_rows,
@@ -375,6 +377,62 @@ def test_a_reseller_reads_a_page_per_product_and_more_only_to_pass_their_own(spa
         assert read[f"crowded {owned}"] <= (2 * owned + 16) * (owned + 1)
 
 
+def nested_histories() -> dict[str, list[str]]:
+    """Buyers of every length who own the very heads of their lists, and a class of twins."""
+    catalogue = [f"p{7 * number % 40:02d}" for number in range(40)]
+    twins = [f"p{number:02d} twin" for number in range(0, 36, 3)]
+    histories = {f"first {size}": catalogue[:size] for size in range(1, 41)}
+    histories |= {"kit a": twins + catalogue[-2:], "kit b": twins + catalogue[-1:], "kit c": twins}
+    return histories | {f"other {number}": [f"q{number % 50}"] for number in range(120)}
+
+
+def offers_by_scoring_all(histories: dict[str, list[str]], count: int) -> list[tuple]:
+    owners = defaultdict(set)
+    for buyer, history in histories.items():
+        for product in history:
+            owners[product].add(buyer)
+
+    def score(product: str, history: list[str]) -> float:
+        share, prior = len(owners[product]) / len(histories), recommendations.PRIOR_BUYERS
+        counts = [(len(owners[product] & owners[own]), len(owners[own])) for own in history]
+        return max(share, *((met - 1 + prior * share) / (of + prior) for met, of in counts))
+
+    rows = []
+    for buyer, history in histories.items():
+        ranked = sorted((-score(product, history), product) for product in owners.keys() - history)
+        rows += [(buyer, place, p, -minus) for place, (minus, p) in enumerate(ranked[:count], 1)]
+    return rows
+
+
+@pytest.mark.parametrize(("count", "changes"), [(1, {}), (10, AS_IF_HUGE)])
+def test_only_long_histories_shuffle_their_offers_one_by_one(spark, tmp_path, count, changes):
+    histories, readers, read_pages = nested_histories(), set(), recommendations._read_pages
+
+    def note_and_read(lists, *pages):
+        readers.update(row.buyer for row in lists.collect())
+        return read_pages(lists, *pages)
+
+    with settings(spark, changes), mock.patch.object(recommendations, "_read_pages", note_and_read):
+        offers = rows_of(recommend_products(spark, purchase_folder(tmp_path, histories), count))
+    assert_same_rows(offers, offers_by_scoring_all(histories, count))
+    assert readers == {f"first {size}" for size in range(25, 41)}
+
+
+def test_purchases_are_counted_by_codes_that_never_confuse_two_ids(spark, tmp_path):
+    histories, true_hash = nested_histories(), codes._hash
+
+    def poor_at_first(name, seed):
+        return true_hash(name, seed) % 7 if seed < 2 else true_hash(name, seed)
+
+    with (
+        mock.patch.object(codes, "_hash", poor_at_first),
+        recording(recommendations, "Baskets") as calls,
+    ):
+        offers = rows_of(recommend_products(spark, purchase_folder(tmp_path, histories)))
+    assert_same_rows(offers, offers_by_scoring_all(histories, 10))
+    assert {kind for _, baskets in calls for _, kind in baskets.members.dtypes} == {"bigint"}
+
+
 @pytest.mark.parametrize(
     "model",
     [
